@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pulsewatch.functions import alert_level, anomaly_color, parse_iso_datetime, state_color, trim_space
 from pulsewatch.operators import stats
 from pulsewatch.operators.sequence import POS, RollingSpec, number_rows, rolling, sequence_rows
+from pulsewatch.plans import quality
 from pulsewatch.plans import visits as V
 from pulsewatch.sources.tables import read_table
 
@@ -302,3 +303,8 @@ def hospital_daily_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     dated = scored.filter(F.col("visit_datetime").isNotNull()).withColumn("visit_day", F.to_date("visit_datetime"))
     out = V.summarize_visits(dated, by=("hospital_id", "visit_day"), extra=[F.count(F.lit(1)).alias("visits")])
     return out.select("hospital_id", "visit_day", "visits", *V.ASSESSMENT_COLUMNS)
+
+
+def visit_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data-quality counts per hospital."""
+    return quality.visit_quality(_visits(spark, data_dir))
