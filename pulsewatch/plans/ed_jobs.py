@@ -10,13 +10,18 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from pulsewatch.functions import alert_level, anomaly_color, parse_iso_datetime, state_color, trim_space
 from pulsewatch.operators import stats
-from pulsewatch.operators.sequence import POS, RollingSpec, number_rows, rolling, sequence_rows
+from pulsewatch.operators.sequence import POS, RollingSpec, number_rows, pin, rolling, sequence_rows
 from pulsewatch.plans import quality
 from pulsewatch.plans import visits as V
-from pulsewatch.sources.tables import read_table
+from pulsewatch.session import new_run_dir
+from pulsewatch.sources.merge import merge_latest, upsert
+from pulsewatch.sources.scans import scan_visits
+from pulsewatch.sources.tables import SnapshotTable, read_table
+from pulsewatch.sources.text_tables import read_csv, read_csv_in_order, write_csv, write_ordered_csv
 
 HOSPITAL = ("hospital_id",)
 
@@ -297,14 +302,131 @@ def region_assessment(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("region", "hospitals", "visits", *V.ASSESSMENT_COLUMNS)
 
 
-def hospital_daily_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily verdict per hospital; frames run over each hospital's whole history."""
-    scored = V.score_visits(_visits(spark, data_dir), by=HOSPITAL).df
-    dated = scored.filter(F.col("visit_datetime").isNotNull()).withColumn("visit_day", F.to_date("visit_datetime"))
-    out = V.summarize_visits(dated, by=("hospital_id", "visit_day"), extra=[F.count(F.lit(1)).alias("visits")])
-    return out.select("hospital_id", "visit_day", "visits", *V.ASSESSMENT_COLUMNS)
 
 
 def visit_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data-quality counts per hospital."""
     return quality.visit_quality(_visits(spark, data_dir))
+
+
+# --- outputs, scans and curated tables -----------------------------------------------
+
+ASSESSMENT_SCHEMA = StructType(
+    [StructField(c, DoubleType()) for c in V.ASSESSMENT_COLUMNS[:9]]
+    + [
+        StructField("max_anomaly_count", LongType()),
+        StructField("avg_anomaly_count", DoubleType()),
+        StructField("system_state", StringType()),
+    ]
+)
+
+SERIES_SCHEMA = StructType(
+    [
+        StructField("visit_id", LongType()),
+        StructField("visit_datetime", TimestampNTZType()),
+        *[StructField(c, DoubleType()) for c in V.SIGNALS],
+        StructField("anomaly_count", LongType()),
+        StructField("system_state_row", StringType()),
+    ]
+)
+
+
+def visit_assessment_written(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Compute the ED assessment and write it, headed, to ``out_dir`` (replacing earlier
+    output); returns the assessment that was written."""
+    out_dir = out_dir or new_run_dir(spark, "visit_assessment")
+    assessment = visit_assessment(spark, data_dir).checkpoint(eager=True)
+    write_csv(assessment, out_dir, single_file=True)
+    return assessment
+
+
+def assessment_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the ED assessment as a headed text table and return what reads back."""
+    out_dir = out_dir or new_run_dir(spark, "assessment_sink")
+    write_csv(visit_assessment(spark, data_dir), out_dir, single_file=True)
+    return read_csv(spark, out_dir, ASSESSMENT_SCHEMA)
+
+
+def series_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the monitoring series in series order and return it read back, with its
+    0-based read position."""
+    out_dir = out_dir or new_run_dir(spark, "series_sink")
+    write_ordered_csv(V.series_output(_series(spark, data_dir)), out_dir, ["visit_datetime", "visit_id"])
+    return read_csv_in_order(spark, out_dir, SERIES_SCHEMA)
+
+
+def visit_monitoring_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The whole monitoring run on one scoring: writes the assessment, the series, the binned
+    profile, the KPI table, the alert periods and the timeline sample below ``out_dir``, and
+    returns the assessment."""
+    out_dir = out_dir or new_run_dir(spark, "visit_monitoring_run")
+    outputs = monitoring_outputs(_visits(spark, data_dir))
+    write_csv(outputs["assessment"], f"{out_dir}/assessment", single_file=True)
+    write_ordered_csv(outputs["series"], f"{out_dir}/series", ["visit_datetime", "visit_id"])
+    write_ordered_csv(outputs["profile"], f"{out_dir}/wait_profile", ["bin_rank"])
+    write_csv(outputs["kpi_table"], f"{out_dir}/kpi_table", single_file=True)
+    write_csv(outputs["alert_periods"], f"{out_dir}/alert_periods")
+    write_ordered_csv(outputs["timeline_sample"], f"{out_dir}/timeline_sample", ["row_pos"])
+    return outputs["assessment"]
+
+
+def monitoring_outputs(raw: DataFrame) -> dict[str, DataFrame]:
+    """All outputs of a monitoring run from one pinned scoring of ``raw``."""
+    scored = pin(V.score_visits(raw))
+    series = V.monitoring_series(scored)
+    profile = V.wait_profile(scored.df)
+    rank = F.row_number().over(Window.orderBy(F.col("wait_time_bin").asc_nulls_first()))
+    return {
+        "assessment": V.summarize_visits(scored.df).select(*V.ASSESSMENT_COLUMNS).checkpoint(eager=True),
+        "series": V.series_output(series),
+        "profile": profile.withColumn("bin_rank", rank.cast("long")).select(
+            "wait_time_bin", "visits", "avg_patient_satisfaction", "bin_rank"
+        ),
+        "kpi_table": V.kpi_cards(V.latest_series_row(series)),
+        "alert_periods": V.periods(series),
+        "timeline_sample": V.timeline(series),
+    }
+
+
+def visit_scan(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Schema-checked visits with ``visit_datetime``; unreadable dates also go to quarantine."""
+    quarantine_dir = quarantine_dir or new_run_dir(spark, "visit_scan_quarantine")
+    return scan_visits(spark, f"{data_dir.rstrip('/')}/ed_visits.parquet", quarantine_dir)
+
+
+def visit_merge(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Merge the delivered visits into a curated table keyed by visit_id (latest ingested_at
+    wins) and return the table."""
+    table = SnapshotTable(spark, table_dir or new_run_dir(spark, "visits_curated"))
+    merge_latest(table, _visits(spark, data_dir), ["visit_id"], ["ingested_at"])
+    return table.read()
+
+
+def refresh_hospital_days(curated: DataFrame, delivered: DataFrame, table: SnapshotTable) -> int:
+    """Recompute and replace the (hospital, day) rows that newly delivered visits affect.
+
+    A visit changes the frames of the visits after it in its hospital's order, so every day
+    from its own day on is recomputed; a visit without a readable time sorts first and
+    affects all of its hospital's days. Scoring always runs over the whole history.
+    """
+    daily = daily_assessment_rows(curated)
+    new = V.prepare_visits(delivered).groupBy("hospital_id").agg(
+        F.min(F.coalesce(F.to_date("visit_datetime"), F.lit("0001-01-01").cast("date"))).alias("_from")
+    )
+    affected = daily.join(F.broadcast(new), "hospital_id").filter(F.col("visit_day") >= F.col("_from")).drop("_from")
+    return upsert(table, affected, ["hospital_id", "visit_day"])
+
+
+def daily_assessment_rows(raw: DataFrame) -> DataFrame:
+    scored = V.score_visits(raw, by=HOSPITAL).df
+    dated = scored.filter(F.col("visit_datetime").isNotNull()).withColumn("visit_day", F.to_date("visit_datetime"))
+    out = V.summarize_visits(dated, by=("hospital_id", "visit_day"), extra=[F.count(F.lit(1)).alias("visits")])
+    return out.select("hospital_id", "visit_day", "visits", *V.ASSESSMENT_COLUMNS)
+
+
+def hospital_daily_assessment(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Daily verdict per hospital, upserted into a history table keyed by hospital and day."""
+    table = SnapshotTable(spark, table_dir or new_run_dir(spark, "hospital_daily_assessment"))
+    visits = _visits(spark, data_dir)
+    refresh_hospital_days(visits, visits, table)
+    return table.read()

@@ -593,3 +593,32 @@ SELECT q.hospital_id, delivered_rows, visits, delivered_rows - visits AS repeate
   negative_wait, null_satisfaction, null_outcome, noncanonical_outcome, late_visits
 FROM q JOIN delivered d ON d.hospital_id = q.hospital_id"""
 )
+
+ASSESSMENT_SINK_SQL = VISIT_ASSESSMENT_SQL
+
+SERIES_SINK_SQL = (
+    "WITH "
+    + SCORED_VISITS_CTE
+    + r"""
+SELECT row_number() OVER (ORDER BY visit_datetime, visit_id) - 1 AS row_pos, visit_id, visit_datetime,
+  rolling_avg_wait_time, rolling_avg_satisfaction, rolling_left_without_being_seen_rate,
+  rolling_avg_nurse_patient_ratio, anomaly_count, system_state_row
+FROM series"""
+)
+
+VISIT_MONITORING_RUN_SQL = VISIT_ASSESSMENT_SQL
+
+VISIT_SCAN_SQL = (
+    "WITH "
+    + PARSED_VISITS_CTE
+    + r"""
+SELECT visit_id, hospital_id, patient_id, visit_date, urgency, outcome, wait_min, satisfaction, nurse_ratio,
+  triage_min, chief_complaint, ingested_at, visit_datetime
+FROM parsed"""
+)
+
+VISIT_MERGE_SQL = r"""
+SELECT visit_id, hospital_id, patient_id, visit_date, urgency, outcome, wait_min, satisfaction, nurse_ratio,
+  triage_min, chief_complaint, ingested_at
+FROM (SELECT DISTINCT * FROM ed_visits)
+QUALIFY row_number() OVER (PARTITION BY visit_id ORDER BY ingested_at DESC) = 1"""

@@ -14,7 +14,11 @@ from pulsewatch.functions import nonzero_ratio
 from pulsewatch.operators import stats
 from pulsewatch.plans import quality
 from pulsewatch.plans import services as S
-from pulsewatch.sources.tables import read_table
+from pulsewatch.session import new_run_dir
+from pulsewatch.sources.merge import merge_latest, upsert
+from pulsewatch.sources.scans import scan_metrics
+from pulsewatch.sources.tables import SnapshotTable, read_table
+from pulsewatch.sources.text_tables import write_csv
 
 
 def _metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,3 +135,42 @@ def metrics_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered, distinct and anomalous records of visits and metric samples, in one row."""
     return quality.run_counts(read_table(spark, data_dir, "ed_visits"), _metrics(spark, data_dir))
+
+
+# --- outputs, scans and curated tables -----------------------------------------------
+
+
+def service_assessment_written(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Compute the service assessment and write it, headed, to ``out_dir``."""
+    out_dir = out_dir or new_run_dir(spark, "service_assessment")
+    assessment = service_assessment(spark, data_dir).checkpoint(eager=True)
+    write_csv(assessment, out_dir, single_file=True)
+    return assessment
+
+
+def service_assessment_extended_written(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    out_dir = out_dir or new_run_dir(spark, "service_assessment_extended")
+    assessment = service_assessment_extended(spark, data_dir).checkpoint(eager=True)
+    write_csv(assessment, out_dir, single_file=True)
+    return assessment
+
+
+def service_assessment_daily(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Daily verdict per service, upserted into a table keyed by service and day."""
+    table = SnapshotTable(spark, table_dir or new_run_dir(spark, "service_assessment_daily"))
+    upsert(table, service_daily_rows(spark, data_dir), ["service", "obs_day"])
+    return table.read()
+
+
+def metrics_scan(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Schema-checked distinct samples; invalid samples are also written to quarantine."""
+    quarantine_dir = quarantine_dir or new_run_dir(spark, "metrics_scan_quarantine")
+    return scan_metrics(spark, f"{data_dir.rstrip('/')}/service_metrics.parquet", quarantine_dir)
+
+
+def metrics_interval_merge(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Merge samples into a table keeping one report per host and interval: the latest
+    received, ties by the greatest sample_id."""
+    table = SnapshotTable(spark, table_dir or new_run_dir(spark, "metrics_curated"))
+    merge_latest(table, _metrics(spark, data_dir), ["host", "observed_at"], ["received_at", "sample_id"])
+    return table.read()

@@ -219,3 +219,12 @@ SELECT
   (SELECT count(*) FROM service_metrics) AS metric_rows,
   (SELECT count(*) FROM samples) AS samples,
   (SELECT count(*) FROM samples WHERE er > 0.05::DOUBLE OR lat > 40.0::DOUBLE) AS anomalous_samples"""
+
+METRICS_SCAN_SQL = r"""
+SELECT sample_id, service, host, observed_at, requests, errors, total_latency_ms, received_at
+FROM (SELECT DISTINCT * FROM service_metrics)"""
+
+METRICS_INTERVAL_MERGE_SQL = r"""
+SELECT sample_id, service, host, observed_at, requests, errors, total_latency_ms, received_at
+FROM (SELECT DISTINCT * FROM service_metrics)
+QUALIFY row_number() OVER (PARTITION BY host, observed_at ORDER BY received_at DESC, sample_id DESC) = 1"""
