@@ -622,3 +622,21 @@ SELECT visit_id, hospital_id, patient_id, visit_date, urgency, outcome, wait_min
   triage_min, chief_complaint, ingested_at
 FROM (SELECT DISTINCT * FROM ed_visits)
 QUALIFY row_number() OVER (PARTITION BY visit_id ORDER BY ingested_at DESC) = 1"""
+
+# Hourly windows of visit time per hospital; a visit counts if it arrived by window end + 2 h.
+LIVE_VISIT_COUNTS_SQL = (
+    "WITH "
+    + PARSED_VISITS_CTE
+    + r"""
+SELECT hospital_id, date_trunc('hour', visit_datetime) AS window_start,
+  date_trunc('hour', visit_datetime) + INTERVAL 1 HOUR AS window_end, count(*) AS visits,
+  count(*) FILTER (WHERE left_without_being_seen_flag = 1) AS lwbs_visits, avg(wait_min) AS avg_wait_min
+FROM flagged
+WHERE visit_datetime IS NOT NULL AND ingested_at <= date_trunc('hour', visit_datetime) + INTERVAL 3 HOUR
+GROUP BY 1, 2"""
+)
+
+LIVE_VISIT_ALERTS_SQL = (
+    "WITH " + SCORED_VISITS_BY_HOSPITAL_CTE + r"""
+SELECT visit_id, hospital_id, visit_datetime, anomaly_count, system_state_row FROM scored WHERE anomaly_count > 0"""
+)

@@ -228,3 +228,24 @@ METRICS_INTERVAL_MERGE_SQL = r"""
 SELECT sample_id, service, host, observed_at, requests, errors, total_latency_ms, received_at
 FROM (SELECT DISTINCT * FROM service_metrics)
 QUALIFY row_number() OVER (PARTITION BY host, observed_at ORDER BY received_at DESC, sample_id DESC) = 1"""
+
+# Five-minute windows aligned to the hour; a sample counts if it arrived by window end + 10 min.
+LIVE_SERVICE_WINDOWS_SQL = (
+    "WITH "
+    + SAMPLES_CTE
+    + r""",
+w AS (
+  SELECT *, date_trunc('hour', observed_at)
+      + to_minutes(CAST(floor(minute(observed_at) / 5) * 5 AS BIGINT)) AS window_start
+  FROM samples
+),
+agg AS (
+  SELECT service_name AS service, window_start, window_start + INTERVAL 5 MINUTE AS window_end, count(*) AS samples,
+    avg(error_rate) AS avg_error_rate, avg(avg_latency_ms) AS avg_latency_ms
+  FROM w WHERE received_at <= window_start + INTERVAL 15 MINUTE
+  GROUP BY 1, 2
+)
+SELECT *,"""
+    + _VERDICT
+    + " FROM agg"
+)
