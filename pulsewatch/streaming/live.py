@@ -309,10 +309,12 @@ class GroupRefresh:
                 return
             groups = F.broadcast(groups) if n_groups <= BROADCAST_ROW_LIMIT else groups
             fresh = self.derive(records.join(groups, self.group, "left_semi"))
+            columns = fresh.columns
             previous = self.output.read()
             if previous is not None:
-                fresh = previous.join(groups, self.group, "left_anti").unionByName(fresh.select(*previous.columns))
-            self.output.commit(fresh)
+                kept = previous.join(groups, self.group, "left_anti").select(*columns)
+                fresh = kept.unionByName(fresh)
+            self.output.commit(fresh.select(*columns))
         finally:
             batch.unpersist()
 
