@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pulsewatch.functions.timeparse import trimmed
+
 
 def indicator(cond: Column) -> Column:
     """1 where ``cond`` holds, 0 where it does not, NULL where it is NULL."""
@@ -28,7 +30,7 @@ def bin_floor(col: Column, width: int = 10) -> Column:
 
 def trim_space(col: Column) -> Column:
     """Text with surrounding white space removed."""
-    return F.regexp_replace(col, r"^\s+|\s+$", "")
+    return trimmed(col)
 
 
 def canonical_text(col: Column) -> Column:

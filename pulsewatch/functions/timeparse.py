@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 ISO_DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?$"
 
 
+# White space removed around text: space, tab, line feed, vertical tab, form feed, carriage return.
+WHITE_SPACE = " \t\n\u000b\f\r"
+
+
 def trimmed(col: Column) -> Column:
-    """The text with surrounding white space (spaces, tabs, line breaks) removed."""
-    return F.regexp_replace(col, r"^\s+|\s+$", "")
+    """The text with surrounding white space removed."""
+    return F.btrim(col, F.lit(WHITE_SPACE))
 
 
 def parse_iso_datetime(col: Column, fmt: str | None = None) -> Column:

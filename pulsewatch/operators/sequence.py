@@ -6,9 +6,9 @@ are instead:
 
 1. range-partitioned on the order keys, which splits any key, however hot, because the
    keys end in a unique tie-breaker; copies are dropped in the same partitions;
-2. pinned with a reliable ``checkpoint()`` so partition contents and order are stable,
-   then numbered: partition row counts (one small row per partition) give each
-   partition's offset, and the position is offset + index within the partition;
+2. written once, sorted, as Parquet below the shared folder, then numbered: the row
+   counts of the written files (one small row per file) give each file's offset, and the
+   position is that offset plus the row's index within its file;
 3. cut into blocks of ``block_rows`` consecutive positions. A frame that looks back
    ``lookback`` rows is served by copying each block's last ``lookback`` rows into the
    next block; windows then run per block, and only each row's home copy is kept.
@@ -26,7 +26,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulsewatch.session import shuffle_partitions
+from pulsewatch.session import new_run_dir, shuffle_partitions
 
 POS = "_pos"
 BLK = "_blk"
@@ -73,12 +73,15 @@ def number_rows(
     keys: Sequence[str],
     dedupe: bool = True,
     partitions: int | None = None,
+    work_dir: str | None = None,
 ) -> tuple[DataFrame, int]:
     """Give every row its 0-based position ``POS`` in the order of ``keys``.
 
     All keys sort ascending with NULLs first; the last key must make rows unique. With
-    ``dedupe`` rows equal in all keys count once (exact copies share all keys). Returns the
-    numbered rows, range-partitioned in key order, and the row count.
+    ``dedupe`` rows equal in all keys count once (exact copies share all keys). The ranged,
+    sorted rows are written once as Parquet below the shared folder (cutting the lineage);
+    a row's position is its file's offset plus its ``_metadata.row_index``, which does not
+    depend on how a later read splits the files. Returns the numbered rows and the count.
     """
     spark = df.sparkSession
     n_parts = partitions or shuffle_partitions(spark)
@@ -87,24 +90,29 @@ def number_rows(
     if dedupe:
         # Grouping on all range keys is satisfied by the range partitioning: no extra shuffle.
         ranged = ranged.dropDuplicates(list(keys))
-    pinned = ranged.sortWithinPartitions(*order).checkpoint(eager=True)
-
-    tagged = (
-        pinned.withColumn("_mid", F.monotonically_increasing_id())
-        .withColumn(_PART, F.shiftright(F.col("_mid"), 33))
-        .withColumn(_LOCAL, F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
-        .drop("_mid")
-    )
-    counts = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(_PART, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    total = counts.agg(F.sum("_n")).first()[0] or 0
+    path = work_dir or new_run_dir(spark, "ordered")
+    ranged.sortWithinPartitions(*order).write.mode("errorifexists").parquet(path)
+
+    written = spark.read.parquet(path)
+    name = F.col("_metadata.file_name")
+    file_key = [
+        F.regexp_extract(name, r"part-([0-9]+)", 1).cast("long").alias(_PART),
+        F.regexp_extract(name, r"-c([0-9]+)[.]", 1).cast("long").alias("_chunk"),
+    ]
+    # One row per written file (at most a few per range partition): a proven small bound.
+    counts = sorted(tuple(r) for r in written.select(*file_key).groupBy(_PART, "_chunk").count().collect())
+    offsets, total = [], 0
+    for part, chunk, n in counts:
+        offsets.append((part, chunk, total))
+        total += n
+    offset_table = spark.createDataFrame(offsets, f"{_PART} long, _chunk long, _offset long")
+    tagged = written.select("*", *file_key, F.col("_metadata.row_index").alias(_LOCAL))
     numbered = (
-        _attach(tagged, offsets, _PART, n_parts)
+        _attach(tagged, offset_table, [_PART, "_chunk"], len(offsets))
         .withColumn(POS, (F.col("_offset") + F.col(_LOCAL)).cast("long"))
-        .drop(_PART, _LOCAL, "_offset")
+        .drop(_PART, "_chunk", _LOCAL, "_offset")
     )
-    return numbered, int(total)
+    return numbered, total
 
 
 def choose_block_rows(spark, rows: int, lookback: int, block_rows: int | None = None) -> int:

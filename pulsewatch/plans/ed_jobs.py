@@ -30,9 +30,12 @@ def _visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ed_visits")
 
 
-def _series(spark: SparkSession, data_dir: str, by=()):
+def _series(spark: SparkSession, data_dir: str, by=(), pinned: bool = False):
+    """The monitoring series; ``pinned`` writes it once for operators that read it in
+    several branches (row, next row, per-block counts), so the rolling window runs once."""
     scored = V.score_visits(_visits(spark, data_dir), by=by)
-    return V.monitoring_series(scored, by=by)
+    series = V.monitoring_series(scored, by=by)
+    return pin(series) if pinned else series
 
 
 # --- scoring -------------------------------------------------------------------------
@@ -146,19 +149,19 @@ def kpi_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alert_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    return V.wait_spans(_series(spark, data_dir)).select("visit_id", "span_start", "span_end")
+    return V.wait_spans(_series(spark, data_dir, pinned=True)).select("visit_id", "span_start", "span_end")
 
 
 def tiered_alert_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    return V.satisfaction_spans(_series(spark, data_dir)).select("visit_id", "tier", "span_start", "span_end")
+    return V.satisfaction_spans(_series(spark, data_dir, pinned=True)).select("visit_id", "tier", "span_start", "span_end")
 
 
 def alert_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    return V.periods(_series(spark, data_dir))
+    return V.periods(_series(spark, data_dir, pinned=True))
 
 
 def timeline_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    return V.timeline(_series(spark, data_dir))
+    return V.timeline(_series(spark, data_dir, pinned=True))
 
 
 # --- profiles ------------------------------------------------------------------------
@@ -263,12 +266,12 @@ def kpi_cards_by_hospital(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alert_periods_by_hospital(spark: SparkSession, data_dir: str) -> DataFrame:
-    return V.periods(_series(spark, data_dir, HOSPITAL), HOSPITAL)
+    return V.periods(_series(spark, data_dir, HOSPITAL, pinned=True), HOSPITAL)
 
 
 def hospital_alert_ranking(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """The hospitals that spent longest in wait-time alert periods (a top-k report)."""
-    periods = V.periods(_series(spark, data_dir, HOSPITAL), HOSPITAL).filter(F.col("tier") == "wait")
+    periods = V.periods(_series(spark, data_dir, HOSPITAL, pinned=True), HOSPITAL).filter(F.col("tier") == "wait")
     seconds = F.timestamp_diff("MICROSECOND", F.col("period_start"), F.col("period_end"))
     per_hospital = periods.groupBy("hospital_id").agg(
         F.count(F.lit(1)).alias("periods"), F.sum(seconds / F.lit(1e6)).alias("alert_seconds")
@@ -373,7 +376,7 @@ def visit_monitoring_run(spark: SparkSession, data_dir: str, out_dir: str | None
 def monitoring_outputs(raw: DataFrame) -> dict[str, DataFrame]:
     """All outputs of a monitoring run from one pinned scoring of ``raw``."""
     scored = pin(V.score_visits(raw))
-    series = V.monitoring_series(scored)
+    series = pin(V.monitoring_series(scored))
     profile = V.wait_profile(scored.df)
     rank = F.row_number().over(Window.orderBy(F.col("wait_time_bin").asc_nulls_first()))
     return {
