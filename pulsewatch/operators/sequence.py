@@ -166,6 +166,9 @@ class RollingSpec:
 _STATS = {"mean": F.avg, "std": F.stddev_samp}
 
 
+_INTEGRAL = ("tinyint", "smallint", "int", "bigint", "boolean")
+
+
 def rolling(
     seq: Sequenced,
     specs: Sequence[RollingSpec],
@@ -177,18 +180,34 @@ def rolling(
 
     A NULL value occupies its slot but is not a sample; a statistic is NULL while the frame
     holds fewer than ``min_samples`` non-NULL values. Returns home rows only.
+
+    Means of integer columns use running sums: the frame's sum and count are the running
+    totals minus those ``size`` rows earlier, which is exact for integers and costs O(1) per
+    row. Other statistics use a sliding frame, which re-aggregates the whole frame per row.
     """
     if seq.lookback < size - 1:
         raise ValueError(f"sequence was built with lookback {seq.lookback}; need {size - 1}")
-    w = Window.partitionBy(BLK, *by).orderBy(POS).rowsBetween(-(size - 1), 0)
-    cols = {}
-    for spec in specs:
+    types = dict(seq.df.dtypes)
+    order = Window.partitionBy(BLK, *by).orderBy(POS)
+    running = order.rowsBetween(Window.unboundedPreceding, 0)
+    sliding = order.rowsBetween(-(size - 1), 0)
+    totals, cols = {}, {}
+    for i, spec in enumerate(specs):
         if spec.stat not in _STATS:
             raise ValueError(f"unknown rolling statistic {spec.stat!r}")
         src = F.col(spec.source)
-        enough = F.count(src).over(w) >= F.lit(min_samples)
-        cols[spec.name] = F.when(enough, _STATS[spec.stat](src).over(w))
-    return home_rows(seq.with_df(seq.df.withColumns(cols)))
+        if spec.stat == "mean" and types.get(spec.source) in _INTEGRAL:
+            value = src.cast("long")
+            totals[f"_rs{i}"] = F.sum(F.coalesce(value, F.lit(0).cast("long"))).over(running)
+            totals[f"_rc{i}"] = F.count(value).over(running)
+            total = F.col(f"_rs{i}") - F.coalesce(F.lag(f"_rs{i}", size).over(order), F.lit(0).cast("long"))
+            n = F.col(f"_rc{i}") - F.coalesce(F.lag(f"_rc{i}", size).over(order), F.lit(0).cast("long"))
+            cols[spec.name] = F.when(n >= F.lit(min_samples), total.cast("double") / n.cast("double"))
+        else:
+            enough = F.count(src).over(sliding) >= F.lit(min_samples)
+            cols[spec.name] = F.when(enough, _STATS[spec.stat](src).over(sliding))
+    df = seq.df.withColumns(totals).withColumns(cols).drop(*totals)
+    return home_rows(seq.with_df(df))
 
 
 def prefix_counts(seq: Sequenced, flags: Mapping[str, Column], total_prefix: str = "_total_") -> Sequenced:
