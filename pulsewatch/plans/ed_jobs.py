@@ -20,7 +20,8 @@ from pulsewatch.plans import visits as V
 from pulsewatch.session import new_run_dir
 from pulsewatch.sources.merge import merge_latest, upsert
 from pulsewatch.sources.scans import scan_visits
-from pulsewatch.sources.tables import SnapshotTable, read_table
+from pulsewatch.sources.merge import Table
+from pulsewatch.sources.tables import PartitionedTable, hash_bucket, read_table
 from pulsewatch.sources.text_tables import read_csv, read_csv_in_order, write_csv, write_ordered_csv
 
 HOSPITAL = ("hospital_id",)
@@ -400,12 +401,23 @@ def visit_scan(spark: SparkSession, data_dir: str, quarantine_dir: str | None =
 def visit_merge(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Merge the delivered visits into a curated table keyed by visit_id (latest ingested_at
     wins) and return the table."""
-    table = SnapshotTable(spark, table_dir or new_run_dir(spark, "visits_curated"))
+    table = curated_visits_table(spark, table_dir or new_run_dir(spark, "visits_curated"))
     merge_latest(table, _visits(spark, data_dir), ["visit_id"], ["ingested_at"])
     return table.read()
 
 
-def refresh_hospital_days(curated: DataFrame, delivered: DataFrame, table: SnapshotTable) -> int:
+def curated_visits_table(spark: SparkSession, path: str) -> PartitionedTable:
+    """Curated visits, one row per visit_id, in hash buckets of visit_id: a delivery rewrites
+    only the buckets it touches."""
+    return PartitionedTable(spark, path, hash_bucket("visit_id"), ["visit_id"])
+
+
+def hospital_days_table(spark: SparkSession, path: str) -> PartitionedTable:
+    """Daily hospital verdicts, one partition per day: a refresh rewrites only its days."""
+    return PartitionedTable(spark, path, F.col("visit_day"), ["hospital_id", "visit_day"])
+
+
+def refresh_hospital_days(curated: DataFrame, delivered: DataFrame, table: Table) -> int:
     """Recompute and replace the (hospital, day) rows that newly delivered visits affect.
 
     A visit changes the frames of the visits after it in its hospital's order, so every day
@@ -429,7 +441,7 @@ def daily_assessment_rows(raw: DataFrame) -> DataFrame:
 
 def hospital_daily_assessment(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Daily verdict per hospital, upserted into a history table keyed by hospital and day."""
-    table = SnapshotTable(spark, table_dir or new_run_dir(spark, "hospital_daily_assessment"))
+    table = hospital_days_table(spark, table_dir or new_run_dir(spark, "hospital_daily_assessment"))
     visits = _visits(spark, data_dir)
     refresh_hospital_days(visits, visits, table)
     return table.read()

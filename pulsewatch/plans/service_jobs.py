@@ -17,7 +17,7 @@ from pulsewatch.plans import services as S
 from pulsewatch.session import new_run_dir
 from pulsewatch.sources.merge import merge_latest, upsert
 from pulsewatch.sources.scans import scan_metrics
-from pulsewatch.sources.tables import SnapshotTable, read_table
+from pulsewatch.sources.tables import PartitionedTable, read_table
 from pulsewatch.sources.text_tables import write_csv
 
 
@@ -47,9 +47,8 @@ def service_assessment_by_service(spark: SparkSession, data_dir: str) -> DataFra
 def service_assessment_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdict per reporting host; each host belongs to one service."""
     samples = S.with_service_name(_samples(spark, data_dir))
-    out = S.summarize(samples, by=("host",), count_samples=True)
-    services = samples.groupBy("host").agg(F.min("service").alias("service"))
-    return out.join(services, "host").select(
+    out = S.summarize(samples, by=("host",), count_samples=True, extra=[F.min("service").alias("service")])
+    return out.select(
         "host", "service", "samples", "avg_requests", "avg_errors", "avg_error_rate", "avg_latency_ms", "system_state"
     )
 
@@ -155,9 +154,20 @@ def service_assessment_extended_written(spark: SparkSession, data_dir: str, out_
     return assessment
 
 
+def service_days_table(spark: SparkSession, path: str) -> PartitionedTable:
+    """Daily service verdicts, one partition per day: an upsert rewrites only its days."""
+    return PartitionedTable(spark, path, F.col("obs_day"), ["service", "obs_day"])
+
+
+def curated_metrics_table(spark: SparkSession, path: str) -> PartitionedTable:
+    """One report per host and interval, partitioned by the interval's day: deliveries,
+    which carry recent samples, rewrite only the days they touch."""
+    return PartitionedTable(spark, path, F.to_date("observed_at"), ["host", "observed_at"])
+
+
 def service_assessment_daily(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Daily verdict per service, upserted into a table keyed by service and day."""
-    table = SnapshotTable(spark, table_dir or new_run_dir(spark, "service_assessment_daily"))
+    table = service_days_table(spark, table_dir or new_run_dir(spark, "service_assessment_daily"))
     upsert(table, service_daily_rows(spark, data_dir), ["service", "obs_day"])
     return table.read()
 
@@ -171,6 +181,6 @@ def metrics_scan(spark: SparkSession, data_dir: str, quarantine_dir: str | None
 def metrics_interval_merge(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Merge samples into a table keeping one report per host and interval: the latest
     received, ties by the greatest sample_id."""
-    table = SnapshotTable(spark, table_dir or new_run_dir(spark, "metrics_curated"))
+    table = curated_metrics_table(spark, table_dir or new_run_dir(spark, "metrics_curated"))
     merge_latest(table, _metrics(spark, data_dir), ["host", "observed_at"], ["received_at", "sample_id"])
     return table.read()

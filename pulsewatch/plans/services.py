@@ -84,9 +84,11 @@ def summarize(
     extended: bool = False,
     count_samples: bool = False,
     config: ServiceMonitorConfig = DEFAULT,
+    extra: Sequence[Column] = (),
 ) -> DataFrame:
-    """Means of counters and per-sample ratios, per group, with the verdict."""
-    aggs = []
+    """Means of counters and per-sample ratios, per group, with the verdict; ``extra``
+    aggregates come first."""
+    aggs = list(extra)
     if count_samples:
         aggs.append(F.count(F.lit(1)).alias("samples"))
     aggs += [

@@ -13,15 +13,28 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsewatch.sources.tables import SnapshotTable
+from pulsewatch.sources.tables import PartitionedTable, SnapshotTable
+
+Table = SnapshotTable | PartitionedTable
+
+
+def _current(table: Table, rows: DataFrame) -> DataFrame | None:
+    """The table's rows that ``rows`` can affect: all of them, or the touched partitions."""
+    if isinstance(table, PartitionedTable):
+        return table.read(table.partition_keys(rows))
+    return table.read()
+
 
 _SRC = "_from_table"
 
 
-def merge_latest(table: SnapshotTable, batch: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> int | None:
+def merge_latest(table: Table, batch: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> int | None:
     """Keep, per key, the row greatest in ``order_by``; on a tie the row already in the
-    table stays. Returns the new version, or None when the delivery changed nothing."""
-    current = table.read()
+    table stays. Returns the new version, or None when the delivery changed nothing.
+
+    With a :class:`PartitionedTable` only the partitions the delivery touches are read and
+    rewritten."""
+    current = _current(table, batch)
     cols = batch.columns
     incoming = batch.select(*cols, F.lit(0).alias(_SRC))
     rows = incoming if current is None else current.select(*cols, F.lit(1).alias(_SRC)).unionByName(incoming)
@@ -33,8 +46,8 @@ def merge_latest(table: SnapshotTable, batch: DataFrame, keys: Sequence[str], or
     return table.commit(winners.select(*cols))
 
 
-def upsert(table: SnapshotTable, rows: DataFrame, keys: Sequence[str]) -> int:
+def upsert(table: Table, rows: DataFrame, keys: Sequence[str]) -> int:
     """Replace the table's rows whose keys appear in ``rows`` and add the new keys."""
-    current = table.read()
+    current = _current(table, rows)
     merged = rows if current is None else current.join(rows.select(*keys), list(keys), "left_anti").unionByName(rows)
     return table.commit(merged.select(*rows.columns))

@@ -72,3 +72,100 @@ class SnapshotTable:
         )
         entry.coalesce(1).write.mode("append").parquet(self.log_path)
         return version
+
+
+PART = "part_key"
+
+
+def hash_bucket(*cols: str, buckets: int = 16) -> F.Column:
+    """A stable bucket 0..buckets-1 of the key columns, for partitioning by key."""
+    return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets))
+
+
+class PartitionedTable:
+    """A table split into partitions that are versioned one by one.
+
+    ``partition`` maps a row to its partition (for example the day of a key's timestamp,
+    or a hash bucket of the key); it must depend on the key only, so every version of a
+    key lands in the same partition. A commit writes only the partitions it is given, to a
+    new folder, then appends one log row per written partition; ``read`` takes the newest
+    logged folder of every partition. A merge of a delivery therefore rewrites only the
+    partitions the delivery touches, readers never see partial output, and nothing is
+    deleted.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, partition: F.Column, keys: list[str]):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        # Folder names hold 'k' + the hex of the partition's text: never escaped, and always
+        # read back as the same string (no number or date inference).
+        self.encoded = F.concat(F.lit("k"), F.hex(F.coalesce(partition.cast("string"), F.lit(""))))
+        self.keys = list(keys)
+
+    @property
+    def log_path(self) -> str:
+        return f"{self.path}/commits"
+
+    def _latest(self) -> DataFrame | None:
+        try:
+            log = self.spark.read.parquet(self.log_path)
+        except AnalysisException:
+            return None
+        return log.groupBy(PART).agg(F.max_by("folder", "version").alias("folder"), F.max("version").alias("version"))
+
+    def version(self) -> int:
+        latest = self._latest()
+        if latest is None:
+            return 0
+        return int(latest.agg(F.max("version")).first()[0] or 0)
+
+    def folders(self, keys: list[str] | None = None) -> list[str]:
+        """Newest folder of each partition, or of the given partition keys only; a partition
+        whose newest version is empty has none."""
+        latest = self._latest()
+        if latest is None:
+            return []
+        latest = latest.filter(F.col("folder").isNotNull())
+        if keys is not None:
+            latest = latest.filter(F.col(PART).isin(keys))
+        # One row per partition: bounded by the partition count, not by the data.
+        return [r["folder"] for r in latest.select("folder").collect()]
+
+    def read(self, keys: list[str] | None = None) -> DataFrame | None:
+        folders = self.folders(keys)
+        if not folders:
+            return None
+        return self.spark.read.parquet(*folders)
+
+    def partition_keys(self, df: DataFrame) -> list[str]:
+        """The partitions ``df`` touches (a small list: one entry per partition)."""
+        return [r[0] for r in df.select(self.encoded.alias(PART)).distinct().collect()]
+
+    def commit(self, df: DataFrame, partitions: list[str] | None = None) -> int:
+        """Write the partitions present in ``df`` as the next version; returns it.
+
+        Partitions listed in ``partitions`` but absent from ``df`` become empty."""
+        version = self.version() + 1
+        folder = f"{self.path}/versions/{version:010d}-{uuid.uuid4().hex}"
+        keyed = df.withColumn(PART, self.encoded)
+        # Ranging on partition and key keeps each task to few partitions and still splits a
+        # partition that holds most of the rows.
+        ranged = keyed.repartitionByRange(F.col(PART), *[F.col(k) for k in self.keys])
+        ranged.write.mode("errorifexists").partitionBy(PART).parquet(folder)
+        schema = f"version long, {PART} string, folder string"
+        try:
+            files = self.spark.read.parquet(folder).inputFiles()
+        except AnalysisException:  # nothing was written
+            files = []
+        # The file listing names each written partition folder; no data is read.
+        found = {}
+        for f in files:
+            parent = f.rsplit("/", 1)[0]
+            found[parent.rsplit(f"/{PART}=", 1)[1]] = parent
+        written = self.spark.createDataFrame([(version, k, d) for k, d in sorted(found.items())], schema)
+        entries = written
+        if partitions:
+            emptied = self.spark.createDataFrame([(version, k, None) for k in partitions], schema)
+            entries = entries.unionByName(emptied.join(written.select(PART), PART, "left_anti"))
+        entries.coalesce(1).write.mode("append").parquet(self.log_path)
+        return version

@@ -32,7 +32,7 @@ from pulsewatch.plans import services as S
 from pulsewatch.plans import visits as V
 from pulsewatch.sources.merge import merge_latest, upsert
 from pulsewatch.sources.scans import METRICS_SCHEMA, VISIT_SCHEMA
-from pulsewatch.sources.tables import SnapshotTable
+from pulsewatch.sources.tables import PartitionedTable, SnapshotTable, hash_bucket
 
 
 def _struct(schema: Sequence[tuple[str, str]]) -> T.StructType:
@@ -236,6 +236,10 @@ def start_visit_counts(
 # --- daily service table -------------------------------------------------------------
 
 
+def service_days_table(spark: SparkSession, table_dir: str) -> PartitionedTable:
+    return PartitionedTable(spark, table_dir, F.col("obs_day"), ["service", "obs_day"])
+
+
 def start_service_daily(
     spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str, available_now: bool = True
 ) -> StreamingQuery:
@@ -256,7 +260,7 @@ def start_service_daily(
         F.avg("error_rate").alias("avg_error_rate"),
         F.avg("avg_latency_ms").alias("avg_latency_ms"),
     )
-    table = SnapshotTable(spark, table_dir)
+    table = service_days_table(spark, table_dir)
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
         rows = batch.withColumn("system_state", S.verdict())
@@ -270,7 +274,7 @@ def start_service_daily(
 
 class GroupRefresh:
     """Per micro-batch: merge records into ``curated`` and recompute ``derive`` for the groups
-    the batch touches, replacing those groups' rows in ``output``.
+    the batch touches, replacing those groups' partitions in ``output``.
 
     ``derive`` maps the curated records of some groups to output rows that carry the group
     column. With no group column every batch recomputes the whole output.
@@ -286,8 +290,12 @@ class GroupRefresh:
         derive: Callable[[DataFrame], DataFrame],
         group: str | None = None,
     ):
-        self.curated = SnapshotTable(spark, curated_dir)
-        self.output = SnapshotTable(spark, output_dir)
+        self.curated = PartitionedTable(spark, curated_dir, hash_bucket(*key), list(key))
+        self.output = (
+            SnapshotTable(spark, output_dir)
+            if group is None
+            else PartitionedTable(spark, output_dir, F.col(group), [group])
+        )
         self.key = list(key)
         self.latest_by = list(latest_by)
         self.derive = derive
@@ -303,18 +311,14 @@ class GroupRefresh:
             if self.group is None:
                 self.output.commit(self.derive(records))
                 return
-            groups = batch.select(self.group).distinct()
-            n_groups = groups.count()
-            if n_groups == 0:
+            touched = self.output.partition_keys(batch)
+            if not touched:
                 return
-            groups = F.broadcast(groups) if n_groups <= BROADCAST_ROW_LIMIT else groups
+            groups = batch.select(self.group).distinct()
+            groups = F.broadcast(groups) if len(touched) <= BROADCAST_ROW_LIMIT else groups
             fresh = self.derive(records.join(groups, self.group, "left_semi"))
-            columns = fresh.columns
-            previous = self.output.read()
-            if previous is not None:
-                kept = previous.join(groups, self.group, "left_anti").select(*columns)
-                fresh = kept.unionByName(fresh)
-            self.output.commit(fresh.select(*columns))
+            # Touched groups are rewritten whole; a group left without rows becomes empty.
+            self.output.commit(fresh, partitions=touched)
         finally:
             batch.unpersist()
 

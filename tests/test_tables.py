@@ -114,3 +114,30 @@ def test_scan_quarantines_invalid_samples(spark, tmp_path):
     samples = scan_metrics(spark, src, quarantine)
     assert samples.count() == 3
     assert sorted(r["sample_id"] for r in spark.read.parquet(quarantine).collect()) == [2, 3]
+
+
+def test_partitioned_merge_rewrites_only_touched_partitions(spark):
+    from pulsewatch.sources.tables import PartitionedTable
+
+    path = new_run_dir(spark, "test-partitioned")
+    table = PartitionedTable(spark, path, F.col("visit_id") % 3, ["visit_id"])
+    merge_latest(table, _visit_batch(spark, [(i, i, T0) for i in range(9)]), ["visit_id"], ["ingested_at"])
+    before = set(table.folders())
+    later = _visit_batch(spark, [(4, 40, T0 + dt.timedelta(hours=1)), (7, 70, T0 + dt.timedelta(hours=1))])
+    merge_latest(table, later, ["visit_id"], ["ingested_at"])
+    after = set(table.folders())
+    assert len(before) == 3 and len(after) == 3 and len(before & after) == 2  # only partition 1 changed
+    got = sorted((r["visit_id"], r["wait_min"]) for r in table.read().collect())
+    assert got == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 40), (5, 5), (6, 6), (7, 70), (8, 8)]
+    assert merge_latest(table, later, ["visit_id"], ["ingested_at"]) is None
+
+
+def test_partitioned_commit_can_empty_a_partition(spark):
+    from pulsewatch.sources.tables import PartitionedTable
+
+    table = PartitionedTable(spark, new_run_dir(spark, "test-empty"), F.col("g"), ["g"])
+    rows = spark.createDataFrame([("0123", 1), ("b", 2)], "g string, v long")
+    table.commit(rows)
+    touched = table.partition_keys(rows.filter("g = '0123'"))
+    table.commit(rows.filter("g = 'none'"), partitions=touched)
+    assert [tuple(r) for r in table.read().collect()] == [("b", 2)]
