@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pulsewatch.functions import nonzero_ratio
 from pulsewatch.operators import stats
+from pulsewatch.operators.sequence import next_values, sequence_rows
 from pulsewatch.plans import quality
 from pulsewatch.plans import services as S
 from pulsewatch.session import new_run_dir
@@ -184,3 +185,46 @@ def metrics_interval_merge(spark: SparkSession, data_dir: str, table_dir: str |
     table = curated_metrics_table(spark, table_dir or new_run_dir(spark, "metrics_curated"))
     merge_latest(table, _metrics(spark, data_dir), ["host", "observed_at"], ["received_at", "sample_id"])
     return table.read()
+
+
+# Spacing factor: a silence longer than this many usual spacings is a reporting gap.
+GAP_FACTOR = 1.5
+
+
+def host_reporting_gaps(spark: SparkSession, data_dir: str, factor: float = GAP_FACTOR) -> DataFrame:
+    """Where a host stopped reporting for longer than its usual spacing.
+
+    Each host reports at a regular spacing of its own. A host's spacing is its most common
+    interval between consecutive distinct report times (ties: the shortest). A gap is a pair
+    of consecutive report times further apart than ``factor`` spacings; ``missed_reports`` is
+    the interval over the spacing, rounded, minus one. Reports repeated for the same minute
+    count once. Consecutive times come from the distributed per-host order, so one host with
+    most of the rows still splits across tasks.
+    """
+    times = _metrics(spark, data_dir).select("host", "observed_at").dropDuplicates()
+    seq = sequence_rows(times, ["host", "observed_at"], dedupe=False)
+    seq = next_values(seq, ["host", "observed_at"], out="_next")
+    same_host = F.col("_next.host") == F.col("host")
+    steps = seq.df.filter(same_host).select(
+        "host",
+        F.col("observed_at").alias("gap_start"),
+        F.col("_next.observed_at").alias("gap_end"),
+        F.timestamp_diff("SECOND", F.col("observed_at"), F.col("_next.observed_at")).alias("_seconds"),
+    )
+    spacing = (
+        steps.groupBy("host", "_seconds")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy("host")
+        .agg(F.max_by("_seconds", F.struct(F.col("_n"), -F.col("_seconds"))).alias("spacing_seconds"))
+    )
+    return (
+        steps.join(spacing, "host")
+        .filter(F.col("_seconds") > F.lit(factor) * F.col("spacing_seconds"))
+        .select(
+            "host",
+            "gap_start",
+            "gap_end",
+            F.col("spacing_seconds").cast("long").alias("spacing_seconds"),
+            (F.round(F.col("_seconds") / F.col("spacing_seconds")) - 1).cast("long").alias("missed_reports"),
+        )
+    )

@@ -249,3 +249,19 @@ SELECT *,"""
     + _VERDICT
     + " FROM agg"
 )
+
+HOST_REPORTING_GAPS_SQL = r"""
+WITH t AS (SELECT DISTINCT host, observed_at FROM service_metrics),
+steps AS (
+  SELECT host, observed_at AS gap_start, lead(observed_at) OVER (PARTITION BY host ORDER BY observed_at) AS gap_end
+  FROM t
+),
+d AS (SELECT *, date_diff('second', gap_start, gap_end) AS s FROM steps WHERE gap_end IS NOT NULL),
+spacing AS (
+  SELECT host, arg_max(s, (n, -s)) AS spacing_seconds
+  FROM (SELECT host, s, count(*) AS n FROM d GROUP BY 1, 2) GROUP BY 1
+)
+SELECT d.host, gap_start, gap_end, spacing_seconds::BIGINT AS spacing_seconds,
+  CAST(round(s / spacing_seconds) - 1 AS BIGINT) AS missed_reports
+FROM d JOIN spacing USING (host)
+WHERE s > 1.5 * spacing_seconds"""

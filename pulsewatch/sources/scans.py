@@ -101,3 +101,21 @@ def scan_metrics(spark: SparkSession, path: str, quarantine_dir: str | None = No
     if quarantine_dir is not None:
         samples.filter(invalid_sample()).write.mode("errorifexists").parquet(quarantine_dir)
     return samples
+
+
+def scan_csv(spark: SparkSession, path: str, schema: tuple[tuple[str, str], ...]) -> DataFrame:
+    """Headed CSV observations bound by header name and cast to the declared types.
+
+    Every field is read as text first, so a reordered or extra column cannot shift values
+    into the wrong column; a declared column missing from the header fails the run. A value
+    that is not a number where a number is declared fails too (ANSI casts).
+    """
+    raw = spark.read.option("header", "true").option("inferSchema", "false").csv(path)
+    missing = [n for n, _ in schema if n not in raw.columns]
+    if missing:
+        raise SchemaMismatch("; ".join(f"{n}: missing" for n in missing))
+    return raw.select(*[F.col(n).cast(_target(t)).alias(n) for n, t in schema])
+
+
+# The three counters of a plain metrics export: one interval per row.
+METRIC_COUNTERS = (("requests", "bigint"), ("errors", "bigint"), ("total_latency_ms", "bigint"))

@@ -141,3 +141,19 @@ def test_partitioned_commit_can_empty_a_partition(spark):
     touched = table.partition_keys(rows.filter("g = '0123'"))
     table.commit(rows.filter("g = 'none'"), partitions=touched)
     assert [tuple(r) for r in table.read().collect()] == [("b", 2)]
+
+
+def test_csv_scan_binds_by_header(spark, tmp_path):
+    from pulsewatch.plans import services as S
+    from pulsewatch.sources.scans import METRIC_COUNTERS, scan_csv
+
+    # A made-up export with the columns in another order and an extra column.
+    path = tmp_path / "metrics.csv"
+    path.write_text("errors,note,total_latency_ms,requests\n1,a,3400,115\n12,b,9600,210\n0,c,0,0\n")
+    samples = scan_csv(spark, str(path), METRIC_COUNTERS)
+    assert samples.columns == ["requests", "errors", "total_latency_ms"]
+    row = S.summarize(S.signals(samples, extended=True), extended=True).first()
+    assert row["avg_requests"] == pytest.approx(325 / 3)
+    assert math.isnan(row["avg_error_rate"]) and row["system_state"] == "DEGRADED"
+    with pytest.raises(SchemaMismatch):
+        scan_csv(spark, str(path), (("requests", "bigint"), ("hosts", "bigint")))
