@@ -47,7 +47,10 @@ def merge_latest(table: Table, batch: DataFrame, keys: Sequence[str], order_by:
 
 
 def upsert(table: Table, rows: DataFrame, keys: Sequence[str]) -> int:
-    """Replace the table's rows whose keys appear in ``rows`` and add the new keys."""
+    """Replace the table's rows whose keys appear in ``rows`` and add the new keys.
+
+    ``rows`` is read twice (its partitions, then its values), so it is pinned once first."""
+    rows = rows.checkpoint(eager=True)
     current = _current(table, rows)
     merged = rows if current is None else current.join(rows.select(*keys), list(keys), "left_anti").unionByName(rows)
     return table.commit(merged.select(*rows.columns))
