@@ -21,7 +21,7 @@ from pulsewatch.session import new_run_dir
 from pulsewatch.sources.merge import merge_latest, upsert
 from pulsewatch.sources.scans import scan_visits
 from pulsewatch.sources.merge import Table
-from pulsewatch.sources.tables import PartitionedTable, hash_bucket, read_table
+from pulsewatch.sources.tables import PartitionedTable, SnapshotTable, hash_bucket, read_table
 from pulsewatch.sources.text_tables import read_csv, read_csv_in_order, write_csv, write_ordered_csv
 
 HOSPITAL = ("hospital_id",)
@@ -412,9 +412,10 @@ def curated_visits_table(spark: SparkSession, path: str) -> PartitionedTable:
     return PartitionedTable(spark, path, hash_bucket("visit_id"), ["visit_id"])
 
 
-def hospital_days_table(spark: SparkSession, path: str) -> PartitionedTable:
-    """Daily hospital verdicts, one partition per day: a refresh rewrites only its days."""
-    return PartitionedTable(spark, path, F.col("visit_day"), ["hospital_id", "visit_day"])
+def hospital_days_table(spark: SparkSession, path: str) -> SnapshotTable:
+    """Daily hospital verdicts: one row per hospital and day, so the table grows with the
+    calendar, not with the visits, and each refresh commits a whole new snapshot."""
+    return SnapshotTable(spark, path)
 
 
 def refresh_hospital_days(curated: DataFrame, delivered: DataFrame, table: Table) -> int:

@@ -18,7 +18,7 @@ from pulsewatch.plans import services as S
 from pulsewatch.session import new_run_dir
 from pulsewatch.sources.merge import merge_latest, upsert
 from pulsewatch.sources.scans import scan_metrics
-from pulsewatch.sources.tables import PartitionedTable, read_table
+from pulsewatch.sources.tables import PartitionedTable, SnapshotTable, read_table
 from pulsewatch.sources.text_tables import write_csv
 
 
@@ -155,9 +155,10 @@ def service_assessment_extended_written(spark: SparkSession, data_dir: str, out_
     return assessment
 
 
-def service_days_table(spark: SparkSession, path: str) -> PartitionedTable:
-    """Daily service verdicts, one partition per day: an upsert rewrites only its days."""
-    return PartitionedTable(spark, path, F.col("obs_day"), ["service", "obs_day"])
+def service_days_table(spark: SparkSession, path: str) -> SnapshotTable:
+    """Daily service verdicts: one row per service and day, so the table grows with the
+    calendar, not with the samples, and each upsert commits a whole new snapshot."""
+    return SnapshotTable(spark, path)
 
 
 def curated_metrics_table(spark: SparkSession, path: str) -> PartitionedTable:

@@ -236,8 +236,9 @@ def start_visit_counts(
 # --- daily service table -------------------------------------------------------------
 
 
-def service_days_table(spark: SparkSession, table_dir: str) -> PartitionedTable:
-    return PartitionedTable(spark, table_dir, F.col("obs_day"), ["service", "obs_day"])
+def service_days_table(spark: SparkSession, table_dir: str) -> SnapshotTable:
+    """The daily verdict table: one row per service and day, small at any data volume."""
+    return SnapshotTable(spark, table_dir)
 
 
 def start_service_daily(
