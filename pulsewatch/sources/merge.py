@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,10 +41,14 @@ def merge_latest(table: Table, batch: DataFrame, keys: Sequence[str], order_by:
     rows = incoming if current is None else current.select(*cols, F.lit(1).alias(_SRC)).unionByName(incoming)
     rank = F.struct(*[F.col(c) for c in order_by], F.col(_SRC))
     winners = rows.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c) for c in cols], F.col(_SRC)), rank).alias("_w"))
-    winners = winners.select("_w.*")
-    if current is not None and winners.filter(F.col(_SRC) == 0).limit(1).count() == 0:
-        return None
-    return table.commit(winners.select(*cols))
+    # Read twice (the change probe, then the commit); kept once, recomputed if lost.
+    winners = winners.select("_w.*").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if current is not None and winners.filter(F.col(_SRC) == 0).limit(1).count() == 0:
+            return None
+        return table.commit(winners.select(*cols))
+    finally:
+        winners.unpersist()
 
 
 def upsert(table: Table, rows: DataFrame, keys: Sequence[str]) -> int:
