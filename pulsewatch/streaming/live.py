@@ -324,12 +324,105 @@ class GroupRefresh:
             batch.unpersist()
 
 
+# Horizons tried, shortest first, for the context a tail recomputation needs before the
+# earliest changed record; beyond the last one the whole group is recomputed.
+CONTEXT_HORIZON_HOURS = (1, 6, 24, 24 * 7, 24 * 31, 24 * 366)
+_EARLIEST = "0001-01-01 00:00:00"
+
+
+def _order_key(time: F.Column, ident: F.Column) -> F.Column:
+    """Sort key with NULL times first, then time, then id (no NULL fields inside)."""
+    earliest = F.lit(_EARLIEST).cast("timestamp_ntz")
+    return F.struct(time.isNotNull().alias("has"), F.coalesce(time, earliest).alias("time"), ident.alias("id"))
+
+
+class TailRefresh(GroupRefresh):
+    """A :class:`GroupRefresh` that recomputes only the tail of each touched group.
+
+    A changed record (new, or the old version of a replaced one) alters only rows at or
+    after it in its group's order. Per touched group the earliest changed key is found,
+    one aggregation counts the group's records before it within each horizon of
+    :data:`CONTEXT_HORIZON_HOURS`, and the shortest horizon holding ``lookback`` of them
+    bounds the context (else the whole group is used). Rows from the earliest change on
+    are recomputed from that context; earlier output rows are kept. The result equals a
+    full recomputation of the group.
+    """
+
+    def __init__(self, spark, curated_dir, output_dir, key, latest_by, derive, group, time_of, out_time, lookback):
+        super().__init__(spark, curated_dir, output_dir, key, latest_by, derive, group)
+        self.time_of = time_of
+        self.out_time = out_time
+        self.lookback = lookback
+
+    def __call__(self, batch: DataFrame, _batch_id: int) -> None:
+        spark = batch.sparkSession
+        ident = self.key[0]
+        batch = batch.persist()
+        try:
+            changed = batch.select(self.group, ident, self.time_of(batch).alias("_t"))
+            before = self.curated.read(self.curated.partition_keys(batch))
+            if before is not None:
+                old = before.join(batch.select(ident).distinct(), ident, "left_semi")
+                changed = changed.unionByName(old.select(self.group, ident, self.time_of(old).alias("_t")))
+            merge_latest(self.curated, batch, self.key, self.latest_by)
+            records = self.curated.read()
+            if records is None:
+                return
+            starts = changed.groupBy(self.group).agg(F.min(_order_key(F.col("_t"), F.col(ident))).alias("_start"))
+            starts = starts.checkpoint(eager=True)
+            touched = self.output.partition_keys(starts)
+            if not touched:
+                return
+            # One row per touched group: a bounded table, broadcast below.
+            small = F.broadcast(starts)
+            timed = records.withColumn("_t", self.time_of(records)).join(small, self.group)
+            earlier = _order_key(F.col("_t"), F.col(ident)) < F.col("_start")
+            horizons = [
+                F.count_if(
+                    earlier
+                    & F.col("_start.has")
+                    & (F.col("_t") >= F.col("_start.time") - F.expr(f"INTERVAL {h} HOURS"))
+                ).alias(f"_h{i}")
+                for i, h in enumerate(CONTEXT_HORIZON_HOURS)
+            ]
+            counts = timed.groupBy(self.group).agg(*horizons).collect()
+            bounds = []
+            for row in counts:
+                hours = next(
+                    (h for i, h in enumerate(CONTEXT_HORIZON_HOURS) if row[f"_h{i}"] >= self.lookback), None
+                )
+                bounds.append((row[self.group], hours))
+            group_type = dict(starts.dtypes)[self.group]
+            bound_table = spark.createDataFrame(bounds, f"{self.group} {group_type}, _hours int")
+            lower = F.col("_start.time") - F.make_dt_interval(hours=F.col("_hours"))
+            context = (
+                timed.join(F.broadcast(bound_table), self.group)
+                .filter(F.col("_hours").isNull() | (F.col("_t") >= lower))
+                .drop("_t", "_start", "_hours")
+            )
+            fresh = self.derive(context)
+            columns = fresh.columns
+            from_start = _order_key(F.col(self.out_time), F.col(ident)) >= F.col("_start")
+            fresh = fresh.join(small, self.group).filter(from_start).select(*columns)
+            previous = self.output.read(touched)
+            if previous is not None:
+                kept = previous.join(small, self.group).filter(~from_start).select(*columns)
+                fresh = kept.unionByName(fresh)
+            self.output.commit(fresh, partitions=touched)
+        finally:
+            batch.unpersist()
+
+
 def start_refresh(
     stream: DataFrame, refresh: GroupRefresh, checkpoint_dir: str, available_now: bool = True
 ) -> StreamingQuery:
     return _start(stream.writeStream.foreachBatch(refresh), checkpoint_dir, available_now)
 
 
+def _visit_time(df: DataFrame) -> F.Column:
+    return parse_iso_datetime(F.col("visit_date"))
+
+
 def visit_assessment_refresh(spark: SparkSession, curated_dir: str, output_dir: str) -> GroupRefresh:
     def derive(records: DataFrame) -> DataFrame:
         return V.summarize_visits(V.score_visits(records).df).select(*V.ASSESSMENT_COLUMNS).coalesce(1)
@@ -343,7 +436,10 @@ def visit_series_refresh(spark: SparkSession, curated_dir: str, output_dir: str)
     def derive(records: DataFrame) -> DataFrame:
         return V.series_output(V.monitoring_series(V.score_visits(records, by=by), by=by), by)
 
-    return GroupRefresh(spark, curated_dir, output_dir, ["visit_id"], ["ingested_at"], derive, "hospital_id")
+    return TailRefresh(
+        spark, curated_dir, output_dir, ["visit_id"], ["ingested_at"], derive, "hospital_id",
+        _visit_time, "visit_datetime", V.DEFAULT.window - 1,
+    )
 
 
 def visit_alerts_refresh(spark: SparkSession, curated_dir: str, output_dir: str) -> GroupRefresh:
@@ -353,7 +449,10 @@ def visit_alerts_refresh(spark: SparkSession, curated_dir: str, output_dir: str)
             "visit_id", "hospital_id", "visit_datetime", "anomaly_count", "system_state_row"
         )
 
-    return GroupRefresh(spark, curated_dir, output_dir, ["visit_id"], ["ingested_at"], derive, "hospital_id")
+    return TailRefresh(
+        spark, curated_dir, output_dir, ["visit_id"], ["ingested_at"], derive, "hospital_id",
+        _visit_time, "visit_datetime", V.DEFAULT.window - 1,
+    )
 
 
 def hospital_status_refresh(spark: SparkSession, curated_dir: str, output_dir: str) -> GroupRefresh:
@@ -386,4 +485,7 @@ def host_signals_refresh(spark: SparkSession, curated_dir: str, output_dir: str)
             "latency_anomaly",
         )
 
-    return GroupRefresh(spark, curated_dir, output_dir, ["sample_id"], ["received_at"], derive, "host")
+    return TailRefresh(
+        spark, curated_dir, output_dir, ["sample_id"], ["received_at"], derive, "host",
+        lambda df: F.col("observed_at"), "observed_at", S.DEFAULT.window - 1,
+    )
