@@ -344,6 +344,15 @@ def visit_assessment_written(spark: SparkSession, data_dir: str, out_dir: str |
     return assessment
 
 
+def visit_monitoring_series_written(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Compute the monitoring series, write it headed and in time order to ``out_dir``
+    (replacing earlier output), and return the series that was written."""
+    out_dir = out_dir or new_run_dir(spark, "visit_monitoring_series")
+    series = V.series_output(_series(spark, data_dir, pinned=True))
+    write_ordered_csv(series, out_dir, ["visit_datetime", "visit_id"])
+    return series
+
+
 def assessment_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the ED assessment as a headed text table and return what reads back."""
     out_dir = out_dir or new_run_dir(spark, "assessment_sink")

@@ -76,3 +76,15 @@ def test_live_windows_drop_late_samples_and_copies(spark, tmp_path):
     assert late == {"svc": 1}
 
 
+
+
+def test_series_is_written_in_time_order(spark, data_root):
+    from pulsewatch.sources.text_tables import read_csv_in_order
+
+    data_dir = _data(data_root)
+    out = new_run_dir(spark, "test-series-written")
+    series = ed_jobs.visit_monitoring_series_written(spark, data_dir, out)
+    back = read_csv_in_order(spark, out, series.schema).orderBy("row_pos").collect()
+    ordered = series.orderBy("visit_datetime", "visit_id").collect()
+    assert [r["row_pos"] for r in back] == list(range(len(ordered)))
+    assert [tuple(r)[1:] for r in back] == [tuple(r) for r in ordered]
