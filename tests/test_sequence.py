@@ -84,3 +84,38 @@ def test_prefix_counts_and_next_row_cross_blocks(spark, rows, block):
             assert spans[a["id"]] == b["ts"]
     if ordered:
         assert ordered[-1]["id"] not in spans
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=ROWS, block=st.integers(min_value=1, max_value=6), grouped=st.booleans())
+def test_alert_periods_equal_plain_runs(spark, rows, block, grouped):
+    from pulsewatch.operators.alerts import alert_periods
+
+    by = ("g",) if grouped else ()
+    df = _frame(spark, rows)
+    seq = sequence_rows(df, [*by, "ts", "id"], block_rows=block)
+    tiers = {"hi": F.col("v") > 100, "lo": F.col("v") < 50}
+    got = sorted(
+        (r["g"] if grouped else 0, r["tier"], r["first_visit_id"], r["last_visit_id"], r["period_start"], r["period_end"], r["spans"])
+        for r in alert_periods(seq, tiers, "ts", "id", by).collect()
+    )
+    ordered = [r for r in _frame(spark, rows).collect()]
+    key = (lambda r: (r["g"], r["ts"] is not None, r["ts"] or dt.datetime.min, r["id"])) if grouped else (
+        lambda r: (r["ts"] is not None, r["ts"] or dt.datetime.min, r["id"])
+    )
+    ordered.sort(key=key)
+    want = []
+    for tier, test in (("hi", lambda v: v is not None and v > 100), ("lo", lambda v: v is not None and v < 50)):
+        run = None
+        for a, b in zip(ordered, ordered[1:] + [None]):
+            span = test(a["v"]) and b is not None and (not grouped or b["g"] == a["g"])
+            if span:
+                if run is None:
+                    run = [a["g"] if grouped else 0, tier, a["id"], a["id"], a["ts"], b["ts"], 0]
+                run[3], run[5], run[6] = a["id"], b["ts"], run[6] + 1
+            if not span and run is not None:
+                want.append(tuple(run))
+                run = None
+        if run is not None:
+            want.append(tuple(run))
+    assert got == sorted(want)
