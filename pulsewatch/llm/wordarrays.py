@@ -21,10 +21,11 @@ BLOCK_BYTES = 4_000_000
 
 class Words(NamedTuple):
     """All words of consecutive texts: ``hashes`` in reading order; text i has the words
-    ``offsets[i]:offsets[i + 1]``."""
+    ``offsets[i]:offsets[i + 1]``. ``starts`` are their places in the texts' joined bytes."""
 
     hashes: np.ndarray
     offsets: np.ndarray
+    starts: np.ndarray
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -59,10 +60,11 @@ def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, off - off[0]
 
 
-def words_of(texts: pa.Array, lower: bool = False) -> Words:
-    """Hash every word of every text; ``lower`` treats A-Z as a-z."""
+def words_of(texts: pa.Array, lower: bool = False, word_bytes: np.ndarray = IS_WORD) -> Words:
+    """Hash every word of every text; ``lower`` treats A-Z as a-z, and ``word_bytes`` says of each
+    byte whether it belongs to words."""
     raw, off = text_buffers(texts)
-    word = IS_WORD[raw]
+    word = word_bytes[raw]
     first = word.copy()
     first[1:] &= ~word[:-1]
     heads = off[:-1][off[:-1] < len(raw)]
@@ -70,19 +72,19 @@ def words_of(texts: pa.Array, lower: bool = False) -> Words:
     starts = np.flatnonzero(first)
     offsets = np.searchsorted(starts, off)
     if not len(starts):
-        return Words(np.zeros(0, np.uint64), offsets)
+        return Words(np.zeros(0, np.uint64), offsets, starts)
     packed = np.cumsum(word, dtype=np.int64)[starts] - 1  # where each word starts among the word bytes
     kept = raw[word]
     lengths = np.diff(np.append(packed, len(kept)))
     place = np.arange(len(kept)) - np.repeat(packed, lengths)
     values = (_LOWER if lower else _PLAIN)[kept] * _powers(int(lengths.max()))[place]
-    return Words(mix(np.add.reduceat(values, packed) + lengths.astype(np.uint64)), offsets)
+    return Words(mix(np.add.reduceat(values, packed) + lengths.astype(np.uint64)), offsets, starts)
 
 
 def shingles_of(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     """(hash, text number) of every run of ``size`` words; a shorter text with a word has
     one shingle, all its words."""
-    h, off = words
+    h, off = words.hashes, words.offsets
     counts = np.diff(off)
     weights = _powers(size + 1)[1:]
     n = np.where(counts >= size, counts - size + 1, np.minimum(counts, 1))
