@@ -39,9 +39,9 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def encoded_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, checked to decode to its exact bytes (``exact``)."""
     ranks = bytepairs.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], bytepairs.RANK_FILE))
-    encoded = docs.select("doc_id", "text", "lang", "source", bytepairs.encode(F.col("text"), ranks).alias("ids"))
-    exact = bytepairs.decode(F.col("ids"), ranks) == F.coalesce("text", F.lit("")).cast("binary")
-    return encoded.select("doc_id", "lang", "source", "ids", F.size("ids").cast("long").alias("n_tokens"), exact.alias("exact"))
+    tokens = bytepairs.encoded(docs.select("doc_id", "text", "lang", "source"), ranks, decode=True)
+    exact = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
+    return tokens.select("doc_id", "lang", "source", "ids", F.size("ids").cast("long").alias("n_tokens"), exact.alias("exact"))
 
 
 STAGES = [

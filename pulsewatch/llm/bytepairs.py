@@ -15,8 +15,11 @@ import numpy as np
 import pyarrow as pa
 import regex
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
+
+from pulsewatch.llm.wordarrays import blocks
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -33,7 +36,7 @@ NEW_LETTERS = (
 )
 NEW_DIGITS = r"\U00011de0-\U00011de9\U0001246f\U00012475-\U0001247f\U00012550-\U00012686\U00016ff4-\U00016ff6"
 #: Resolved pieces a worker remembers before it starts afresh; results do not depend on it.
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 MASK = (1 << 64) - 1
 
 
@@ -124,9 +127,11 @@ def merge_bytes(piece: bytes, rank_of) -> list[int]:
 class Encoder(dict):
     """Piece -> ids; pieces seen before are remembered."""
 
-    def __init__(self, table: PerfectHash):
+    def __init__(self, ranks: dict[bytes, int], whole: PerfectHash):
         super().__init__()
-        self.table = table
+        self.table = whole
+        self.rank_of = ranks.get
+        self.token = {rank: raw for raw, rank in ranks.items()}
         self.split = regex.compile(SPLIT)
         self.new = regex.compile(f"[{NEW_LETTERS}{NEW_DIGITS}]")
         letters, digits = rf"[\p{{L}}--[{NEW_LETTERS}]]", rf"[\p{{N}}--[{NEW_DIGITS}]]"
@@ -137,7 +142,7 @@ class Encoder(dict):
     def __missing__(self, piece: str) -> tuple[int, ...]:
         raw = piece.encode()
         whole = self.table.get(raw)
-        ids = (whole,) if whole is not None else tuple(merge_bytes(raw, self.table.get))
+        ids = (whole,) if whole is not None else tuple(merge_bytes(raw, self.rank_of))
         if len(self) >= REMEMBERED:
             self.clear()
         self[piece] = ids
@@ -147,35 +152,35 @@ class Encoder(dict):
         split = self.split if text.isascii() or not self.new.search(text) else self.careful
         return np.fromiter(chain.from_iterable(map(self.__getitem__, split.findall(text))), np.int32)
 
-
-def encode(text: Column, ranks: dict[bytes, int]) -> Column:
-    """The token ids of each text as ``array<int>``; NULL and empty texts have no tokens.
-
-    ``ranks`` must hold all 256 single bytes, so every text can be encoded.
-    """
-    table = PerfectHash(ranks)
-
-    @F.arrow_udf("array<int>")
-    def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(table)
-        for texts in batches:
-            ids = [encoder.encode(value.as_py() or "") for value in texts]
-            offsets = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
-            yield pa.ListArray.from_arrays(offsets, np.concatenate([np.zeros(0, np.int32), *ids]))
-
-    return ids_of(text)
+    def decode(self, ids: np.ndarray) -> bytes:
+        return b"".join(map(self.token.__getitem__, ids.tolist()))
 
 
-def decode(ids: Column, ranks: dict[bytes, int]) -> Column:
-    """The bytes that each array of ids stands for; NULL stands for no bytes."""
-    token = {rank: raw for raw, rank in ranks.items()}
+def encoded(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", decode: bool = False) -> DataFrame:
+    """``docs`` with the token ids of each text in ``ids`` (``array<int>``) and, with ``decode``, the bytes
+    that these ids stand for in ``decoded``. Columns that had those names are replaced.
 
-    @F.arrow_udf("binary")
-    def bytes_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for arrays in batches:
-            yield pa.array([b"".join(map(token.__getitem__, value.as_py() or ())) for value in arrays], pa.binary())
-
-    return bytes_of(ids)
+    NULL and empty texts have no tokens. ``ranks`` must hold all 256 single bytes, so that every
+    text can be encoded.
+    """
+    docs = docs.drop("ids", "decoded")
+    names = [*docs.columns, "ids", *["decoded"] * decode]
+    place, whole = docs.columns.index(text), PerfectHash(ranks)
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = Encoder(ranks, whole)
+        for batch in batches:
+            for start, end in blocks(batch.column(place)):
+                part = batch.slice(start, end - start)
+                ids = [encoder.encode(value.as_py() or "") for value in part.column(place)]
+                offsets = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
+                columns = [*part.columns, pa.ListArray.from_arrays(offsets, np.concatenate(ids))]
+                if decode:
+                    columns.append(pa.array([encoder.decode(x) for x in ids], pa.binary()))
+                yield pa.RecordBatch.from_arrays(columns, names)
+
+    schema = StructType([*docs.schema, StructField("ids", ArrayType(IntegerType()))])
+    return docs.mapInArrow(rows, schema.add("decoded", BinaryType()) if decode else schema)
 
 
 def tokenised_documents(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
@@ -187,8 +192,7 @@ def tokenised_documents(spark: SparkSession, data_dir: str, ranks_path: str | No
     """
     ranks = read_ranks(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
     documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    encoded = documents.select("doc_id", encode(F.col("text"), ranks).alias("ids"))
-    return encoded.select("doc_id", "ids", decode(F.col("ids"), ranks).alias("decoded")).select(
+    return encoded(documents, ranks, decode=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsewatch.llm.components import components
-from pulsewatch.llm.storage import written
+from pulsewatch.llm.storage import likely_in, written
 from pulsewatch.llm.wordarrays import blocks, mix, shingles_of, words_of
 
 SHINGLE = 5
@@ -118,7 +118,8 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, key: str, text: str) -> Dat
     """Those of ``pairs`` (a, b) whose texts are similar enough, compared over their whole length."""
     pairs = written(pairs.distinct(), "near-candidates")
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(written(ids, "near-ids"), "id", "left_semi")
+    ids = written(ids, "near-ids")
+    texts = likely_in(docs.select(F.col(key).alias("id"), F.col(text).alias("text")), "id", ids).join(ids, "id", "left_semi")
     texts = written(texts.dropDuplicates(["id"]), "near-texts")
     both = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("left")), "a").join(
         texts.select(F.col("id").alias("b"), F.col("text").alias("right")), "b"

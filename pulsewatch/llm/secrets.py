@@ -25,6 +25,8 @@ ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 SIDE = len(ALPHABET) + 1
 #: A string is random when its mean log-likelihood ratio per pair of characters exceeds this.
 MIN_RATIO = 0.8
+#: Weight of a character's overall chance, in pairs counted.
+BACKOFF = 5.0
 #: Documents whose strings are counted as labelled samples.
 SAMPLE_DOCS = 20_000
 SPANS = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
@@ -87,9 +89,12 @@ def log_ratios(samples: DataFrame) -> list[float]:
         counts[row["random"]][row["pair"]] = row["n"]
 
     def chance(kind: bool, first: int, second: int) -> float:
-        row = counts[kind][first * SIDE : (first + 1) * SIDE]
-        return (row[second] + 0.5) / (sum(row) + 0.5 * SIDE)
+        """Chance of ``second`` after ``first``; after rare characters mostly its overall chance."""
+        row = rows[kind][first]
+        return (counts[kind][first * SIDE + second] + BACKOFF * overall[kind][second]) / (row + BACKOFF)
 
+    rows = {kind: [sum(n[i * SIDE : (i + 1) * SIDE]) for i in range(SIDE)] for kind, n in counts.items()}
+    overall = {kind: [(sum(n[i::SIDE]) + 0.5) / (sum(n) + 0.5 * SIDE) for i in range(SIDE)] for kind, n in counts.items()}
     return [
         math.log((chance(True, a, b) + 1 / SIDE) / 2) - math.log(chance(False, a, b)) for a in range(SIDE) for b in range(SIDE)
     ]

@@ -39,3 +39,18 @@ def bounded_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
     """
     buckets = -(-df.count() // rows)
     return df.filter(F.pmod(F.xxhash64(key), F.lit(buckets)) == 0) if buckets > 1 else df
+
+
+def likely_in(df: DataFrame, key: str, ids: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose ``key`` may be in ``ids`` (id): all that are, and few others.
+
+    The ids set bits in a map of 2 MB at most, which is why it can be broadcast whatever their
+    number. Filtering by it first keeps most rows out of a join that has to shuffle.
+    """
+    bit = F.pmod(F.xxhash64(F.col(key)), F.lit(1 << 24))
+    marks = ids.select(F.pmod(F.xxhash64("id"), F.lit(1 << 24)).alias("bit"))
+    maps = marks.groupBy(F.bitmap_bucket_number("bit").alias("_bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("_map"))
+    place = F.bitmap_bit_position(bit).cast("int")
+    byte = F.conv(F.hex(F.expr("substring(_map, _place div 8 + 1, 1)")), 16, 10).cast("int")
+    joined = df.withColumns({"_bucket": F.bitmap_bucket_number(bit), "_place": place}).join(F.broadcast(written(maps, "id-bits")), "_bucket")
+    return joined.withColumn("_byte", byte).filter(F.expr("shiftright(_byte, _place % 8) & 1 = 1")).select(df.columns)

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 BASE = 0x9E3779B97F4A7C15 | 1
 IS_WORD = np.ones(256, bool)
 IS_WORD[[32, 9, 10, 11, 12, 13]] = False
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 2_000_000
 
 
 class Words(NamedTuple):
