@@ -101,14 +101,14 @@ def log_ratios(samples: DataFrame) -> list[float]:
 
 
 def labelled_strings(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Samples from the texts themselves: values in fixed formats are random strings, words of 8
-    or more characters outside them are ordinary."""
+    """Samples from the texts themselves: values in fixed formats are random strings; words and
+    identifiers of 8 or more characters without a digit are ordinary."""
     t = F.coalesce(F.col(text), F.lit(""))
     secret = F.transform(format_spans(t), lambda s: F.regexp_extract(s["value"], f"({_VALUE})$", 1))
     without = t
     for pattern in FORMATS.values():
         without = F.regexp_replace(without, pattern, " ")
-    plain = F.regexp_extract_all(without, F.lit(r"[A-Za-z_][A-Za-z0-9_-]{7,}"), F.lit(0))
+    plain = F.regexp_extract_all(without, F.lit(r"(?<![A-Za-z0-9+/=_-])[A-Za-z_-]{8,}(?![A-Za-z0-9+/=_-])"), F.lit(0))
     return docs.select(F.explode(secret).alias("value"), F.lit(True).alias("random")).unionAll(
         docs.select(F.explode(plain).alias("value"), F.lit(False).alias("random"))
     )
