@@ -30,3 +30,26 @@ def parse_iso_datetime(col: Column, fmt: str | None = None) -> Column:
     if fmt is not None:
         return F.try_to_timestamp(s, F.lit(fmt)).cast("timestamp_ntz")
     return F.when(s.rlike(ISO_DATETIME_PATTERN), s.try_cast("timestamp_ntz"))
+
+
+def utc_instant(clock: Column) -> Column:
+    """The instant at which a UTC clock shows ``clock`` (``timestamp_ntz``)."""
+    seconds = F.expr("CAST(0 AS DECIMAL(16, 6))") + F.date_part(F.lit("SECONDS"), clock)
+    parts = [f(clock) for f in (F.year, F.month, F.dayofmonth, F.hour, F.minute)]
+    return F.make_timestamp(*parts, seconds, F.lit("UTC"))
+
+
+def utc_wall_clock(instant: Column) -> Column:
+    """What a UTC clock shows at ``instant``, as ``timestamp_ntz``."""
+    seconds = (F.unix_micros(instant).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
+
+
+def hour_start(clock: Column) -> Column:
+    """``clock`` (``timestamp_ntz``) at its last full hour, in any session time zone."""
+    return clock - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(clock), F.date_part(F.lit("SECONDS"), clock))
+
+
+def seconds_between(start: Column, end: Column) -> Column:
+    """Seconds from ``start`` to ``end`` (both ``timestamp_ntz``) as a double."""
+    return (end - start).cast("decimal(20,6)").cast("double")

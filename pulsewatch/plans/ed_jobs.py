@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from pulsewatch.functions import alert_level, anomaly_color, parse_iso_datetime, state_color, trim_space
+from pulsewatch.functions.timeparse import seconds_between
 from pulsewatch.operators import stats
 from pulsewatch.operators.sequence import POS, RollingSpec, number_rows, pin, rolling, sequence_rows
 from pulsewatch.plans import quality
@@ -270,12 +271,25 @@ def alert_periods_by_hospital(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.periods(_series(spark, data_dir, HOSPITAL, pinned=True), HOSPITAL)
 
 
+def visit_alert_periods_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes each hospital spent in wait-time alert periods on each day it has series rows or alerts."""
+    series = _series(spark, data_dir, HOSPITAL, pinned=True)
+    days = series.df.select("hospital_id", F.to_date("visit_datetime").alias("alert_day"), F.lit(0.0).alias("minutes"))
+    periods = V.periods(series, HOSPITAL).filter(F.col("tier") == "wait")
+    day = F.explode(F.sequence(F.to_date("period_start"), F.to_date("period_end"))).alias("alert_day")
+    midnight = F.col("alert_day").cast("timestamp_ntz")
+    start, end = F.greatest("period_start", midnight), F.least("period_end", midnight + F.make_dt_interval(F.lit(1)))
+    cut = periods.select("hospital_id", "period_start", "period_end", day).filter(start < end)
+    cut = cut.select("hospital_id", "alert_day", (seconds_between(start, end) / 60).alias("minutes"))
+    return days.unionByName(cut).groupBy("hospital_id", "alert_day").agg(F.sum("minutes").alias("alert_minutes"))
+
+
 def hospital_alert_ranking(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """The hospitals that spent longest in wait-time alert periods (a top-k report)."""
     periods = V.periods(_series(spark, data_dir, HOSPITAL, pinned=True), HOSPITAL).filter(F.col("tier") == "wait")
-    seconds = F.timestamp_diff("MICROSECOND", F.col("period_start"), F.col("period_end"))
+    micros = F.timestamp_diff("MICROSECOND", F.col("period_start"), F.col("period_end"))
     per_hospital = periods.groupBy("hospital_id").agg(
-        F.count(F.lit(1)).alias("periods"), F.sum(seconds / F.lit(1e6)).alias("alert_seconds")
+        F.count(F.lit(1)).alias("periods"), (F.sum(micros) / F.lit(1e6)).alias("alert_seconds")
     )
     hospitals = read_table(spark, data_dir, "hospitals").select("hospital_id", trim_space(F.col("hospital_name")).alias("hospital_name"))
     ranked = per_hospital.orderBy(F.col("alert_seconds").desc(), F.col("hospital_id").asc()).limit(top)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsewatch.functions import nonzero_ratio
+from pulsewatch.functions.timeparse import hour_start, seconds_between
 from pulsewatch.operators import stats
 from pulsewatch.operators.sequence import next_values, sequence_rows
 from pulsewatch.plans import quality
@@ -82,7 +83,7 @@ def service_anomaly_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 def service_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly requests per service, with samples and reporting hosts."""
     samples = S.with_service_name(S.distinct_samples(_metrics(spark, data_dir)))
-    hourly = samples.withColumn("obs_hour", F.date_trunc("hour", "observed_at").cast("timestamp_ntz"))
+    hourly = samples.withColumn("obs_hour", hour_start(F.col("observed_at")))
     return hourly.groupBy("service", "obs_hour").agg(
         F.count(F.lit(1)).alias("samples"),
         F.count_distinct("host").alias("hosts"),
@@ -192,6 +193,24 @@ def metrics_interval_merge(spark: SparkSession, data_dir: str, table_dir: str |
 GAP_FACTOR = 1.5
 
 
+def report_steps(samples: DataFrame) -> DataFrame:
+    """Each host's consecutive distinct report times, ``_seconds`` apart."""
+    seq = sequence_rows(samples.select("host", "observed_at").dropDuplicates(), ["host", "observed_at"], dedupe=False)
+    seq = next_values(seq, ["host", "observed_at"], out="_next")
+    return seq.df.filter(F.col("_next.host") == F.col("host")).select(
+        "host",
+        F.col("observed_at").alias("gap_start"),
+        F.col("_next.observed_at").alias("gap_end"),
+        seconds_between(F.col("observed_at"), F.col("_next.observed_at")).cast("long").alias("_seconds"),
+    )
+
+
+def usual_spacing(steps: DataFrame) -> DataFrame:
+    """Each host's most common step, the shortest if several are equally common."""
+    counts = steps.groupBy("host", "_seconds").agg(F.count(F.lit(1)).alias("_n"))
+    return counts.groupBy("host").agg(F.max_by("_seconds", F.struct(F.col("_n"), -F.col("_seconds"))).alias("spacing_seconds"))
+
+
 def host_reporting_gaps(spark: SparkSession, data_dir: str, factor: float = GAP_FACTOR) -> DataFrame:
     """Where a host stopped reporting for longer than its usual spacing.
 
@@ -202,22 +221,8 @@ def host_reporting_gaps(spark: SparkSession, data_dir: str, factor: float = GAP_
     count once. Consecutive times come from the distributed per-host order, so one host with
     most of the rows still splits across tasks.
     """
-    times = _metrics(spark, data_dir).select("host", "observed_at").dropDuplicates()
-    seq = sequence_rows(times, ["host", "observed_at"], dedupe=False)
-    seq = next_values(seq, ["host", "observed_at"], out="_next")
-    same_host = F.col("_next.host") == F.col("host")
-    steps = seq.df.filter(same_host).select(
-        "host",
-        F.col("observed_at").alias("gap_start"),
-        F.col("_next.observed_at").alias("gap_end"),
-        F.timestamp_diff("SECOND", F.col("observed_at"), F.col("_next.observed_at")).alias("_seconds"),
-    )
-    spacing = (
-        steps.groupBy("host", "_seconds")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .groupBy("host")
-        .agg(F.max_by("_seconds", F.struct(F.col("_n"), -F.col("_seconds"))).alias("spacing_seconds"))
-    )
+    steps = report_steps(_metrics(spark, data_dir))
+    spacing = usual_spacing(steps)
     return (
         steps.join(spacing, "host")
         .filter(F.col("_seconds") > F.lit(factor) * F.col("spacing_seconds"))
@@ -229,3 +234,38 @@ def host_reporting_gaps(spark: SparkSession, data_dir: str, factor: float = GAP_
             (F.round(F.col("_seconds") / F.col("spacing_seconds")) - 1).cast("long").alias("missed_reports"),
         )
     )
+
+
+def host_failure_state(spark: SparkSession, data_dir: str, factor: float = GAP_FACTOR) -> DataFrame:
+    """Current state of every host of both fleets: FAILURE when it has been silent for longer than
+    ``factor`` of its usual spacings, otherwise the verdict over all its samples."""
+    fleets = [S.distinct_samples(read_table(spark, data_dir, name)) for name in ("service_metrics", "edge_metrics")]
+    samples = fleets[0].unionByName(fleets[1])
+    latest = samples.agg(F.max("observed_at")).first()[0]
+    judged = S.summarize(S.signals(samples), by=("host",), extra=[F.max("observed_at").alias("last_report_at")])
+    silent = seconds_between(F.col("last_report_at"), F.lit(latest).cast("timestamp_ntz"))
+    hosts = judged.join(usual_spacing(report_steps(samples)), "host", "left").withColumn("silent_seconds", silent)
+    failed = F.col("silent_seconds") > factor * F.col("spacing_seconds")
+    return hosts.select(
+        "host",
+        "last_report_at",
+        F.col("spacing_seconds").cast("double").alias("spacing_seconds"),
+        "silent_seconds",
+        F.when(failed, "FAILURE").otherwise(F.col("system_state")).alias("system_state"),
+    )
+
+
+def service_request_drops(spark: SparkSession, data_dir: str, drop_limit: float = 0.5) -> DataFrame:
+    """Hours in which a service handled less than ``drop_limit`` of its usual requests per sample:
+    the mean over the same clock hour of the seven days before."""
+    samples = S.with_service_name(S.distinct_samples(_metrics(spark, data_dir))).filter("requests IS NOT NULL")
+    hours = samples.groupBy("service", hour_start(F.col("observed_at")).alias("obs_hour")).agg(
+        F.sum("requests").alias("_sum"), F.count(F.lit(1)).alias("_n")
+    )
+    later = F.explode(F.transform(F.sequence(F.lit(1), F.lit(7)), lambda d: F.col("obs_hour") + F.make_dt_interval(d)))
+    usual = hours.select("service", later.alias("obs_hour"), "_sum", "_n").groupBy("service", "obs_hour")
+    usual = usual.agg((F.sum("_sum") / F.sum("_n")).alias("usual_requests"))
+    both = hours.join(usual, ["service", "obs_hour"]).withColumn("avg_requests", F.col("_sum") / F.col("_n"))
+    return both.filter(F.col("avg_requests") < drop_limit * F.col("usual_requests")).select(
+        "service", "obs_hour", "avg_requests", "usual_requests"
+    )

@@ -265,3 +265,41 @@ SELECT d.host, gap_start, gap_end, spacing_seconds::BIGINT AS spacing_seconds,
   CAST(round(s / spacing_seconds) - 1 AS BIGINT) AS missed_reports
 FROM d JOIN spacing USING (host)
 WHERE s > 1.5 * spacing_seconds"""
+
+
+HOST_FAILURE_STATE_SQL = r"""
+WITH t AS (SELECT DISTINCT * FROM service_metrics UNION ALL SELECT DISTINCT * FROM edge_metrics),
+d AS (
+  SELECT host, date_diff('second', observed_at, lead(observed_at) OVER (PARTITION BY host ORDER BY observed_at)) AS s
+  FROM (SELECT DISTINCT host, observed_at FROM t)
+),
+spacing AS (
+  SELECT host, arg_max(s, (n, -s)) AS spacing_seconds
+  FROM (SELECT host, s, count(*) AS n FROM d WHERE s IS NOT NULL GROUP BY 1, 2) GROUP BY 1
+),
+r AS (
+  SELECT host, observed_at,
+    CASE WHEN requests = 0 THEN CASE WHEN errors = 0 THEN 'nan'::DOUBLE WHEN errors > 0 THEN 'inf'::DOUBLE END ELSE errors / requests END AS e,
+    CASE WHEN requests = 0 THEN CASE WHEN total_latency_ms = 0 THEN 'nan'::DOUBLE WHEN total_latency_ms > 0 THEN 'inf'::DOUBLE END
+      ELSE total_latency_ms / requests END AS l
+  FROM t
+),
+h AS (SELECT host, max(observed_at) AS last_report_at, avg(e) AS e, avg(l) AS l FROM r GROUP BY 1),
+x AS (
+  SELECT host, last_report_at, spacing_seconds::DOUBLE AS spacing_seconds, e, l,
+    date_diff('second', last_report_at, (SELECT max(observed_at) FROM t))::DOUBLE AS silent_seconds
+  FROM h LEFT JOIN spacing USING (host)
+)
+SELECT host, last_report_at, spacing_seconds, silent_seconds,
+  CASE WHEN silent_seconds > 1.5 * spacing_seconds THEN 'FAILURE' WHEN e > 0.05 OR l > 40 THEN 'DEGRADED' ELSE 'STABLE' END AS system_state
+FROM x"""
+
+SERVICE_REQUEST_DROPS_SQL = r"""
+WITH s AS (
+  SELECT lower(trim(service)) AS service, date_trunc('hour', observed_at) AS obs_hour, requests
+  FROM (SELECT DISTINCT * FROM service_metrics) WHERE requests IS NOT NULL
+),
+h AS (SELECT service, obs_hour, sum(requests) AS r, count(*) AS n FROM s GROUP BY 1, 2)
+SELECT a.service, a.obs_hour, any_value(a.r / a.n) AS avg_requests, sum(b.r) / sum(b.n) AS usual_requests
+FROM h a JOIN h b ON a.service = b.service AND b.obs_hour IN (SELECT a.obs_hour - to_days(d::INTEGER) FROM range(1, 8) t(d))
+GROUP BY 1, 2 HAVING any_value(a.r / a.n) < 0.5 * sum(b.r) / sum(b.n)"""

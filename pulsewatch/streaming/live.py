@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from pulsewatch.functions import canonical_text, parse_iso_datetime
+from pulsewatch.functions.timeparse import utc_instant, utc_wall_clock
 from pulsewatch.operators.sequence import BROADCAST_ROW_LIMIT
 from pulsewatch.plans import services as S
 from pulsewatch.plans import visits as V
@@ -58,16 +59,14 @@ def metrics_stream(spark: SparkSession, source_dir: str, files_per_batch: int =
 
 def event_time(df: DataFrame, col: str, out: str) -> DataFrame:
     """``out``: the wall-clock ``timestamp_ntz`` column ``col`` as an instant, reading the wall
-    clock as UTC. Watermarks need instants; reading as UTC keeps windows aligned to the
-    wall clock whatever the session time zone."""
-    zone = F.lit(df.sparkSession.conf.get("spark.sql.session.timeZone"))
-    return df.withColumn(out, F.convert_timezone(F.lit("UTC"), zone, F.col(col)).cast("timestamp"))
+    clock as UTC. Watermarks need instants; built from the clock's own fields, so that no
+    hour is skipped or doubled whatever the session time zone."""
+    return df.withColumn(out, utc_instant(F.col(col)))
 
 
 def wall_clock(spark: SparkSession, col: str) -> F.Column:
     """Inverse of :func:`event_time`: an instant back to its UTC wall clock."""
-    zone = F.lit(spark.conf.get("spark.sql.session.timeZone"))
-    return F.convert_timezone(zone, F.lit("UTC"), F.col(col).cast("timestamp_ntz"))
+    return utc_wall_clock(F.col(col))
 
 
 def _start(writer, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
@@ -241,33 +240,31 @@ def service_days_table(spark: SparkSession, table_dir: str) -> SnapshotTable:
     return SnapshotTable(spark, table_dir)
 
 
+def samples_table(spark: SparkSession, path: str) -> PartitionedTable:
+    """Every sample once, partitioned by the day it was observed."""
+    return PartitionedTable(spark, path, F.to_date("observed_at"), ["sample_id"])
+
+
 def start_service_daily(
     spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Keep the daily verdict table current: each batch's revised (service, day) rows are
-    upserted, however late their samples."""
-    samples = (
-        event_time(metrics_stream(spark, source_dir), "received_at", "_arrival")
-        .withWatermark("_arrival", DEDUP_HORIZON)
-        .dropDuplicatesWithinWatermark(["sample_id"])
-    )
-    daily = S.signals(samples).withColumn("service", canonical_text(F.col("service"))).withColumn(
-        "obs_day", F.to_date("observed_at")
-    )
-    agg = daily.groupBy("service", "obs_day").agg(
-        F.count(F.lit(1)).alias("samples"),
-        F.avg("requests").alias("avg_requests"),
-        F.avg("errors").alias("avg_errors"),
-        F.avg("error_rate").alias("avg_error_rate"),
-        F.avg("avg_latency_ms").alias("avg_latency_ms"),
-    )
+    """Keep the daily verdict table current, however late and in whatever order samples arrive.
+
+    Each batch is merged into a table of samples beside the verdicts, and the days it touches
+    are judged again from all their samples. A replayed batch changes nothing.
+    """
     table = service_days_table(spark, table_dir)
+    curated = samples_table(spark, f"{table_dir}-samples")
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
-        rows = batch.withColumn("system_state", S.verdict())
-        upsert(table, rows, ["service", "obs_day"])
-
-    return _start(agg.writeStream.outputMode("update").foreachBatch(apply), checkpoint_dir, available_now)
+        days = curated.partition_keys(batch)
+        if not days:
+            return
+        merge_latest(curated, batch, ["sample_id"], ["received_at"])
+        samples = S.with_service_name(S.signals(curated.read(days))).withColumn("obs_day", F.to_date("observed_at"))
+        upsert(table, S.summarize(samples, by=("service", "obs_day"), count_samples=True), ["service", "obs_day"])
+
+    return _start(metrics_stream(spark, source_dir).writeStream.foreachBatch(apply), checkpoint_dir, available_now)
 
 
 # --- row-frame signals, recomputed per touched group ---------------------------------

@@ -7,7 +7,7 @@ from datetime import date, datetime
 
 import duckdb
 
-TABLES = ("ed_visits", "service_metrics", "hospitals")
+TABLES = ("ed_visits", "service_metrics", "edge_metrics", "hospitals")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -24,7 +24,8 @@ SERVICE = [
     "service_assessment", "service_assessment_extended", "service_assessment_by_service",
     "service_assessment_by_host", "service_assessment_daily", "service_signals", "service_anomalies",
     "service_anomaly_reasons", "service_throughput", "service_drift", "service_rolling_signals",
-    "metrics_quality_report", "metrics_scan", "metrics_interval_merge", "run_counts", "host_reporting_gaps",
+    "metrics_quality_report", "metrics_scan", "metrics_interval_merge", "run_counts", "host_reporting_gaps", "host_failure_state",
+    "service_request_drops",
 ]
 DATASETS = ["sf0.001", "odd"]
 
