@@ -8,21 +8,25 @@ from pyspark.sql import functions as F
 from pulsewatch.llm.storage import written
 
 
-def _state(links: DataFrame) -> tuple:
-    return tuple(links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
+def _settled(links: DataFrame) -> bool:
+    """Whether every node has one link, which leads to a node without links of its own."""
+    ends = F.explode(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("own")), F.struct(F.col("b").alias("node"), F.lit(0).alias("own"))))
+    nodes = links.select(ends.alias("e")).groupBy("e.node").agg(F.sum("e.own").alias("links"), F.min("e.own").alias("least"))
+    return nodes.filter("links > 1 OR (links = 1 AND least = 0)").isEmpty()
 
 
 def _star(links: DataFrame, large: bool) -> DataFrame:
     """Move links to the smallest neighbour: those to larger nodes, or those to smaller ones."""
+    move = lambda node: F.struct(F.col(node).alias("a"), F.col("low").alias("b"))
     if large:
         around = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = written(around.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low")), "components-least")
-        moved = around.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        least = around.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
+        moved = around.filter("b > a").join(least, "a").select(move("b").alias("link"))
     else:
-        least = written(links.groupBy("a").agg(F.min("b").alias("low")), "components-least")
-        moved = links.join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        moved = moved.unionAll(least.select("a", F.col("low").alias("b")))
-    return moved.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+        least = links.groupBy("a").agg(F.min("b").alias("low"))
+        moved = links.join(least, "a").select(F.explode(F.array(move("a"), move("b"))).alias("link"))
+    moved = moved.select("link.*").filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    return written(moved, "components")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -30,10 +34,6 @@ def components(links: DataFrame) -> DataFrame:
     smallest node. Links are rewired in large-star and small-star steps until each node points
     at that node, in a number of steps that grows with the logarithm of the graph's width."""
     now = written(links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "components")
-    state = _state(now)
-    while state[0]:
-        now = written(_star(_star(now, True), False), "components")
-        before, state = state, _state(now)
-        if state == before:
-            break
+    while not _settled(now):
+        now = _star(_star(now, True), False)
     return now.select(F.col("a").alias("node"), F.col("b").alias("component")).unionAll(now.select("b", "b").distinct())

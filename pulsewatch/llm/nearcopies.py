@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulsewatch.llm.components import components
@@ -24,10 +24,12 @@ SIMILARITY = 0.8
 #: Bands of registers. A pair at the required similarity shares none with a chance of 0.0002.
 BANDS, ROWS = 16, 4
 REGISTERS = BANDS * ROWS
-#: Before all pairs that share a band are compared, so many rounds compare them to one text each.
-STARS = 4
 #: All remaining pairs are compared as soon as there are no more than this per text.
 PAIRS_PER_TEXT = 2
+#: Texts of a band are compared to one of them again while that leaves at most this share of the pairs.
+WORTHWHILE = 0.25
+#: Bins in which shingles are counted to tell rare ones from common ones.
+BINS = 1 << 18
 
 _GOLD, _TURN = np.uint64(0x9E3779B97F4A7C15), 0xC2B2AE3D27D4EB4F
 
@@ -117,9 +119,8 @@ def overlaps(left: pa.Array, right: pa.Array) -> np.ndarray:
 def similar_pairs(pairs: DataFrame, docs: DataFrame, key: str, text: str) -> DataFrame:
     """Those of ``pairs`` (a, b) whose texts are similar enough, compared over their whole length."""
     pairs = written(pairs.distinct(), "near-candidates")
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    ids = written(ids, "near-ids")
-    texts = likely_in(docs.select(F.col(key).alias("id"), F.col(text).alias("text")), "id", ids).join(ids, "id", "left_semi")
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
+    texts = likely_in(docs.select(F.col(key).alias("id"), F.col(text).alias("text")), "id", ids)
     texts = written(texts.dropDuplicates(["id"]), "near-texts")
     both = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("left")), "a").join(
         texts.select(F.col("id").alias("b"), F.col("text").alias("right")), "b"
@@ -134,46 +135,107 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, key: str, text: str) -> Dat
     return both.select("a", "b", "left", "right").mapInArrow(rows, f"a {kind}, b {kind}")
 
 
+def _elements(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each block of texts its start, and every shingle with the text it is in; a shingle's
+    repetitions in a text count as shingles of their own."""
+    for start, end in blocks(texts):
+        for at in range(start, end, 1 << 16):
+            keys, counts = counted(*shingles_of(words_of(texts[at : min(end, at + (1 << 16))]), SHINGLE))
+            nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+            keys = np.repeat(keys, counts)
+            yield at, mix((keys & np.uint64((1 << 48) - 1)) * _GOLD + nth.astype(np.uint64)), (keys >> np.uint64(48)).astype(np.int64)
+
+
+def rare_pairs(groups: DataFrame, docs: DataFrame, key: str, text: str) -> DataFrame:
+    """Pairs (a, b) of texts from different groups (id, of) that share one of their rarest shingles.
+
+    A pair at the required similarity always does: of n shingles it shares 0.8 n or more, so at
+    least one of the 0.2 n + 1 that come first in any common order. Rare ones come first here, so
+    that texts which only have a common passage in common make no pairs.
+    """
+    texts = likely_in(docs.select(F.col(key).alias("id"), F.col(text).alias("text")), "id", groups).dropDuplicates(["id"])
+    texts = written(texts.join(groups, "id").select("id", "of", "text"), "near-texts")
+
+    def bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(BINS, np.int64)
+        for batch in batches:
+            for _, shingles, _ in _elements(batch.column(0)):
+                total += np.bincount((shingles % np.uint64(BINS)).astype(np.int64), minlength=BINS)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["bin", "n"])
+
+    counts = texts.select("text").mapInArrow(bins, "bin bigint, n bigint").groupBy("bin").agg(F.sum("n").alias("n")).toArrow()
+    common = np.zeros(BINS, np.int64)
+    common[counts.column("bin").to_numpy()] = counts.column("n").to_numpy()
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, shingles, owner in _elements(batch.column(2)):
+                order = np.lexsort((shingles, common[(shingles % np.uint64(BINS)).astype(np.int64)], owner))
+                sizes = np.bincount(owner)
+                place = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+                first = order[place < (sizes - np.ceil(SIMILARITY * sizes - 1e-6) + 1)[owner]]
+                rows = pa.array(at + owner[first])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(sizes[owner[first]]), pa.array(shingles[first].view(np.int64))],
+                    ["id", "of", "size", "rare"],
+                )
+
+    kind = texts.schema["id"].dataType.simpleString()
+    rare = written(texts.mapInArrow(rarest, f"id {kind}, of {kind}, size bigint, rare bigint"), "near-rare")
+    across = rare.groupBy("rare").agg(F.min("of").alias("least"), F.max("of").alias("most")).filter("least < most").select("rare")
+    rare = written(rare.join(across, "rare"), "near-rare")
+    close = F.least("a.size", "b.size") >= SIMILARITY * F.greatest("a.size", "b.size") - 1e-6
+    pairs = rare.alias("a").join(rare.alias("b"), "rare").filter("a.of < b.of").filter(close)
+    return pairs.select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
+
+
 def linked_texts(texts: DataFrame, docs: DataFrame, key: str, text: str) -> DataFrame:
     """(node, component) of all texts that are linked to another; ``texts`` has (id, bands), one
     row per distinct text.
 
-    Texts sharing a band are first compared to one of them, which joins up most groups however
-    large they are. Whatever still shares a band across components is then compared pair by pair.
+    Texts sharing a band are first compared to the one of them that shares bands with most texts. That
+    is the likeliest original of a group of copies, so most groups join up at once, however large.
+    Texts that still share a band across groups are then compared pair by pair or, if that would be
+    too many pairs, where they share a rare shingle.
     """
-    buckets = written(texts.select("id", F.posexplode("bands").alias("band", "value")), "near-buckets")
+    buckets = texts.select("id", F.posexplode("bands").alias("band", "value"))
     crowded = buckets.groupBy("band", "value").agg(F.count("*").alias("n")).filter("n > 1")
-    buckets = written(buckets.join(written(crowded.drop("n"), "near-crowded"), ["band", "value"]), "near-buckets")
-    most = PAIRS_PER_TEXT * texts.count()
+    buckets = buckets.join(crowded, ["band", "value"]).withColumn("partners", F.sum("n").over(Window.partitionBy("id")))
+    buckets = written(buckets.drop("n"), "near-buckets")
+    few, before, turn = PAIRS_PER_TEXT * texts.count(), float("inf"), 0
     links, groups = None, None
-    for turn in range(STARS + 1):
+    while True:
         own = buckets if groups is None else buckets.join(groups.withColumnRenamed("node", "id"), "id", "left")
-        own = own.withColumn("of", F.col("id") if groups is None else F.coalesce("component", "id")).select("band", "value", "id", "of")
-        sizes = own.groupBy("band", "value", "of").agg(
-            F.count("*").alias("n"), F.min(F.struct(F.xxhash64("id", F.lit(turn)).alias("h"), "id", "of")).alias("centre")
-        )
+        own = own.withColumn("of", F.col("id") if groups is None else F.coalesce("component", "id"))
+        first = F.col("partners") if groups is None else F.lit(0)
+        own = own.select("band", "value", "id", "of", F.struct(first.alias("first"), F.xxhash64("id", F.lit(turn)).alias("h"), "id", "of").alias("rank"))
+        sizes = own.groupBy("band", "value", "of").agg(F.count("*").alias("n"), F.max("rank").alias("centre"))
         mixed = sizes.groupBy("band", "value").agg(
             F.count("*").alias("groups"),
             ((F.pow(F.sum("n"), F.lit(2)) - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs"),
-            F.min("centre").alias("centre"),
+            F.max("centre").alias("centre"),
         )
         mixed = written(mixed.filter("groups > 1"), "near-mixed")
         left = mixed.agg(F.sum("pairs")).first()[0]
         if not left:
             break
-        every = turn == STARS or left <= most
         inside = own.join(mixed, ["band", "value"])
-        if every:
+        last = left <= few or left > WORTHWHILE * before
+        if left <= few:
             inside = written(inside.select("band", "value", "id", "of"), "near-inside")
             a, b = inside.alias("a"), inside.alias("b")
             pairs = a.join(b, ["band", "value"]).filter("a.of < b.of").select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
+        elif last:
+            pairs = rare_pairs(written(inside.select("id", "of").distinct(), "near-inside"), docs, key, text)
         else:
             pairs = inside.filter("of <> centre.of").select(F.col("centre.id").alias("a"), F.col("id").alias("b"))
         found = written(similar_pairs(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), docs, key, text), "near-links")
         links = found if links is None else links.unionAll(found)
         groups = written(components(links), "near-groups")
-        if every:
+        if last:
             break
+        before, turn = left, turn + 1
     return groups if groups is not None else texts.select(F.col("id").alias("node"), F.col("id").alias("component")).limit(0)
 
 
