@@ -28,8 +28,10 @@ REGISTERS = BANDS * ROWS
 PAIRS_PER_TEXT = 2
 #: Texts of a band are compared to one of them again while that leaves at most this share of the pairs.
 WORTHWHILE = 0.25
-#: Bins in which shingles are counted to tell rare ones from common ones.
-BINS = 1 << 18
+#: Bands that more texts share are compared in blocks of two parts, each of about this many texts.
+CROWD, PART = 32, 128
+#: Shingles that are compared at once in a block.
+COLUMNS = 4096
 
 _GOLD, _TURN = np.uint64(0x9E3779B97F4A7C15), 0xC2B2AE3D27D4EB4F
 
@@ -146,48 +148,62 @@ def _elements(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
             yield at, mix((keys & np.uint64((1 << 48) - 1)) * _GOLD + nth.astype(np.uint64)), (keys >> np.uint64(48)).astype(np.int64)
 
 
-def rare_pairs(groups: DataFrame, docs: DataFrame, key: str, text: str) -> DataFrame:
-    """Pairs (a, b) of texts from different groups (id, of) that share one of their rarest shingles.
-
-    A pair at the required similarity always does: of n shingles it shares 0.8 n or more, so at
-    least one of the 0.2 n + 1 that come first in any common order. Rare ones come first here, so
-    that texts which only have a common passage in common make no pairs.
+def _similar(elements: np.ndarray, owner: np.ndarray, left: np.ndarray, right: np.ndarray, texts: int) -> np.ndarray:
+    """Which of the texts ``left`` are similar enough to which of ``right``, as a boolean matrix."""
+    sizes = np.bincount(owner, minlength=texts)
+    order = np.argsort(elements)
+    fresh = np.diff(elements[order], prepend=elements[order[:1]]) != 0
+    column = np.cumsum(fresh)
+    shared = np.bincount(column) > 1
+    row, column = owner[order][shared[column]], (np.cumsum(shared) - 1)[column[shared[column]]]
+    common = np.zeros((len(left), len(right)))
+    for first in range(0, int(shared.sum()), COLUMNS):
+        start, end = np.searchsorted(column, [first, first + COLUMNS])
+        has = np.zeros((texts, COLUMNS), np.float32)
+        has[row[start:end], column[start:end] - first] = 1
+        common += has[left] @ has[right].T
+    return common / np.maximum(sizes[left][:, None] + sizes[right] - common, 1) >= SIMILARITY
+
+
+def joined_block(block: pa.Table) -> pa.Table:
+    """Links (a, b) that join up all similar texts of a block, at most one per text.
+
+    A block has the texts of two parts, ``i`` and ``j``, of a crowded band; each text of one is
+    compared to each of the other."""
+    part, texts = block["part"].to_numpy(), block["text"].combine_chunks()
+    found = [(elements, at + owner) for at, elements, owner in _elements(texts)]
+    left, right = (np.flatnonzero(part == block[side][0].as_py()) for side in "ij")
+    similar = _similar(*(np.concatenate(x) for x in zip(*found)), left, right, len(part))
+    label, before = np.arange(len(part)), None
+    while before is None or (label != before).any():
+        before = label.copy()
+        label[left] = np.minimum(label[left], np.where(similar, label[right], len(part)).min(1))
+        label[right] = np.minimum(label[right], np.where(similar, label[left][:, None], len(part)).min(0))
+    moved = np.flatnonzero(label != np.arange(len(part)))
+    ids = block["id"].combine_chunks()
+    return pa.table({"a": ids.take(pa.array(moved)), "b": ids.take(pa.array(label[moved]))})
+
+
+def crowded_links(crowded: DataFrame, docs: DataFrame, key: str, text: str) -> DataFrame:
+    """Links (a, b) between groups for bands that many texts share.
+
+    ``crowded`` has (band, value, id, of, members, main, main_members); ``main`` is the largest group of
+    the band. The texts of a band are cut into parts of about ``PART`` texts, and parts are compared two
+    at a time, each pair of parts in a task of its own. Parts of the main group are not compared to
+    each other, since their texts are linked already.
     """
-    texts = likely_in(docs.select(F.col(key).alias("id"), F.col(text).alias("text")), "id", groups).dropDuplicates(["id"])
-    texts = written(texts.join(groups, "id").select("id", "of", "text"), "near-texts")
-
-    def bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(BINS, np.int64)
-        for batch in batches:
-            for _, shingles, _ in _elements(batch.column(0)):
-                total += np.bincount((shingles % np.uint64(BINS)).astype(np.int64), minlength=BINS)
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["bin", "n"])
-
-    counts = texts.select("text").mapInArrow(bins, "bin bigint, n bigint").groupBy("bin").agg(F.sum("n").alias("n")).toArrow()
-    common = np.zeros(BINS, np.int64)
-    common[counts.column("bin").to_numpy()] = counts.column("n").to_numpy()
-
-    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at, shingles, owner in _elements(batch.column(2)):
-                order = np.lexsort((shingles, common[(shingles % np.uint64(BINS)).astype(np.int64)], owner))
-                sizes = np.bincount(owner)
-                place = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-                first = order[place < (sizes - np.ceil(SIMILARITY * sizes - 1e-6) + 1)[owner]]
-                rows = pa.array(at + owner[first])
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(sizes[owner[first]]), pa.array(shingles[first].view(np.int64))],
-                    ["id", "of", "size", "rare"],
-                )
-
-    kind = texts.schema["id"].dataType.simpleString()
-    rare = written(texts.mapInArrow(rarest, f"id {kind}, of {kind}, size bigint, rare bigint"), "near-rare")
-    across = rare.groupBy("rare").agg(F.min("of").alias("least"), F.max("of").alias("most")).filter("least < most").select("rare")
-    rare = written(rare.join(across, "rare"), "near-rare")
-    close = F.least("a.size", "b.size") >= SIMILARITY * F.greatest("a.size", "b.size") - 1e-6
-    pairs = rare.alias("a").join(rare.alias("b"), "rare").filter("a.of < b.of").filter(close)
-    return pairs.select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
+    parts = lambda n: F.ceil(n / F.lit(PART)).cast("int")
+    cut = crowded.select("*", parts(F.col("members") - F.col("main_members")).alias("others"), parts(F.col("main_members")).alias("mains"))
+    spread = lambda n: F.pmod(F.xxhash64("id"), F.greatest(F.col(n), F.lit(1))).cast("int")
+    inside = F.col("of") == F.col("main")
+    cut = cut.withColumn("part", F.when(inside, F.col("others") + spread("mains")).otherwise(spread("others")))
+    with_ = F.explode(F.sequence(F.lit(0), F.when(inside, F.col("others")).otherwise(F.col("others") + F.col("mains")) - 1))
+    pieces = cut.select("band", "value", "id", "part", with_.alias("with"))
+    pieces = pieces.select("band", "value", "id", "part", F.least("part", "with").alias("i"), F.greatest("part", "with").alias("j"))
+    texts = likely_in(docs.select(F.col(key).alias("id"), F.col(text).alias("text")), "id", crowded.select("id").distinct())
+    kind = docs.schema[key].dataType.simpleString()
+    whole = pieces.join(written(texts.dropDuplicates(["id"]), "near-texts"), "id")
+    return whole.groupBy("band", "value", "i", "j").applyInArrow(joined_block, f"a {kind}, b {kind}")
 
 
 def linked_texts(texts: DataFrame, docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -196,8 +212,8 @@ def linked_texts(texts: DataFrame, docs: DataFrame, key: str, text: str) -> Data
 
     Texts sharing a band are first compared to the one of them that shares bands with most texts. That
     is the likeliest original of a group of copies, so most groups join up at once, however large.
-    Texts that still share a band across groups are then compared pair by pair or, if that would be
-    too many pairs, where they share a rare shingle.
+    Texts that still share a band across groups are then all compared: pair by pair in bands of few
+    texts, and block by block in crowded ones.
     """
     buckets = texts.select("id", F.posexplode("bands").alias("band", "value"))
     crowded = buckets.groupBy("band", "value").agg(F.count("*").alias("n")).filter("n > 1")
@@ -215,22 +231,25 @@ def linked_texts(texts: DataFrame, docs: DataFrame, key: str, text: str) -> Data
             F.count("*").alias("groups"),
             ((F.pow(F.sum("n"), F.lit(2)) - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs"),
             F.max("centre").alias("centre"),
+            F.sum("n").alias("members"),
+            F.max_by("of", "n").alias("main"),
+            F.max("n").alias("main_members"),
         )
         mixed = written(mixed.filter("groups > 1"), "near-mixed")
-        left = mixed.agg(F.sum("pairs")).first()[0]
+        left, most = mixed.agg(F.sum("pairs"), F.max("members")).first()
         if not left:
             break
         inside = own.join(mixed, ["band", "value"])
         last = left <= few or left > WORTHWHILE * before
-        if left <= few:
-            inside = written(inside.select("band", "value", "id", "of"), "near-inside")
-            a, b = inside.alias("a"), inside.alias("b")
+        if last:
+            inside = written(inside.select("band", "value", "id", "of", "members", "main", "main_members"), "near-inside")
+            a, b = (inside.filter(F.col("members") <= CROWD).alias(side) for side in "ab")
             pairs = a.join(b, ["band", "value"]).filter("a.of < b.of").select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
-        elif last:
-            pairs = rare_pairs(written(inside.select("id", "of").distinct(), "near-inside"), docs, key, text)
         else:
             pairs = inside.filter("of <> centre.of").select(F.col("centre.id").alias("a"), F.col("id").alias("b"))
         found = written(similar_pairs(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), docs, key, text), "near-links")
+        if last and most > CROWD:
+            found = found.unionAll(written(crowded_links(inside.filter(F.col("members") > CROWD), docs, key, text), "near-links"))
         links = found if links is None else links.unionAll(found)
         groups = written(components(links), "near-groups")
         if last:
