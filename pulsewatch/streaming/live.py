@@ -28,7 +28,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pulsewatch.functions import canonical_text, parse_iso_datetime
 from pulsewatch.functions.timeparse import utc_instant, utc_wall_clock
-from pulsewatch.operators.sequence import BROADCAST_ROW_LIMIT
 from pulsewatch.plans import services as S
 from pulsewatch.plans import visits as V
 from pulsewatch.sources.merge import merge_latest, upsert
@@ -272,7 +271,8 @@ def start_service_daily(
 
 class GroupRefresh:
     """Per micro-batch: merge records into ``curated`` and recompute ``derive`` for the groups
-    the batch touches, replacing those groups' partitions in ``output``.
+    the batch touches, replacing those groups' partitions in ``output``. A record that moves to
+    another group touches both.
 
     ``derive`` maps the curated records of some groups to output rows that carry the group
     column. With no group column every batch recomputes the whole output.
@@ -298,10 +298,31 @@ class GroupRefresh:
         self.latest_by = list(latest_by)
         self.derive = derive
         self.group = group
+        self.time_of = lambda df: F.lit(None).cast("timestamp_ntz")
+        self.changes = SnapshotTable(spark, f"{output_dir}-changes")
 
-    def __call__(self, batch: DataFrame, _batch_id: int) -> None:
+    def changed(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """(group, key, time) of the batch's records and of the versions they replace.
+
+        Written before the merge: when a stopped batch is replayed, the replaced versions may
+        be gone from the curated table, and the first attempt's list still names them.
+        """
+        ident = self.key[0]
+        columns = lambda df: df.select(self.group, ident, self.time_of(df).alias("_t"))
+        rows = columns(batch)
+        before = self.curated.read(self.curated.partition_keys(batch))
+        if before is not None:
+            rows = rows.unionByName(columns(before.join(batch.select(ident).distinct(), ident, "left_semi")))
+        noted = self.changes.read()
+        if noted is not None:
+            rows = rows.unionByName(noted.filter(F.col("_batch") == batch_id).drop("_batch"))
+        self.changes.commit(rows.distinct().withColumn("_batch", F.lit(batch_id).cast("long")))
+        return self.changes.read().drop("_batch")
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
+            changed = None if self.group is None else self.changed(batch, batch_id)
             merge_latest(self.curated, batch, self.key, self.latest_by)
             records = self.curated.read()
             if records is None:
@@ -309,12 +330,10 @@ class GroupRefresh:
             if self.group is None:
                 self.output.commit(self.derive(records))
                 return
-            touched = self.output.partition_keys(batch)
+            touched = self.output.partition_keys(changed)
             if not touched:
                 return
-            groups = batch.select(self.group).distinct()
-            groups = F.broadcast(groups) if len(touched) <= BROADCAST_ROW_LIMIT else groups
-            fresh = self.derive(records.join(groups, self.group, "left_semi"))
+            fresh = self.derive(records.join(changed.select(self.group).distinct(), self.group, "left_semi"))
             # Touched groups are rewritten whole; a group left without rows becomes empty.
             self.output.commit(fresh, partitions=touched)
         finally:
@@ -351,16 +370,12 @@ class TailRefresh(GroupRefresh):
         self.out_time = out_time
         self.lookback = lookback
 
-    def __call__(self, batch: DataFrame, _batch_id: int) -> None:
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         ident = self.key[0]
         batch = batch.persist()
         try:
-            changed = batch.select(self.group, ident, self.time_of(batch).alias("_t"))
-            before = self.curated.read(self.curated.partition_keys(batch))
-            if before is not None:
-                old = before.join(batch.select(ident).distinct(), ident, "left_semi")
-                changed = changed.unionByName(old.select(self.group, ident, self.time_of(old).alias("_t")))
+            changed = self.changed(batch, batch_id)
             merge_latest(self.curated, batch, self.key, self.latest_by)
             records = self.curated.read()
             if records is None:

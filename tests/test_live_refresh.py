@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from pulsewatch.plans import visits as V
@@ -52,3 +53,32 @@ def test_tail_refresh_matches_full_recompute(spark):
         "visit_id", "hospital_id", "visit_datetime", "anomaly_count", "system_state_row"
     )
     assert_same_rows(rows_of_spark(alerts.output.read().select(*want.columns)), rows_of_spark(want))
+
+
+def test_batch_stopped_before_its_output_is_replayed_whole(spark, monkeypatch):
+    """A visit moves to the other hospital; the run stops after the merge and repeats the batch."""
+    first = spark.createDataFrame([_visit(i, 1 + i % 2, i, i + 1) for i in range(60)], COLUMNS)
+    second = spark.createDataFrame([_visit(21, 1, 21, 100, wait=5)], COLUMNS)  # was in hospital 2
+    run = new_run_dir(spark, "test-replay")
+    refresh = live.visit_series_refresh(spark, f"{run}/curated", f"{run}/out")
+    refresh(first, 0)
+
+    def stop(*_args, **_kwargs):
+        raise InterruptedError
+
+    with monkeypatch.context() as stopped, pytest.raises(InterruptedError):
+        stopped.setattr(refresh.output, "commit", stop)
+        refresh(second, 1)
+    refresh = live.visit_series_refresh(spark, f"{run}/curated", f"{run}/out")
+    refresh(second, 1)
+    want = refresh.derive(refresh.curated.read())
+    assert_same_rows(rows_of_spark(refresh.output.read().select(*want.columns)), rows_of_spark(want))
+
+
+def test_moved_visit_changes_the_status_of_both_hospitals(spark):
+    run = new_run_dir(spark, "test-status")
+    refresh = live.hospital_status_refresh(spark, f"{run}/curated", f"{run}/out")
+    refresh(spark.createDataFrame([_visit(i, 1 + i % 2, i, i + 1) for i in range(60)], COLUMNS), 0)
+    refresh(spark.createDataFrame([_visit(59, 1, 59, 100)], COLUMNS), 1)  # was the latest of hospital 2
+    rows = refresh.output.read().select("hospital_id", "visit_id").collect()
+    assert {r["hospital_id"]: r["visit_id"] for r in rows} == {1: 59, 2: 57}
