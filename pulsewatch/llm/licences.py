@@ -1,8 +1,9 @@
 """Find licence notices in texts and name their family.
 
-A logistic regression over word pairs and words, trained on varied copies of known notices and
-on ordinary paragraphs, proposes a family. Its threshold is set on held-out samples, so that
-ordinary paragraphs stay unknown, and the closest notice must then share most of its word pairs.
+A notice may stand where most of its word pairs lie close together. A logistic regression over
+word pairs and words, trained on varied copies of known notices and on ordinary paragraphs, then
+names the family of that place. Its threshold is set on held-out samples, so that ordinary
+paragraphs stay unknown.
 """
 
 from __future__ import annotations
@@ -43,8 +44,9 @@ NOTICES = {
     "cc-by": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
 }
 FAMILIES = list(NOTICES)
-#: Share of a notice's word pairs that a paragraph must hold.
-SHARED = 0.6
+#: Share of a notice's word pairs that its place in a text must hold, and how much longer than the
+#: notice the place may be.
+SHARED, LONGER = 0.6, 1.5
 #: Ordinary paragraphs the classifier is trained on, and the documents they come from.
 SAMPLE_PARAGRAPHS, SAMPLE_DOCS = 4_000, 2_000
 #: Longer paragraphs are read in overlapping stretches of this many words.
@@ -59,13 +61,18 @@ class Stretches(NamedTuple):
 
     feature: np.ndarray
     stretch: np.ndarray
-    text: np.ndarray
-    paragraph: np.ndarray
+    text: np.ndarray  # of each stretch
+    heads: np.ndarray  # first word of each stretch, and the number of words
+    words: np.ndarray  # hashes
+    line: np.ndarray  # of each word, within its text
+
+
+def _pairs(words: np.ndarray) -> np.ndarray:
+    return mix(words[:-1] * np.uint64(3) + words[1:])
 
 
 def stretches(texts: pa.Array, shift: int = 0) -> Stretches:
-    """Cut texts at line ends, and long paragraphs after 60 words, counted from ``shift``. ``text`` and
-    ``paragraph`` say where each stretch lies."""
+    """Cut texts at line ends, and long paragraphs after 60 words, counted from ``shift``."""
     raw, off = text_buffers(texts)
     words = words_of(texts, lower=True, word_bytes=_ALNUM)
     n = len(words.hashes)
@@ -79,11 +86,12 @@ def stretches(texts: pa.Array, shift: int = 0) -> Stretches:
     new |= (place + shift) % STRETCH == 0
     stretch = np.cumsum(new) - 1
     joined = stretch[1:] == stretch[:-1]
-    pairs = mix(words.hashes[:-1] * np.uint64(3) + words.hashes[1:])[joined] if n else words.hashes
+    pairs = _pairs(words.hashes)[joined] if n else words.hashes
     heads = np.flatnonzero(new)
     before = np.searchsorted(ends, off[:-1])
     return Stretches(
-        np.concatenate([words.hashes, pairs]), np.concatenate([stretch, stretch[1:][joined]]), text[heads], line[heads] - before[text[heads]]
+        np.concatenate([words.hashes, pairs]), np.concatenate([stretch, stretch[1:][joined]]),
+        text[heads], np.append(heads, n), words.hashes, line - before[text],
     )
 
 
@@ -115,6 +123,54 @@ class Classifier(NamedTuple):
         own = np.where(self.family[None, :] == best[:, None], shared, 0).max(1, initial=0)
         return np.where((p.max(1) >= self.threshold) & (own >= SHARED), best, -1)
 
+    def numbers(self, hashes: np.ndarray) -> np.ndarray:
+        """Feature number of each hash, -1 for unknown."""
+        at = np.minimum(np.searchsorted(self.features, hashes), len(self.features) - 1)
+        return np.where(self.features[at] == hashes, at, -1)
+
+    def places(self, pairs: np.ndarray, notice: int) -> Iterator[tuple[int, int]]:
+        """First word and end of each place that holds most of a notice, given a stretch's word pairs."""
+        wanted = self.pairs[notice].sum()
+        at = np.flatnonzero((pairs >= 0) & (self.pairs[notice][pairs] > 0))
+        while len(at) >= SHARED * wanted:
+            inside = [at[(at >= begin) & (at < begin + LONGER * wanted + 1)] for begin in at]
+            held = [len(np.unique(pairs[x])) for x in inside]
+            most = max(held)
+            if most < SHARED * wanted:
+                return
+            best = inside[len(held) - 1 - held[::-1].index(most)]  # the last such start leaves out stray pairs before the notice
+            yield int(best[0]), int(best[-1]) + 2
+            at = at[(at < best[0]) | (at > best[-1])]
+
+    def notices(self, found: Stretches) -> Iterator[tuple[int, int, int, int]]:
+        """(text, family number, first word, end) of the notices in each stretch."""
+        rows, x = self.presence(found)
+        likely = (x[:, :-1] @ self.pairs.T) / self.pairs.sum(1) >= SHARED
+        for row in np.flatnonzero(likely.any(1)):
+            head, end = found.heads[rows[row]], found.heads[rows[row] + 1]
+            words = found.words[head:end]
+            single, double = self.numbers(words), self.numbers(_pairs(words))
+            spans = sorted({span for notice in np.flatnonzero(likely[row]) for span in self.places(double, notice)})
+            own = np.zeros((len(spans), x.shape[1]), np.float32)
+            own[:, -1] = 1
+            for features, (a, b) in zip(own, spans):
+                present = np.concatenate([single[a:b], double[a : b - 1]])
+                features[present[present >= 0]] = 1
+            for family, (a, b) in zip(self.families(own), spans):
+                if family >= 0:
+                    yield int(found.text[rows[row]]), int(family), int(head + a), int(head + b)
+
+
+def merged(notices: list[tuple[int, int, int, int]]) -> list[tuple[int, int, int, int]]:
+    """Overlapping finds of the same family in a text made one; ordered by place."""
+    out: list[tuple[int, int, int, int]] = []
+    for text, family, begin, end in sorted(notices):
+        if out and out[-1][:2] == (text, family) and begin < out[-1][3]:
+            out[-1] = (*out[-1][:3], max(end, out[-1][3]))
+        else:
+            out.append((text, family, begin, end))
+    return sorted(out, key=lambda notice: notice[2])
+
 
 def _softmax(z: np.ndarray) -> np.ndarray:
     p = np.exp(z - z.max(1, keepdims=True))
@@ -167,8 +223,8 @@ def train(ordinary: list[str], turns: int = 300) -> Classifier:
 
 
 def licence_notices(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(id, notices): every licence notice of each text as (paragraph, family), in order; paragraphs
-    are lines, counted from 0. NULL and empty texts have none."""
+    """(id, notices): every licence notice of each text as (paragraph, family), in order; ``paragraph``
+    is the line on which the notice stands, counted from 0. NULL and empty texts have none."""
     lines = F.explode(F.split(F.coalesce(F.col(text), F.lit("")), "\n")).alias("line")
     ordinary = bounded_sample(docs, key, SAMPLE_DOCS).select(lines).filter(~F.lower("line").rlike("licen[cs]e|permission|redistribut"))
     sample = ordinary.distinct().orderBy(F.xxhash64("line"), "line").limit(SAMPLE_PARAGRAPHS).collect()
@@ -177,15 +233,11 @@ def licence_notices(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("paragraph", pa.int32()), ("family", pa.string())]))
         for batch in batches:
-            notices: list[dict[int, str]] = [{} for _ in range(batch.num_rows)]
+            listed: list[list[dict]] = [[] for _ in range(batch.num_rows)]
             for start, end in blocks(batch.column(1)):
-                for shift in (0, STRETCH // 2):
-                    found = stretches(batch.column(1)[start:end], shift)
-                    which, x = model.presence(found)
-                    for row, family in zip(which, model.families(x)):
-                        if family >= 0:
-                            notices[start + found.text[row]].setdefault(int(found.paragraph[row]), FAMILIES[family])
-            listed = [[{"paragraph": p, "family": f} for p, f in sorted(own.items())] for own in notices]
+                both = [stretches(batch.column(1)[start:end], shift) for shift in (0, STRETCH // 2)]
+                for text, family, begin, _ in merged([notice for found in both for notice in model.notices(found)]):
+                    listed[start + text].append({"paragraph": int(both[0].line[begin]), "family": FAMILIES[family]})
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(listed, kind)], ["id", "notices"])
 
     kind = docs.schema[key].dataType.simpleString()
