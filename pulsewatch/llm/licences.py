@@ -72,7 +72,7 @@ def _pairs(words: np.ndarray) -> np.ndarray:
 
 
 def stretches(texts: pa.Array, shift: int = 0) -> Stretches:
-    """Cut texts at line ends, and long paragraphs after 60 words, counted from ``shift``."""
+    """Cut texts at lines without a word, and long paragraphs after 60 words, counted from ``shift``."""
     raw, off = text_buffers(texts)
     words = words_of(texts, lower=True, word_bytes=_ALNUM)
     n = len(words.hashes)
@@ -80,7 +80,7 @@ def stretches(texts: pa.Array, shift: int = 0) -> Stretches:
     line = np.searchsorted(ends, words.starts)
     text = np.repeat(np.arange(len(texts)), np.diff(words.offsets))
     new = np.ones(n, bool)
-    new[1:] = (line[1:] != line[:-1]) | (text[1:] != text[:-1])
+    new[1:] = (line[1:] > line[:-1] + 1) | (text[1:] != text[:-1])
     first = np.flatnonzero(new)
     place = np.arange(n) - np.repeat(first, np.diff(np.append(first, n)))
     new |= (place + shift) % STRETCH == 0
@@ -224,7 +224,8 @@ def train(ordinary: list[str], turns: int = 300) -> Classifier:
 
 def licence_notices(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(id, notices): every licence notice of each text as (paragraph, family), in order; ``paragraph``
-    is the line on which the notice stands, counted from 0. NULL and empty texts have none."""
+    is the line on which the notice starts, counted from 0. A notice may run over several lines, but
+    not over an empty one. NULL and empty texts have none."""
     lines = F.explode(F.split(F.coalesce(F.col(text), F.lit("")), "\n")).alias("line")
     ordinary = bounded_sample(docs, key, SAMPLE_DOCS).select(lines).filter(~F.lower("line").rlike("licen[cs]e|permission|redistribut"))
     sample = ordinary.distinct().orderBy(F.xxhash64("line"), "line").limit(SAMPLE_PARAGRAPHS).collect()
