@@ -160,8 +160,3 @@ def stride_sample(seq: Sequenced, parts: int = 8) -> DataFrame:
     counted = prefix_counts(seq, {"_sp": F.lit(True)}).df
     k = F.greatest(F.lit(1).cast("long"), F.floor(F.col("_total__sp") / F.lit(parts)).cast("long"))
     return counted.filter((F.col("_sp") % k) == 0).withColumn("row_pos", F.col("_sp"))
-
-
-def series_positions(seq: Sequenced, out: str = "row_pos") -> DataFrame:
-    """Every row with its 0-based position in ``POS`` order among the rows present."""
-    return prefix_counts(seq, {out: F.lit(True)}).df

@@ -20,6 +20,7 @@ per block, a proven bound), joined back by broadcast when that bound is small.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -36,7 +37,7 @@ MAX_BLOCK_ROWS = 4_000_000
 # Small tables of at most this many rows are broadcast; larger ones use a shuffle join.
 BROADCAST_ROW_LIMIT = 500_000
 
-_PART = "_part"
+_FILE = "_file"
 _LOCAL = "_local"
 
 
@@ -94,23 +95,19 @@ def number_rows(
     ranged.sortWithinPartitions(*order).write.mode("errorifexists").parquet(path)
 
     written = spark.read.parquet(path)
-    name = F.col("_metadata.file_name")
-    file_key = [
-        F.regexp_extract(name, r"part-([0-9]+)", 1).cast("long").alias(_PART),
-        F.regexp_extract(name, r"-c([0-9]+)[.]", 1).cast("long").alias("_chunk"),
-    ]
+    file = F.col("_metadata.file_name")
     # One row per written file (at most a few per range partition): a proven small bound.
-    counts = sorted(tuple(r) for r in written.select(*file_key).groupBy(_PART, "_chunk").count().collect())
+    counts = written.groupBy(file.alias(_FILE)).count().collect()
     offsets, total = [], 0
-    for part, chunk, n in counts:
-        offsets.append((part, chunk, total))
+    for name, n in sorted(counts, key=lambda row: [int(x) for x in re.search(r"part-(\d+).*-c(\d+)\.", row[0]).groups()]):
+        offsets.append((name, total))
         total += n
-    offset_table = spark.createDataFrame(offsets, f"{_PART} long, _chunk long, _offset long")
-    tagged = written.select("*", *file_key, F.col("_metadata.row_index").alias(_LOCAL))
+    offset_table = spark.createDataFrame(offsets, f"{_FILE} string, _offset long")
+    tagged = written.select("*", file.alias(_FILE), F.col("_metadata.row_index").alias(_LOCAL))
     numbered = (
-        _attach(tagged, offset_table, [_PART, "_chunk"], len(offsets))
+        _attach(tagged, offset_table, _FILE, len(offsets))
         .withColumn(POS, (F.col("_offset") + F.col(_LOCAL)).cast("long"))
-        .drop(_PART, "_chunk", _LOCAL, "_offset")
+        .drop(_FILE, _LOCAL, "_offset")
     )
     return numbered, total
 
@@ -246,6 +243,48 @@ def next_values(seq: Sequenced, cols: Sequence[str], out: str = "_next") -> Sequ
     return seq.with_df(df)
 
 
+def carry(seq: Sequenced, values: Mapping[str, Column], backward: bool = False) -> Sequenced:
+    """For each named value, the last one that is not NULL among the rows before each row.
+
+    With ``backward`` it is the first one among the rows after it. Within a block this is a running
+    window; what blocks hand on comes from a table with one row per block. Values cross groups: put the
+    group into the value (as a struct) and compare, where they must not.
+    """
+    sort = (lambda c: F.col(c).desc()) if backward else (lambda c: F.col(c).asc())
+    before = Window.partitionBy(BLK).orderBy(sort(POS)).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.orderBy(sort(BLK)).rowsBetween(Window.unboundedPreceding, -1)
+    base = seq.df.withColumns({f"_v_{n}": c for n, c in values.items()})
+    pick = F.min_by if backward else F.max_by
+    ends = base.groupBy(BLK).agg(*[pick(f"_v_{n}", F.when(F.col(f"_v_{n}").isNotNull(), F.col(POS))).alias(f"_e_{n}") for n in values])
+    handed = ends.select(BLK, *[F.last(f"_e_{n}", ignorenulls=True).over(earlier).alias(f"_h_{n}") for n in values])
+    local = base.withColumns({f"_l_{n}": F.last(f"_v_{n}", ignorenulls=True).over(before) for n in values})
+    out = _attach(local, handed, BLK, seq.num_blocks, how="left")
+    out = out.withColumns({n: F.coalesce(f"_l_{n}", f"_h_{n}") for n in values})
+    return seq.with_df(out.drop(*[f"_{p}_{n}" for n in values for p in "vlh"]))
+
+
+def running_sum(seq: Sequenced, value: str, out: str) -> Sequenced:
+    """The sum of the whole-number column ``value`` over each row and all rows before it; NULL counts 0."""
+    so_far = Window.partitionBy(BLK).orderBy(POS).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.orderBy(BLK).rowsBetween(Window.unboundedPreceding, -1)
+    sums = seq.df.groupBy(BLK).agg(F.sum(value).alias("_s"))
+    handed = sums.select(BLK, F.coalesce(F.sum("_s").over(earlier), F.lit(0)).alias("_h"))
+    df = _attach(seq.df.withColumn(out, F.coalesce(F.sum(value).over(so_far), F.lit(0))), handed, BLK, seq.num_blocks)
+    return seq.with_df(df.withColumn(out, F.col(out) + F.col("_h")).drop("_h"))
+
+
+def runs(seq: Sequenced, last: Column, cols: Sequence[str], following: str = "_next", out: str = "_first") -> Sequenced:
+    """Struct ``out`` holding ``cols`` of the first row of each row's run.
+
+    ``last`` marks rows after which a new run begins; ``following`` is the struct of the next row that
+    :func:`next_values` adds, with ``cols`` in it.
+    """
+    own = F.struct(*[F.col(c) for c in cols])
+    begins = F.when(last, F.struct(*[F.col(f"{following}.{c}") for c in cols])).when(F.col(POS) == 0, own)
+    seq = carry(seq, {out: begins})
+    return seq.with_df(seq.df.withColumn(out, F.coalesce(F.col(out), own)))
+
+
 def pin(seq: Sequenced) -> Sequenced:
     """Write the rows to the checkpoint folder once, so several outputs read one result."""
     return seq.with_df(seq.df.checkpoint(eager=True))

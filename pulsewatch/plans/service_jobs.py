@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pulsewatch.functions import nonzero_ratio
 from pulsewatch.functions.timeparse import hour_start, seconds_between
 from pulsewatch.operators import stats
-from pulsewatch.operators.sequence import next_values, sequence_rows
+from pulsewatch.operators.sequence import carry, next_values, pin, runs, sequence_rows
 from pulsewatch.plans import quality
 from pulsewatch.plans import services as S
 from pulsewatch.session import new_run_dir
@@ -113,6 +113,49 @@ def service_rolling_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def service_rolling_assessment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rolling health of every service over all its hosts, with the bounds of its alert periods.
+
+    A DEGRADED sample lasts until the service's next sample; a service's last sample opens no span.
+    Adjacent spans are one alert period, named after its first sample; other rows have no alert.
+    """
+    seq = next_values(pin(S.rolling_service_states(_metrics(spark, data_dir))), ["service", "sample_id", "observed_at"])
+    alerting = (F.col("system_state") == "DEGRADED") & F.coalesce(F.col("_next.service") == F.col("service"), F.lit(False))
+    seq = runs(seq, ~alerting, ["sample_id", "observed_at"])
+    seq = carry(seq, {"_end": F.when(~alerting, F.col("observed_at"))}, backward=True)
+    return seq.df.select(
+        "sample_id",
+        "service",
+        "observed_at",
+        "rolling_error_rate",
+        "rolling_latency_ms",
+        "system_state",
+        F.when(alerting, F.col("_first.sample_id")).alias("alert_id"),
+        F.when(alerting, F.col("_first.observed_at")).alias("alert_start"),
+        F.when(alerting, F.col("_end")).alias("alert_end"),
+    )
+
+
+def edge_origin_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every anomalous edge sample, the services whose latest rolling state was DEGRADED.
+
+    Edge samples and states are put into one order by time, in which every service's state is carried on to
+    the samples after it. Each service is a column there, so the platform must have no more than hundreds.
+    """
+    edge = S.signals(S.distinct_samples(read_table(spark, data_dir, "edge_metrics"))).filter(S.broken_any())
+    states = S.rolling_service_states(_metrics(spark, data_dir)).df.select("observed_at", "sample_id", "service", "system_state")
+    states = states.checkpoint()
+    names = sorted(r[0] for r in states.select("service").distinct().collect())
+    both = states.withColumn("is_edge", F.lit(False)).unionByName(
+        edge.select("observed_at", "sample_id", "host", F.lit(True).alias("is_edge")), allowMissingColumns=True
+    )
+    seq = sequence_rows(both, ["observed_at", "is_edge", "sample_id"])
+    seq = carry(seq, {f"_s{i}": F.when(F.col("service") == name, F.col("system_state")) for i, name in enumerate(names)})
+    degraded = [F.when(F.col(f"_s{i}") == "DEGRADED", F.lit(name)) for i, name in enumerate(names)]
+    listed = F.filter(F.array(*degraded), lambda x: x.isNotNull()) if names else F.array().cast("array<string>")
+    return seq.df.filter("is_edge").select("sample_id", "host", "observed_at", listed.alias("degraded_services"))
+
+
 def latency_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median, 95th and 99th percentile of latency per request, per service."""
     samples = S.with_service_name(S.distinct_samples(_metrics(spark, data_dir)))

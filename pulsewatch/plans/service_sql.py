@@ -159,6 +159,63 @@ r AS (
 SELECT *, rolling_error_rate > 0.05::DOUBLE AS error_rate_anomaly, rolling_latency_ms > 40.0::DOUBLE AS latency_anomaly
 FROM r"""
 
+_ROLLING_STATES = r"""
+s AS (
+  SELECT *, lower(regexp_replace(service, '^\s+|\s+$', '', 'g')) AS svc,
+    CASE WHEN requests <> 0 THEN errors::DOUBLE / requests END AS er,
+    CASE WHEN requests <> 0 THEN total_latency_ms::DOUBLE / requests END AS lat
+  FROM (SELECT DISTINCT * FROM service_metrics)
+),
+r AS (
+  SELECT sample_id, svc, observed_at,
+    CASE WHEN count(er) OVER w >= 10 THEN avg(er) OVER w END AS rolling_error_rate,
+    CASE WHEN count(lat) OVER w >= 10 THEN avg(lat) OVER w END AS rolling_latency_ms,
+    lead(observed_at) OVER (PARTITION BY svc ORDER BY observed_at, sample_id) AS next_at,
+    row_number() OVER (PARTITION BY svc ORDER BY observed_at, sample_id) AS n
+  FROM s
+  WINDOW w AS (PARTITION BY svc ORDER BY observed_at, sample_id ROWS BETWEEN 49 PRECEDING AND CURRENT ROW)
+),
+states AS (
+  SELECT *, CASE WHEN rolling_error_rate > 0.05::DOUBLE OR rolling_latency_ms > 40.0::DOUBLE THEN 'DEGRADED' ELSE 'STABLE' END
+    AS system_state
+  FROM r
+)"""
+
+SERVICE_ROLLING_ASSESSMENT_SQL = (
+    "WITH "
+    + _ROLLING_STATES
+    + r""",
+spans AS (
+  SELECT *, n - row_number() OVER (PARTITION BY svc ORDER BY n) AS run FROM states
+  WHERE system_state = 'DEGRADED' AND next_at IS NOT NULL
+),
+alerts AS (
+  SELECT svc, run, arg_min(sample_id, n) AS alert_id, min(observed_at) AS alert_start, max(next_at) AS alert_end FROM spans GROUP BY ALL
+)
+SELECT t.sample_id, t.svc AS service, t.observed_at, t.rolling_error_rate, t.rolling_latency_ms, t.system_state,
+  a.alert_id, a.alert_start, a.alert_end
+FROM states t LEFT JOIN spans p ON p.sample_id = t.sample_id LEFT JOIN alerts a ON a.svc = p.svc AND a.run = p.run"""
+)
+
+EDGE_ORIGIN_CONTEXT_SQL = (
+    "WITH "
+    + _ROLLING_STATES
+    + r""",
+latest AS (SELECT svc, observed_at, arg_max(system_state, n) AS system_state FROM states GROUP BY ALL),
+edge AS (
+  SELECT DISTINCT sample_id, host, observed_at FROM edge_metrics
+  WHERE CASE WHEN requests = 0 THEN errors >= 0 ELSE errors::DOUBLE / requests > 0.05::DOUBLE END
+    OR CASE WHEN requests = 0 THEN total_latency_ms >= 0 ELSE total_latency_ms::DOUBLE / requests > 40.0::DOUBLE END
+),
+pairs AS (SELECT e.*, v.svc FROM edge e CROSS JOIN (SELECT DISTINCT svc FROM latest) v),
+known AS (
+  SELECT p.sample_id, p.svc, l.system_state FROM pairs p ASOF LEFT JOIN latest l ON l.svc = p.svc AND l.observed_at <= p.observed_at
+)
+SELECT e.sample_id, e.host, e.observed_at,
+  coalesce((SELECT list(k.svc ORDER BY k.svc) FROM known k WHERE k.sample_id = e.sample_id AND k.system_state = 'DEGRADED'), []) AS degraded_services
+FROM edge e"""
+)
+
 METRICS_QUALITY_REPORT_SQL = r"""
 WITH d AS (
   SELECT lower(regexp_replace(service, '^\s+|\s+$', '', 'g')) AS service, count(*) AS delivered_rows

@@ -103,23 +103,37 @@ def summarize(
     return grouped.withColumn("system_state", verdict(config))
 
 
-def rolling_host_signals(raw: DataFrame, config: ServiceMonitorConfig = DEFAULT) -> Sequenced:
-    """Rolling 50-sample error rate and latency per host (ordered by observed_at, then
-    sample_id) with threshold flags. Ratios are NULL where requests are 0 or NULL."""
-    samples = raw.select("sample_id", "host", "observed_at", "requests", "errors", "total_latency_ms").withColumns(
+def rolling_signals(raw: DataFrame, by: str, config: ServiceMonitorConfig = DEFAULT) -> Sequenced:
+    """Rolling 50-sample error rate and latency per ``by`` column (ordered by observed_at, then
+    sample_id). Ratios are NULL where requests are 0 or NULL."""
+    samples = raw.select("sample_id", by, "observed_at", "requests", "errors", "total_latency_ms").withColumns(
         {
             "_error_rate": nonzero_ratio(F.col("errors"), F.col("requests")),
             "_latency": nonzero_ratio(F.col("total_latency_ms"), F.col("requests")),
         }
     )
-    seq = sequence_rows(samples, ["host", "observed_at", "sample_id"], lookback=config.window - 1)
+    seq = sequence_rows(samples.drop("requests", "errors", "total_latency_ms"), [by, "observed_at", "sample_id"], lookback=config.window - 1)
     specs = [RollingSpec("rolling_error_rate", "_error_rate"), RollingSpec("rolling_latency_ms", "_latency")]
-    seq = rolling(seq, specs, by=("host",), size=config.window, min_samples=config.min_samples)
+    return rolling(seq, specs, by=(by,), size=config.window, min_samples=config.min_samples)
+
+
+def rolling_flags(config: ServiceMonitorConfig = DEFAULT) -> dict[str, Column]:
+    """Which rules the rolling signals break."""
     limits = {r.name: r for r in config.rules}
-    flagged = seq.df.withColumns(
-        {
-            "error_rate_anomaly": limits["error_rate"].broken(F.col("rolling_error_rate")),
-            "latency_anomaly": limits["latency"].broken(F.col("rolling_latency_ms")),
-        }
-    )
-    return seq.with_df(flagged)
+    return {
+        "error_rate_anomaly": limits["error_rate"].broken(F.col("rolling_error_rate")),
+        "latency_anomaly": limits["latency"].broken(F.col("rolling_latency_ms")),
+    }
+
+
+def rolling_host_signals(raw: DataFrame, config: ServiceMonitorConfig = DEFAULT) -> Sequenced:
+    """Rolling signals per host with threshold flags."""
+    seq = rolling_signals(raw, "host", config)
+    return seq.with_df(seq.df.withColumns(rolling_flags(config)))
+
+
+def rolling_service_states(raw: DataFrame, config: ServiceMonitorConfig = DEFAULT) -> Sequenced:
+    """Rolling signals per service, over all its hosts, with the state that they mean."""
+    seq = rolling_signals(with_service_name(raw), "service", config)
+    error_rate, latency = rolling_flags(config).values()
+    return seq.with_df(seq.df.withColumn("system_state", classify([(error_rate | latency, "DEGRADED")], "STABLE")))

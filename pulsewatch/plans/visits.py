@@ -35,7 +35,6 @@ from pulsewatch.operators.sequence import (
     POS,
     RollingSpec,
     Sequenced,
-    prefix_counts,
     rolling,
     sequence_rows,
 )
@@ -145,9 +144,8 @@ def score_visits(
     Copies (equal ``visit_id``) count once. Frames hold the visit and the 49 before it in
     the order of :func:`order_keys`, never crossing ``by`` groups.
     """
-    visits = prepare_visits(raw)
+    visits = prepare_visits(raw).withColumns(indicator_flags(config)).drop("visit_date", "outcome")  # no text is sorted
     seq = sequence_rows(visits, order_keys(by), lookback=config.window - 1)
-    seq = seq.with_df(seq.df.withColumns(indicator_flags(config)))
     specs = [
         RollingSpec(WAIT, "wait_min"),
         RollingSpec(SATISFACTION, "satisfaction"),
@@ -322,10 +320,6 @@ def timeline(series: Sequenced, config: VisitMonitorConfig = DEFAULT) -> DataFra
     )
 
 
-def series_with_positions(series: Sequenced) -> DataFrame:
-    return prefix_counts(series, {"row_pos": F.lit(True)}).df
-
-
 def wait_profile(visits: DataFrame, by: Sequence[str] = (), config: VisitMonitorConfig = DEFAULT) -> DataFrame:
     """Mean raw satisfaction per fixed-width wait bin; empty bins are absent."""
     return (

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from pulsewatch.plans import ed_jobs, ed_sql, service_jobs, service_sql
+from pulsewatch.plans import ed_jobs, ed_sql, patient_flow, patient_flow_sql, service_jobs, service_sql
 from tests.oracle import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
 ED = [
@@ -25,8 +25,9 @@ SERVICE = [
     "service_assessment_by_host", "service_assessment_daily", "service_signals", "service_anomalies",
     "service_anomaly_reasons", "service_throughput", "service_drift", "service_rolling_signals",
     "metrics_quality_report", "metrics_scan", "metrics_interval_merge", "run_counts", "host_reporting_gaps", "host_failure_state",
-    "service_request_drops",
+    "service_request_drops", "service_rolling_assessment", "edge_origin_context",
 ]
+FLOW = ["alert_impact_by_hospital", "patients_waiting_peak", "left_unseen_curve", "return_visit_episodes"]
 DATASETS = ["sf0.001", "odd"]
 
 
@@ -55,3 +56,13 @@ def test_service_job_matches_sql(spark, data_root, dataset, name):
     got = rows_of_spark(getattr(service_jobs, name)(spark, data_dir))
     want = rows_of_duck(duck(data_dir), getattr(service_sql, name.upper() + "_SQL"))
     assert_same_rows(got, want, rel=1e-9, abs_tol=1e-6)
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+@pytest.mark.parametrize("name", FLOW)
+def test_patient_flow_job_matches_sql(spark, data_root, dataset, name):
+    data_dir = _dir(data_root, dataset)
+    got = rows_of_spark(getattr(patient_flow, name)(spark, data_dir))
+    want = rows_of_duck(duck(data_dir), getattr(patient_flow_sql, name.upper() + "_SQL"))
+    assert got
+    assert_same_rows(got, want, rel=1e-9, abs_tol=1e-6)
