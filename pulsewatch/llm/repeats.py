@@ -24,6 +24,7 @@ WINDOW, ANCHOR = 13, 4
 HOT_SHARE = 1 / 1000
 
 _ODD = np.cumprod(np.full(WINDOW, 0x9E3779B97F4A7C15, np.uint64), dtype=np.uint64)
+_HALF = np.uint64(0xFFFFFFFF)
 _TURN = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -61,8 +62,8 @@ class Windows:
         return least[self.start]
 
     def before(self) -> np.ndarray:
-        """The edge before each one, 0 at the start of a text."""
-        return np.where(self.at > 0, self.all_edges[self.start - 1], np.uint64(0))
+        """Half of the hash of the edge before each one, -1 at the start of a text."""
+        return np.where(self.at > 0, (self.all_edges[self.start - 1] & _HALF).astype(np.int64), -1)
 
     def check(self, rows: np.ndarray) -> np.ndarray:
         """A second hash of the windows ``rows``, so that no two different ones are taken for the same."""
@@ -79,7 +80,7 @@ def shared_anchors(docs: DataFrame) -> np.ndarray:
         for batch in batches:
             for start, end in blocks(batch.column(2)):
                 found = Windows(batch.column(2).slice(start, end - start))
-                keys = (found.anchors() & np.uint64(0xFFFFFFFF)).astype(np.int64)
+                keys = (found.anchors() & _HALF).astype(np.int64)
                 order = np.argsort(keys, kind="stable")
                 keys, text = keys[order], found.text[order]
                 first = np.flatnonzero(np.diff(keys, prepend=-1))
@@ -97,7 +98,7 @@ def edges(docs: DataFrame, anchors: np.ndarray | None = None, heads: np.ndarray
         for batch in batches:
             for start, end in blocks(batch.column(2)):
                 found = Windows(batch.column(2).slice(start, end - start))
-                pick = np.flatnonzero(passes(found.edge, heads) if anchors is None else passes(found.anchors() & np.uint64(0xFFFFFFFF), anchors))
+                pick = np.flatnonzero(passes(found.edge, heads) if anchors is None else passes(found.anchors() & _HALF, anchors))
                 place = pa.array(start + found.text[pick])
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -106,7 +107,7 @@ def edges(docs: DataFrame, anchors: np.ndarray | None = None, heads: np.ndarray
                         batch.column(0).take(place),
                         batch.column(1).take(place),
                         pa.array(found.at[pick]),
-                        pa.array(found.before()[pick].view(np.int64)),
+                        pa.array(found.before()[pick]),
                     ],
                     ["edge", "check", "id", "own", "at", "before"],
                 )
@@ -132,21 +133,30 @@ def compacted_paths(docs: DataFrame) -> DataFrame:
     in_source = Window.partitionBy("source").orderBy("at", "edge", "check")
     last = F.lag(F.struct("at", "n", "edge")).over(in_source)
     found = written(found.filter("n > 1"), "repeated-windows").withColumn("last", last)
-    follows = (F.col("before") == F.col("other")) & (F.col("last.edge") == F.col("before"))
+    follows = (F.col("before") == F.col("other")) & (F.col("last.edge").bitwiseAND(F.lit(int(_HALF))) == F.col("before"))
     follows = follows & (F.col("last.at") == F.col("at") - 1) & (F.col("last.n") == F.col("n"))
     path = F.sum(F.when(follows, 0).otherwise(1)).over(in_source)
     first = F.min_by(F.struct("edge", "check", "n"), "at").alias("first")
     return found.withColumn("path", path).groupBy("source", "path").agg(F.count("*").alias("windows"), first).select("first.*", "source", "windows")
 
 
+def later_copies(docs: DataFrame) -> DataFrame:
+    """(id, own, source): the rows of ``docs`` (id, own, text) whose whole text a row with a smaller id, ``source``, has too."""
+    texts = written(docs.select("id", "own", F.md5("text").alias("digest")), "texts")
+    first = texts.groupBy("digest").agg(F.min("id").alias("source"), F.max("id").alias("last")).filter("source < last")
+    return written(texts.join(first, "digest").filter("source < id").select("id", "own", "source").distinct(), "copies")
+
+
 def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(id, own, start, end, source): runs of words that the document ``source``, with a smaller id, has too.
 
     ``start`` and ``end`` (exclusive) count words from 0, and ``own`` is a hash of the text, which tells rows with equal ids apart.
-    Every window of 13 words that starts in a document with a smaller id lies in such a run. Rows
-    without an id take no part.
+    Every window of 13 words that starts in a document with a smaller id lies in such a run. A copy of a
+    whole text is a single run without an ``end``, whatever its length. Rows without an id take no part.
     """
     docs = docs.select(F.col(key).alias("id"), F.xxhash64(text).alias("own"), F.col(text).alias("text")).filter("id IS NOT NULL")
+    copies = later_copies(docs)
+    docs = docs.join(copies, ["id", "own"], "left_anti")  # what a copy has, its source has under a smaller id
     paths = written(compacted_paths(docs), "paths")
     total = paths.agg(F.sum("n")).first()[0] or 0
     places = written(edges(docs, heads=key_filter(paths.select(F.col("edge").alias("key")))).drop("before"), "path-starts")
@@ -155,7 +165,8 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text")
     known = places.join(hot, ["edge", "check"])
     others = places.join(hot, ["edge", "check"], "left_anti").join(paths, ["edge", "check"])
     end = F.col("at") + F.col("windows") + WINDOW - 1
-    return known.unionByName(others).filter("source < id").select("id", "own", F.col("at").alias("start"), end.alias("end"), "source")
+    found = known.unionByName(others).filter("source < id").select("id", "own", F.col("at").alias("start"), end.alias("end"), "source")
+    return found.unionByName(copies.withColumns({"start": F.lit(0).cast("bigint"), "end": F.lit(None).cast("bigint")}))
 
 
 def _without(batch: pa.RecordBatch, text: int, runs: int) -> tuple[pa.Array, pa.Array, pa.Array]:
@@ -168,7 +179,7 @@ def _without(batch: pa.RecordBatch, text: int, runs: int) -> tuple[pa.Array, pa.
         for i, spans in enumerate(batch.column(runs).slice(start, end - start).to_pylist()):
             own = data[offsets[i] : offsets[i + 1]].split()
             stays = np.ones(len(own), bool)
-            for first, last in spans or ():
+            for first, last in (spans or ()) if len(own) >= WINDOW else ():
                 stays[first:last] = False
             counts.append(int(words.offsets[i + 1] - words.offsets[i]))
             removed.append(len(own) - int(stays.sum()))
