@@ -2,13 +2,13 @@
 
 Counts are kept as stripes: for each prefix, a counter of the words that follow it. Stripes of
 different texts are merged element by element, which gives how often each phrase occurs, how often
-its prefix does, and how far a longer phrase covers it. Frequent phrases consist of frequent words
-and pairs, so two passes that count hashed words and pairs leave few phrases to keep as text.
+its prefix does, and how far a longer phrase covers it. Frequent phrases consist of frequent shorter
+ones, so passes that count hashed words, pairs and triples leave few phrases to keep as text.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +33,8 @@ _BREAKS[[ord(c) for c in ".,;:!?\n\v\f\r"]] = True
 _WORD = ~_BREAKS
 _WORD[[ord(" "), ord("\t")]] = False
 _GOLD = np.uint64(0x9E3779B97F4A7C15)
+#: Bits of a key that are counted: enough to tell a trillion phrases apart, and fewer to shuffle.
+_COUNTED = np.uint64((1 << 40) - 1)
 
 
 class Phrases:
@@ -49,9 +51,20 @@ class Phrases:
         piece = np.cumsum(_BREAKS[self.raw])[self.words.starts] if len(self.text) else self.text
         self.next = (piece[1:] == piece[:-1]) & (self.text[1:] == self.text[:-1])
 
-    def pairs(self) -> np.ndarray:
-        """Keys of each word and the one after it."""
-        return mix(self.key[:-1] * _GOLD + self.key[1:])
+    def likely(self, filters: Sequence[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For phrases of one word, two and so on: where one starts that may be frequent, and all keys.
+
+        ``filters`` know the frequent phrases of each length; the last phrases are one word longer.
+        """
+        good, key = np.ones(len(self.key), bool), self.key
+        for filter_ in filters:
+            good = good & passes(key, filter_)
+            yield good, key
+            good = good[:-1] & good[1:]
+            if len(key) == len(self.key):
+                good &= self.next
+            key = mix(key[:-1] * _GOLD + self.key[len(self.key) - len(key) + 1 :])
+        yield good, key
 
     def shown(self, first: np.ndarray, size: int) -> Iterator[tuple[str, str, str]]:
         """Language, all but the last word, and the last word of the phrases that start at ``first``."""
@@ -66,19 +79,15 @@ class Phrases:
             yield self.languages[text], " ".join(prefix), word
 
 
-def frequent_keys(docs: DataFrame, filter_: np.ndarray | None = None) -> np.ndarray:
-    """A filter that passes the keys of all frequent words or, given the filter of these, of all
-    frequent pairs of frequent words, and few others."""
+def frequent_keys(docs: DataFrame, filters: Sequence[np.ndarray] = ()) -> np.ndarray:
+    """A filter that passes the keys of all frequent phrases one word longer than those ``filters`` know, and few others."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, end in blocks(batch.column(0)):
                 found = Phrases(*(column.slice(start, end - start) for column in batch.columns))
-                keys = found.key
-                if filter_ is not None:
-                    likely = passes(found.key, filter_)
-                    keys = found.pairs()[found.next & likely[1:] & likely[:-1]]
-                keys, n = np.unique(keys, return_counts=True)
+                *_, (good, key) = found.likely(filters)
+                keys, n = np.unique(key[good] & _COUNTED, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
 
     counts = docs.mapInArrow(rows, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
@@ -92,33 +101,28 @@ def stripes(docs: DataFrame) -> DataFrame:
     exact counts. In the empty prefix's stripe an empty ``next`` stands for all rarer words, so that the stripe
     adds up to all words of the language.
     """
-    words = frequent_keys(docs)
-    pairs = frequent_keys(docs, words)
+    filters: list[np.ndarray] = []
+    while len(filters) < LONGEST - 1:
+        filters.append(frequent_keys(docs, filters))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, end in blocks(batch.column(0)):
                 found = Phrases(*(column.slice(start, end - start) for column in batch.columns))
                 out: dict[tuple[str, str], tuple[list[str], list[int]]] = {}
-                good, key = passes(found.key, words), found.key
-                rare = np.bincount(found.text[~good], minlength=end - start)
-                for text in np.flatnonzero(rare).tolist():
-                    following, counts = out.setdefault((found.languages[text], ""), ([], []))
-                    following.append("")
-                    counts.append(int(rare[text]))
-                linked = np.append(found.next & passes(found.pairs(), pairs), False) & good if len(key) else good
-                for size in range(1, LONGEST + 1):
-                    if size > 1:
-                        good = good[:-1] & linked[size - 2 : len(linked) - 1]
-                        key = mix(key[:-1] * _GOLD + found.key[size - 1 :])
+                for size, (good, key) in enumerate(found.likely(filters), 1):
+                    if size == 1:
+                        rare = np.bincount(found.text[~good], minlength=end - start)
+                        for text in np.flatnonzero(rare).tolist():
+                            following, counts = out.setdefault((found.languages[text], ""), ([], []))
+                            following.append("")
+                            counts.append(int(rare[text]))
                     at = np.flatnonzero(good)
                     _, first, n = np.unique(key[at], return_index=True, return_counts=True)
                     for (language, prefix, word), count in zip(found.shown(at[first], size), n.tolist()):
                         following, counts = out.setdefault((language, prefix), ([], []))
                         following.append(word)
                         counts.append(count)
-                    if len(key) < 2:
-                        break
                 columns = [[k[0] for k in out], [k[1] for k in out], [v[0] for v in out.values()], [v[1] for v in out.values()]]
                 kinds = [pa.string(), pa.string(), pa.list_(pa.string()), pa.list_(pa.int64())]
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["lang", "prefix", "next", "n"])
