@@ -8,8 +8,8 @@ is merged from its bytes, lowest rank first, on a linked list driven by a heap.
 import base64
 import heapq
 import os
+from array import array
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +35,8 @@ NEW_LETTERS = (
     r"\U0002cea2-\U0002cead\U000323b0-\U00033479\U0003d000-\U0003fc3f"
 )
 NEW_DIGITS = r"\U00011de0-\U00011de9\U0001246f\U00012475-\U0001247f\U00012550-\U00012686\U00016ff4-\U00016ff6"
-#: Resolved pieces a worker remembers before it starts afresh; results do not depend on it.
-REMEMBERED = 150_000
+#: Resolved pieces a worker remembers before it forgets the older ones; results do not depend on it.
+REMEMBERED = 250_000
 MASK = (1 << 64) - 1
 
 
@@ -125,13 +125,17 @@ def merge_bytes(piece: bytes, rank_of) -> list[int]:
 
 
 class Encoder(dict):
-    """Piece -> ids; pieces seen before are remembered."""
+    """Piece -> packed ids. Pieces are remembered in two halves: once the newer one is full, it becomes
+    the older one, from which only pieces that occur again are kept."""
 
     def __init__(self, ranks: dict[bytes, int], whole: PerfectHash):
         super().__init__()
         self.table = whole
+        self.older: dict[str, bytes] = {}
         self.rank_of = ranks.get
-        self.token = {rank: raw for raw, rank in ranks.items()}
+        self.token = [b""] * (max(ranks.values(), default=-1) + 1)
+        for raw, rank in ranks.items():
+            self.token[rank] = raw
         self.split = regex.compile(SPLIT)
         self.new = regex.compile(f"[{NEW_LETTERS}{NEW_DIGITS}]")
         letters, digits = rf"[\p{{L}}--[{NEW_LETTERS}]]", rf"[\p{{N}}--[{NEW_DIGITS}]]"
@@ -139,18 +143,21 @@ class Encoder(dict):
             "(?V1)" + SPLIT.replace(r"[^\s\p{L}\p{N}]", rf"[^\s{letters}{digits}]").replace(r" ?\p{L}", f" ?{letters}").replace(r" ?\p{N}", f" ?{digits}")
         )
 
-    def __missing__(self, piece: str) -> tuple[int, ...]:
-        raw = piece.encode()
-        whole = self.table.get(raw)
-        ids = (whole,) if whole is not None else tuple(merge_bytes(raw, self.rank_of))
+    def __missing__(self, piece: str) -> bytes:
+        packed = self.older.get(piece)
+        if packed is None:
+            raw = piece.encode()
+            whole = self.table.get(raw)
+            packed = array("i", merge_bytes(raw, self.rank_of) if whole is None else (whole,)).tobytes()
         if len(self) >= REMEMBERED:
+            self.older = dict(self)
             self.clear()
-        self[piece] = ids
-        return ids
+        self[piece] = packed
+        return packed
 
     def encode(self, text: str) -> np.ndarray:
         split = self.split if text.isascii() or not self.new.search(text) else self.careful
-        return np.fromiter(chain.from_iterable(map(self.__getitem__, split.findall(text))), np.int32)
+        return np.frombuffer(b"".join(map(self.__getitem__, split.findall(text))), np.int32)
 
     def decode(self, ids: np.ndarray) -> bytes:
         return b"".join(map(self.token.__getitem__, ids.tolist()))
