@@ -22,22 +22,30 @@ NEAREST = 20
 SAMPLE = 8_000
 GRAPH = 12
 PART_ROWS, MAX_PARTS = 4_000, 256
-#: Share of the sample's true neighbours that the parts a query visits must hold.
+#: Share of the sample's true neighbours that the parts which queries visit must hold.
 COVER = 0.97
 #: Vectors and queries that are compared at once.
 BLOCK = 4_096
 
 
 class Partitions(NamedTuple):
-    """A classifier with one hidden layer, and how many parts a query visits."""
+    """A classifier with one hidden layer, and the probability that the parts a query visits must add up to."""
 
     layers: tuple[np.ndarray, ...]
-    visits: int
+    mass: float
 
     def scores(self, x: np.ndarray) -> np.ndarray:
         w1, b1, w2, b2 = self.layers
         return np.maximum(x @ w1 + b1, 0) @ w2 + b2
 
+    def ordered(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each vector's parts, most probable first, and the probability of those before each."""
+        scores = self.scores(x)
+        order = np.argsort(-scores, axis=1, kind="stable")
+        p = np.exp(np.take_along_axis(scores, order, 1) - scores.max(1, keepdims=True))
+        p /= p.sum(1, keepdims=True)
+        return order, np.cumsum(p, 1) - p
+
 
 def _nearest(x: np.ndarray, k: int) -> np.ndarray:
     out = np.empty((len(x), k), np.int64)
@@ -83,7 +91,7 @@ def learn(x: np.ndarray, parts: int, hidden: int = 128, epochs: int = 30) -> Par
     """Cut the sample's neighbour graph and train the classifier on its vectors."""
     rng = np.random.default_rng(0)
     if parts < 2 or len(x) <= 2 * GRAPH:
-        return Partitions((np.zeros((x.shape[1], 1)), np.zeros(1), np.zeros((1, 1)), np.zeros(1)), 1)
+        return Partitions((np.zeros((x.shape[1], 1)), np.zeros(1), np.zeros((1, 1)), np.zeros(1)), 0.0)
     near = _nearest(x, GRAPH)
     own = cut_graph(x, near, parts)
     goal = np.zeros((len(x), parts))
@@ -106,15 +114,14 @@ def learn(x: np.ndarray, parts: int, hidden: int = 128, epochs: int = 30) -> Par
                 a += 0.1 * (g - a)
                 b += 0.01 * (g * g - b)
                 q -= 0.005 * (a / (1 - 0.9**step)) / (np.sqrt(b / (1 - 0.99**step)) + 1e-9)
-    model = Partitions(tuple(w), 1)
-    scores = model.scores(x)
-    placed = scores.argmax(1)
+    model = Partitions(tuple(w), 1.0)
+    placed = model.scores(x).argmax(1)
     test = np.flatnonzero(held)
-    order = np.argsort(-scores[test], axis=1)
-    rank = np.empty_like(order)
-    np.put_along_axis(rank, order, np.arange(parts)[None, :].repeat(len(test), 0), 1)
-    needed = np.take_along_axis(rank, placed[near[test]], 1).ravel()
-    return Partitions(tuple(w), int(np.quantile(needed, COVER)) + 1 if len(needed) else parts)
+    order, before = model.ordered(x[test])
+    mass = np.empty_like(before)
+    np.put_along_axis(mass, order, before, 1)
+    needed = np.take_along_axis(mass, placed[near[test]], 1).ravel()
+    return Partitions(tuple(w), float(np.quantile(needed, COVER)) if len(needed) else 1.0)
 
 
 def usable(vector: Column) -> Column:
@@ -127,15 +134,17 @@ def _matrix(column: pa.Array, size: int) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, size)
 
 
-def routed(vectors: DataFrame, model: Partitions, size: int, visits: int) -> DataFrame:
-    """(id, vector, part) with each vector's ``visits`` most probable parts."""
+def routed(vectors: DataFrame, model: Partitions, size: int, mass: float = 0.0) -> DataFrame:
+    """(id, vector, part) with each vector's most probable part and, for queries, those after it until
+    their probabilities add up to more than ``mass``: a query that is easy to place visits few."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                best = np.argsort(-model.scores(_matrix(batch.column(1), size)), axis=1, kind="stable")[:, :visits]
-                at = pa.array(np.repeat(np.arange(batch.num_rows), best.shape[1]))
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(at), batch.column(1).take(at), pa.array(best.ravel().astype(np.int32))], ["id", "vector", "part"])
+                order, before = model.ordered(_matrix(batch.column(1), size))
+                at, place = np.nonzero(before <= mass)
+                parts = pa.array(order[at, place].astype(np.int32))
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(at)), batch.column(1).take(pa.array(at)), parts], ["id", "vector", "part"])
 
     return vectors.mapInArrow(rows, "id bigint, vector array<double>, part int")
 
@@ -176,8 +185,8 @@ def nearest(vectors: DataFrame, is_query: Column, id: str = "vec_id", vector: st
     sample = plain(bounded_sample(good, id, SAMPLE)).toArrow()
     x = _matrix(sample.column("vector").combine_chunks(), size) if total else np.zeros((0, size))
     model = learn(x, min(MAX_PARTS, round(total / PART_ROWS)))
-    rows = written(routed(plain(good), model, size, 1), "nearest-rows")
-    queries = written(routed(plain(good.filter(is_query)), model, size, model.visits), "nearest-queries")
+    rows = written(routed(plain(good), model, size), "nearest-rows")
+    queries = written(routed(plain(good.filter(is_query)), model, size, model.mass), "nearest-queries")
     blocks = lambda df: df.groupBy("part").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("n"))
     grid = written(blocks(rows).withColumnRenamed("n", "r").join(blocks(queries).withColumnRenamed("n", "q"), "part"), "nearest-grid")
     own = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")

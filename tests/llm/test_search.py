@@ -53,5 +53,19 @@ def test_nearest_vectors_reach_the_required_recall(spark, monkeypatch):
     assert hits / total >= 0.9
 
 
+def test_queries_meet_a_small_share_of_clustered_vectors():
+    rng = np.random.default_rng(1)
+    centres = rng.normal(size=(300, 32))
+    x = centres[rng.integers(0, 300, 50_000)] + rng.normal(size=(50_000, 32)) * 0.3
+    model = neighbours.learn(x[:8_000], 13)
+    part, queries = model.scores(x).argmax(1), x[::500]
+    order, before = model.ordered(queries)
+    visited = [set(row[low <= model.mass].tolist()) for row, low in zip(order, before)]
+    near = np.argsort(-(queries @ x.T), axis=1)[:, 1:21]
+    recall = np.mean([part[v] in own for own, row in zip(visited, near) for v in row])
+    share = np.mean([np.isin(part, list(own)).mean() for own in visited])
+    assert recall >= 0.9 and share < 1 / 3, (recall, share)
+
+
 def test_no_vectors(spark):
     assert neighbours.nearest(spark.createDataFrame([], "vec_id long, embedding array<float>"), F.lit(True)).count() == 0
