@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulsewatch.llm.storage import bounded_sample
 from pulsewatch.llm.tagger import Tagger
 
 KINDS = ("email", "ip", "card", "phone")
@@ -87,7 +88,8 @@ def _cut(symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def labelled_windows(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Windows of symbols and their tags: 0 outside, then begin and inside of each kind."""
+    """Windows of symbols and their tags, 0 outside, then begin and inside of each kind, from about
+    ``SAMPLE_WINDOWS`` documents that a hash chooses."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -104,7 +106,7 @@ def labelled_windows(docs: DataFrame, text: str = "text") -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(symbols, pa.binary()), pa.array(tags, pa.binary())], ["symbols", "tags"])
 
     telling = docs.select(F.col(text).alias("text")).filter(F.col("text").rlike(TELLING.pattern))
-    return telling.mapInArrow(rows, "symbols binary, tags binary")
+    return bounded_sample(telling, "text", SAMPLE_WINDOWS).mapInArrow(rows, "symbols binary, tags binary")
 
 
 def train(windows: DataFrame, rows: int = SAMPLE_WINDOWS) -> Tagger | None:
@@ -143,9 +145,16 @@ def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:
 
 
 def _plausible(text: str, span: Span) -> bool:
-    """A tagged span must look like its kind: an @ inside, or enough digits."""
+    """A tagged span must be of its kind: an @ inside, four numbers up to 255, a card's check digit, or
+    as many digits as a phone number has."""
     value = text[span[1] : span[2]]
-    return "@" in value[1:-1] if span[0] == 0 else sum(c.isdigit() for c in value) >= (4, 4, 12, 7)[span[0]]
+    if span[0] == 0:
+        return "@" in value[1:-1]
+    if span[0] == 1:
+        parts = re.findall("[0-9]+", value)
+        return len(parts) == 4 and all(len(part) < 4 and int(part) <= 255 for part in parts)
+    digits = re.sub("[^0-9]", "", value)
+    return 13 <= len(digits) <= 19 and _luhn(digits) if span[0] == 2 else 7 <= len(digits) <= 15
 
 
 def all_spans(texts: list[str], tagger: Tagger | None) -> list[tuple[list[Span], list[Span]]]:
@@ -200,7 +209,7 @@ def masked_text(text: Column, tagger: Tagger | None) -> Column:
 
 
 def mask_personal(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with personal data masked in ``text``; other columns are unchanged."""
+    """``docs`` with personal data masked in ``text``; other columns are unchanged, and NULL texts stay NULL."""
     return docs.withColumn(text, masked_text(F.col(text), train(labelled_windows(docs, text))))
 
 
