@@ -37,7 +37,7 @@ MAX_BLOCK_ROWS = 4_000_000
 # Small tables of at most this many rows are broadcast; larger ones use a shuffle join.
 BROADCAST_ROW_LIMIT = 500_000
 
-_FILE = "_file"
+_FILE = "_ordered_file"
 _LOCAL = "_local"
 
 
