@@ -6,6 +6,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -199,6 +200,39 @@ def service_assessment_extended_written(spark: SparkSession, data_dir: str, out_
     return assessment
 
 
+def service_monitoring_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The whole service monitoring run: writes every output below ``out_dir`` and returns one row per service.
+
+    Samples are freed of repeated deliveries once; each output is the job of the same name over them. A row
+    tells a service's verdict, its anomalous samples, its alert periods and the metrics that drifted.
+    """
+    out_dir = out_dir or new_run_dir(spark, "service_monitoring_run")
+    own = new_run_dir(spark, "service_monitoring_samples")
+    S.distinct_samples(_metrics(spark, data_dir)).write.parquet(f"{own}/service_metrics.parquet")
+    tables = {}
+    for job in (service_signals, service_anomaly_reasons, service_rolling_assessment, service_drift):
+        table = SnapshotTable(spark, f"{out_dir}/{job.__name__}")
+        table.commit(job(spark, own))
+        tables[job.__name__] = table.read()
+    assessment = service_assessment_by_service(spark, own).checkpoint()
+    write_csv(assessment, f"{out_dir}/service_assessment_by_service", single_file=True)
+    parts = [
+        assessment.select("service", "samples", "system_state"),
+        service_anomalies(spark, own).groupBy("service").agg(F.count("*").alias("anomalous_samples")),
+        tables["service_rolling_assessment"].groupBy("service").agg(F.count_distinct("alert_id").alias("alert_periods")),
+        tables["service_drift"].filter("drifted").groupBy("service").agg(F.array_sort(F.collect_set("metric")).alias("drifted_metrics")),
+    ]
+    # one row per service in each part; grouping, unlike a join, also brings together samples without a service
+    every = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return every.groupBy("service").agg(
+        F.max("samples").alias("samples"),
+        F.coalesce(F.max("anomalous_samples"), F.lit(0)).alias("anomalous_samples"),
+        F.coalesce(F.max("alert_periods"), F.lit(0)).alias("alert_periods"),
+        F.coalesce(F.max("drifted_metrics"), F.array().cast("array<string>")).alias("drifted_metrics"),
+        F.max("system_state").alias("system_state"),
+    )
+
+
 def service_days_table(spark: SparkSession, path: str) -> SnapshotTable:
     """Daily service verdicts: one row per service and day, so the table grows with the
     calendar, not with the samples, and each upsert commits a whole new snapshot."""

@@ -360,3 +360,16 @@ h AS (SELECT service, obs_hour, sum(requests) AS r, count(*) AS n FROM s GROUP B
 SELECT a.service, a.obs_hour, any_value(a.r / a.n) AS avg_requests, sum(b.r) / sum(b.n) AS usual_requests
 FROM h a JOIN h b ON a.service = b.service AND b.obs_hour IN (SELECT a.obs_hour - to_days(d::INTEGER) FROM range(1, 8) t(d))
 GROUP BY 1, 2 HAVING any_value(a.r / a.n) < 0.5 * sum(b.r) / sum(b.n)"""
+
+SERVICE_MONITORING_RUN_SQL = f"""
+WITH verdicts AS ({SERVICE_ASSESSMENT_BY_SERVICE_SQL}),
+anomalies AS (SELECT service, count(*) AS n FROM ({SERVICE_ANOMALIES_SQL}) GROUP BY service),
+alerts AS (SELECT service, count(DISTINCT alert_id) AS n FROM ({SERVICE_ROLLING_ASSESSMENT_SQL}) GROUP BY service),
+moved AS (SELECT service, list(metric ORDER BY metric) AS metrics FROM ({SERVICE_DRIFT_SQL}) WHERE drifted GROUP BY service)
+SELECT v.service, v.samples, coalesce(a.n, 0) AS anomalous_samples, coalesce(p.n, 0) AS alert_periods,
+  coalesce(m.metrics, []) AS drifted_metrics, v.system_state
+FROM verdicts v
+LEFT JOIN anomalies a ON a.service IS NOT DISTINCT FROM v.service
+LEFT JOIN alerts p ON p.service IS NOT DISTINCT FROM v.service
+LEFT JOIN moved m ON m.service IS NOT DISTINCT FROM v.service
+"""

@@ -15,15 +15,29 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def _commits(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """The commit log at ``path``, or None if it doesn't exist. Any other fault is raised: a log that can't be
+    read must not look like a table without data."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 class SnapshotTable:
     """A table kept as a sequence of complete snapshots below one folder.
 
     ``commit`` writes the new snapshot to a folder of its own and only then appends one row
     to a small commit log; ``read`` returns the newest logged snapshot. A run that stops
     before its log row leaves a folder nobody reads, so readers never see partial output
-    and a restarted run simply commits again. Nothing is ever deleted.
+    and a restarted run simply commits again. Nothing is ever deleted. A table has one writer at a
+    time: of two runs that commit at once, one version would hide the other.
     """
 
+    LOG = "version long, folder string, committed_at timestamp_ntz"
+
     def __init__(self, spark: SparkSession, path: str, fmt: str = "parquet", options: dict | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
@@ -34,15 +48,9 @@ class SnapshotTable:
     def log_path(self) -> str:
         return f"{self.path}/commits"
 
-    def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.log_path)
-        except AnalysisException:
-            return None
-
     def current(self) -> tuple[int, str] | None:
         """(version, folder) of the newest committed snapshot, or None."""
-        log = self._log()
+        log = _commits(self.spark, self.log_path, self.LOG)
         if log is None:
             return None
         row = log.orderBy(F.col("version").desc()).select("version", "folder").first()
@@ -68,7 +76,7 @@ class SnapshotTable:
         writer.save(folder)
         entry = self.spark.createDataFrame(
             [(version, folder, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
-            "version long, folder string, committed_at timestamp_ntz",
+            self.LOG,
         )
         entry.coalesce(1).write.mode("append").parquet(self.log_path)
         return version
@@ -91,9 +99,11 @@ class PartitionedTable:
     new folder, then appends one log row per written partition; ``read`` takes the newest
     logged folder of every partition. A merge of a delivery therefore rewrites only the
     partitions the delivery touches, readers never see partial output, and nothing is
-    deleted.
+    deleted. Like a :class:`SnapshotTable` it has one writer at a time.
     """
 
+    LOG = f"version long, {PART} string, folder string"
+
     def __init__(self, spark: SparkSession, path: str, partition: F.Column, keys: list[str]):
         self.spark = spark
         self.path = path.rstrip("/")
@@ -107,11 +117,8 @@ class PartitionedTable:
         return f"{self.path}/commits"
 
     def _latest(self) -> DataFrame | None:
-        try:
-            log = self.spark.read.parquet(self.log_path)
-        except AnalysisException:
-            return None
-        return log.groupBy(PART).agg(F.max_by("folder", "version").alias("folder"), F.max("version").alias("version"))
+        log = _commits(self.spark, self.log_path, self.LOG)
+        return None if log is None else log.groupBy(PART).agg(F.max_by("folder", "version").alias("folder"), F.max("version").alias("version"))
 
     def version(self) -> int:
         latest = self._latest()
@@ -152,20 +159,16 @@ class PartitionedTable:
         # partition that holds most of the rows.
         ranged = keyed.repartitionByRange(F.col(PART), *[F.col(k) for k in self.keys])
         ranged.write.mode("errorifexists").partitionBy(PART).parquet(folder)
-        schema = f"version long, {PART} string, folder string"
-        try:
-            files = self.spark.read.parquet(folder).inputFiles()
-        except AnalysisException:  # nothing was written
-            files = []
+        files = self.spark.read.schema(keyed.schema).parquet(folder).inputFiles()
         # The file listing names each written partition folder; no data is read.
         found = {}
         for f in files:
             parent = f.rsplit("/", 1)[0]
             found[parent.rsplit(f"/{PART}=", 1)[1]] = parent
-        written = self.spark.createDataFrame([(version, k, d) for k, d in sorted(found.items())], schema)
+        written = self.spark.createDataFrame([(version, k, d) for k, d in sorted(found.items())], self.LOG)
         entries = written
         if partitions:
-            emptied = self.spark.createDataFrame([(version, k, None) for k in partitions], schema)
+            emptied = self.spark.createDataFrame([(version, k, None) for k in partitions], self.LOG)
             entries = entries.unionByName(emptied.join(written.select(PART), PART, "left_anti"))
         entries.coalesce(1).write.mode("append").parquet(self.log_path)
         return version

@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from pulsewatch.plans import ed_jobs
+from pulsewatch.plans import ed_jobs, service_jobs
 from pulsewatch.session import new_run_dir
 from pulsewatch.sources.tables import SnapshotTable
 from pulsewatch.sources.text_tables import read_csv
@@ -41,6 +41,24 @@ def test_monitoring_run_writes_every_output(spark, data_root):
         assert_same_rows(rows_of_spark(got), rows_of_spark(want), rel=0, abs_tol=0)
 
 
+def test_service_run_writes_every_output(spark, data_root):
+    data_dir = _data(data_root)
+    out = new_run_dir(spark, "test-service-run")
+    for _ in range(2):  # a second run replaces the outputs of the first
+        service_jobs.service_monitoring_run(spark, data_dir, out)
+    for name in ("service_signals", "service_anomaly_reasons", "service_rolling_assessment", "service_drift"):
+        want = getattr(service_jobs, name)(spark, data_dir)
+        assert_same_rows(rows_of_spark(SnapshotTable(spark, f"{out}/{name}").read()), rows_of_spark(want))
+    want = service_jobs.service_assessment_by_service(spark, data_dir)
+    assert_same_rows(rows_of_spark(read_csv(spark, f"{out}/service_assessment_by_service", want.schema)), rows_of_spark(want))
+
+
+def test_service_run_without_samples(spark, data_root, tmp_path):
+    metrics = spark.read.parquet(os.path.join(_data(data_root), "service_metrics.parquet"))
+    metrics.limit(0).write.parquet(str(tmp_path / "service_metrics.parquet"))
+    assert service_jobs.service_monitoring_run(spark, str(tmp_path)).count() == 0
+
+
 def test_daily_refresh_matches_a_full_run(spark, data_root):
     visits = spark.read.parquet(os.path.join(_data(data_root), "ed_visits.parquet"))
     cut = visits.agg(F.percentile_approx("ingested_at", 0.7)).first()[0]

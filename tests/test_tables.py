@@ -157,3 +157,13 @@ def test_csv_scan_binds_by_header(spark, tmp_path):
     assert math.isnan(row["avg_error_rate"]) and row["system_state"] == "DEGRADED"
     with pytest.raises(SchemaMismatch):
         scan_csv(spark, str(path), (("requests", "bigint"), ("hosts", "bigint")))
+
+
+def test_a_damaged_log_is_an_error_and_a_missing_one_is_not(spark, tmp_path):
+    table = SnapshotTable(spark, str(tmp_path / "table"))
+    assert table.current() is None
+    (tmp_path / "table" / "commits").mkdir(parents=True)
+    assert table.current() is None  # a first run that stopped before its log row
+    (tmp_path / "table" / "commits" / "part-0.parquet").write_bytes(b"damaged for the test")
+    with pytest.raises(Exception):
+        table.commit(spark.range(1))
