@@ -25,6 +25,7 @@ FILE_BYTES = 16_000_000
 RANGE_CAPTURES = 100_000
 SAMPLES_PER_RANGE = 32
 END = "\r\n"
+UNKNOWN_TIME = "1970-01-01T00:00:00Z"
 CAPTURE = "page_id bigint, url string, url_key string, captured_at string, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint"
 
 
@@ -35,18 +36,22 @@ def url_key(url: Column) -> Column:
     return F.coalesce(F.concat(F.array_join(F.reverse(F.split(host, r"\.")), ","), F.lit(")"), rest), F.lit(""))
 
 
-def records(pages: DataFrame, captured_at: str) -> DataFrame:
-    """One WARC record per page (page_id, url, html) as text, with its sort key.
+def records(pages: DataFrame) -> DataFrame:
+    """One WARC record per page (page_id, url, html, captured_at) as text, with its sort key.
 
     Of pages with equal payloads of 1000 bytes or more, that with the largest id holds the payload;
-    the others are revisits of it. NULL payloads are empty.
+    the others are revisits of it. NULL payloads are empty. ``captured_at`` is text such as
+    2024-01-01T00:00:00Z; where it is NULL, the first moment of 1970 stands for it.
     """
     payload = F.coalesce("html", F.lit(""))
-    own = pages.select("page_id", "url", payload.alias("html"), F.sha1(payload.cast("binary")).alias("digest"), F.octet_length(payload).alias("bytes"))
-    large = own.filter(F.col("bytes") >= MIN_REVISIT_BYTES)
+    taken = F.coalesce("captured_at", F.lit(UNKNOWN_TIME)).alias("captured_at")
+    own = pages.select("page_id", "url", taken, payload.alias("html"), F.sha1(payload.cast("binary")).alias("digest"), F.octet_length(payload).alias("bytes"))
+    # Only ids meet by payload, since one payload may be very common; the pages themselves are joined by id.
+    large = own.filter(F.col("bytes") >= MIN_REVISIT_BYTES).select("page_id", "digest")
     first = large.groupBy("digest").agg(F.max("page_id").alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    both = own.join(written(first, "archive-repeats"), "digest", "left")
-    again = F.coalesce(F.col("page_id") != F.col("first"), F.lit(False))
+    repeats = written(large.join(first, "digest").filter("page_id != first").distinct(), "archive-repeats")
+    both = own.join(repeats, ["page_id", "digest"], "left")
+    again = F.col("first").isNotNull()
     line = lambda name, value: F.coalesce(F.concat(F.lit(f"{name}: "), value, F.lit(END)), F.lit(""))
     safe = F.regexp_replace(F.regexp_replace("url", "\r", "%0D"), "\n", "%0A")
     urn = lambda c: F.concat(F.lit("<urn:page:"), F.col(c).cast("string"), F.lit(">"))
@@ -57,20 +62,21 @@ def records(pages: DataFrame, captured_at: str) -> DataFrame:
         line("WARC-Type", F.when(again, "revisit").otherwise("response")),
         line("WARC-Record-ID", urn("page_id")),
         line("WARC-Target-URI", safe),
-        line("WARC-Date", F.lit(captured_at)),
+        line("WARC-Date", F.col("captured_at")),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest")),
         F.when(again, F.concat(line("WARC-Profile", F.lit("http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")), line("WARC-Refers-To", urn("first")))).otherwise(""),
         F.lit(f"Content-Type: application/http; msgtype=response{END}Content-Length: "),
         F.octet_length(block).cast("string"),
         F.lit(END * 2),
     )
-    return both.select(url_key(safe).alias("url_key"), "page_id", "bytes", F.concat(head, block).alias("value"))
+    return both.select(url_key(safe).alias("url_key"), "captured_at", "page_id", F.concat(head, block).alias("value"))
 
 
-def write_archives(pages: DataFrame, path: str, captured_at: str) -> None:
-    """Write the pages as WARC files below ``path``, the captures of each file in index order."""
+def write_archives(pages: DataFrame, path: str) -> None:
+    """Write the pages, as :func:`records` takes them, as WARC files below ``path``, the captures of each file in
+    index order: by URL key, time and page id."""
     size = pages.agg(F.avg(F.octet_length("html"))).first()[0] or 0
-    ordered = records(pages, captured_at).sortWithinPartitions("url_key", "page_id").select("value")
+    ordered = records(pages).sortWithinPartitions("url_key", "captured_at", "page_id").select("value")
     ordered.write.option("lineSep", END * 2).option("maxRecordsPerFile", max(1, int(FILE_BYTES / (size + 600)))).text(path)
 
 
@@ -112,17 +118,23 @@ def _order(capture: dict) -> tuple:
 
 
 def key_limits(pages: DataFrame) -> list[tuple]:
-    """Keys that cut the index into ranges of about equal size, from a sample in proportion to them."""
+    """Places in the order of captures that cut the index of ``pages`` into ranges of about equal size, from a
+    sample in proportion to them."""
     ranges = -(-pages.count() // RANGE_CAPTURES)
     if ranges < 2:
         return []
-    keys = pages.select(url_key(F.col("url")).alias("k"), F.coalesce("page_id", F.lit(-1)).alias("page_id"))
-    sample = sorted(map(tuple, keys.orderBy(F.xxhash64("k", "page_id")).limit(ranges * SAMPLES_PER_RANGE).collect()))
+    keys = pages.select(
+        url_key(F.col("url")).alias("k"), F.coalesce("captured_at", F.lit(UNKNOWN_TIME)).alias("at"), F.coalesce("page_id", F.lit(-1)).alias("page_id")
+    )
+    sample = sorted(map(tuple, keys.orderBy(F.xxhash64("k", "at", "page_id")).limit(ranges * SAMPLES_PER_RANGE).collect()))
     return sample[SAMPLES_PER_RANGE::SAMPLES_PER_RANGE]
 
 
 def capture_index(spark: SparkSession, path: str, limits: list[tuple]) -> DataFrame:
-    """All captures of the archives below ``path`` in global order: sort by ``range`` and ``position``."""
+    """All captures of the archives below ``path`` in global order: sort by ``range`` and ``position``.
+
+    ``limits`` are (URL key, time, page id), ascending; a capture without a page id comes before the others.
+    """
     fields = pa.schema([(f.split()[0], pa.int64() if f.endswith("bigint") else pa.string()) for f in CAPTURE.split(", ")])
     entry = pa.struct(list(fields))
 
@@ -135,7 +147,7 @@ def capture_index(spark: SparkSession, path: str, limits: list[tuple]) -> DataFr
                 captures.sort(key=_order)  # already in order, up to the encoding of characters
                 pieces: dict[int, list] = {}
                 for c in captures:
-                    pieces.setdefault(bisect.bisect_right(limits, (c["url_key"], _order(c)[2])), []).append(c)
+                    pieces.setdefault(bisect.bisect_right(limits, _order(c)), []).append(c)
                 arrays = [pa.array(list(pieces), pa.int32()), pa.array(list(pieces.values()), pa.list_(entry))]
                 yield pa.RecordBatch.from_arrays(arrays, ["range", "run"])
 
@@ -151,9 +163,9 @@ def capture_index(spark: SparkSession, path: str, limits: list[tuple]) -> DataFr
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every row of ``pages`` and return what the archives' merged index says of each."""
-    pages = spark.read.parquet(f"{data_dir}/pages.parquet").select("page_id", "url", "html")
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet").select("page_id", "url", "html", F.lit(UNKNOWN_TIME).alias("captured_at"))
     path = new_run_dir(spark, "archives")
-    write_archives(pages, path, "1970-01-01T00:00:00Z")
+    write_archives(pages, path)
     return capture_index(spark, path, key_limits(pages)).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "range", "position"
     )

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pulsewatch.llm import archives, neighbours
 from pulsewatch.llm.losertree import merge_runs
 
+PAGES = "page_id long, url string, html string, captured_at string"
+
 
 def test_merging_runs_keeps_order():
     rng = np.random.default_rng(0)
@@ -21,10 +23,10 @@ def test_merging_runs_keeps_order():
 def test_archives_read_back(spark, tmp_path):
     big = "<p>é" * 400
     rows = [(1, "http://b.example.org/x", big), (2, "http://a.example.org/", "WARC/1.1\r\n\r\nsmall"), (3, "http://b.example.org/x", big), (4, None, None), (5, "nothing\r\n", "")]
-    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    pages = spark.createDataFrame([(*row, "2024-01-01T00:00:00Z") for row in rows], PAGES)
     path = str(tmp_path / "archives")
-    archives.write_archives(pages, path, "2024-01-01T00:00:00Z")
-    found = archives.capture_index(spark, path, [(")", 0), ("org,example,b)/x", 2)]).orderBy("range", "position").collect()
+    archives.write_archives(pages, path)
+    found = archives.capture_index(spark, path, [(")", "2024-01-01T00:00:00Z", 0), ("org,example,b)/x", "2024-01-01T00:00:00Z", 2)]).orderBy("range", "position").collect()
     by_id = {r["page_id"]: r for r in found}
     for page, _, html in rows:
         payload = (html or "").encode()
@@ -33,6 +35,27 @@ def test_archives_read_back(spark, tmp_path):
     assert [r["url_key"] for r in found] == sorted(r["url_key"] for r in found)
 
 
+def test_captures_of_several_times_are_ordered_across_ranges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archives, "RANGE_CAPTURES", 20)
+    rng = np.random.default_rng(2)
+    # later ids were often captured earlier; a third of the pages share one payload, and some rows come twice
+    rows = [(i, f"http://site.example/{rng.integers(4)}", "same " * 300 if i % 3 else f"own {i}", f"20{rng.integers(10, 30)}-05-01T00:00:00Z") for i in range(300)]
+    rows += [rows[3], rows[4], (None, None, "same " * 300, None), (None, "http://site.example/1", None, "2015-05-01T00:00:00Z")]
+    pages = spark.createDataFrame(rows, PAGES)
+    path, limits = str(tmp_path / "archives"), archives.key_limits(pages)
+    archives.write_archives(pages, path)
+    found = archives.capture_index(spark, path, limits).orderBy("range", "position").collect()
+    order = [(r["url_key"], r["captured_at"], -1 if r["page_id"] is None else r["page_id"]) for r in found]
+    assert order == sorted(order) and len(order) == len(rows) and len({r["range"] for r in found}) > 5
+    assert all((r["refers_to"] == 299) == (r["page_id"] is not None and r["page_id"] % 3 > 0 and r["page_id"] != 299) for r in found)
+
+
+def test_no_pages(spark, tmp_path):
+    pages, path = spark.createDataFrame([], PAGES), str(tmp_path / "archives")
+    archives.write_archives(pages, path)
+    assert archives.capture_index(spark, path, archives.key_limits(pages)).count() == 0
+
+
 def test_nearest_vectors_reach_the_required_recall(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "PART_ROWS", 300)
     rng = np.random.default_rng(0)
