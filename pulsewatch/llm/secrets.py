@@ -32,30 +32,37 @@ SAMPLE_DOCS = 20_000
 SPANS = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
 
 
+def running(values: Column, combine) -> Column:
+    """``values`` combined from the first up to each one, in steps that reach twice as far each time."""
+    steps = F.ceil(F.log2(F.greatest(F.size(values), F.lit(1)))).cast("int")
+    reach = F.transform(F.sequence(F.lit(0), steps), lambda k: F.pow(F.lit(2.0), k).cast("int"))
+    step = lambda acc, far: F.transform(acc, lambda x, i: F.when(i >= far, combine(F.get(acc, i - far), x)).otherwise(x))
+    return F.aggregate(reach, values, step)
+
+
 def _matches(text: Column, pattern: str, kind: str, rank: int) -> Column:
     """All matches of ``pattern`` as (start, rank, end, kind, value), counted in code points.
 
-    The pieces between matches and the matches themselves give the positions.
+    The lengths of the matches and of the pieces between them add up to the positions.
     """
 
     def place(x: Column) -> Column:
-        def step(acc: Column, i: Column) -> Column:
-            start = acc["at"] + F.length(F.get(x["gaps"], i))
-            value = F.get(x["found"], i)
-            end = start + F.length(value)
-            span = F.struct(
-                start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"), value.alias("value")
-            )
-            return F.struct(end.alias("at"), F.array_append(acc["spans"], span).alias("spans"))
-
-        zero = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-        return F.aggregate(F.sequence(F.lit(0), F.size(x["found"]) - 1), zero, step)["spans"]
-
-    none = F.from_json(F.lit("[]"), SPANS)
+        lengths = F.transform(x["found"], lambda value, i: F.length(F.get(x["gaps"], i)) + F.length(value))
+        return let(
+            running(lengths, lambda a, b: a + b),
+            lambda ends: F.transform(
+                x["found"],
+                lambda value, i: F.struct(
+                    (F.get(ends, i) - F.length(value)).alias("start"), F.lit(rank).alias("rank"), F.get(ends, i).alias("end"),
+                    F.lit(kind).alias("kind"), value.alias("value"),
+                ),
+            ),
+        )
+
     found = let(
         F.struct(F.split(text, pattern, -1).alias("gaps"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found")), place
     )
-    return F.when(text.rlike(pattern), found).otherwise(none)
+    return F.when(text.rlike(pattern), found).otherwise(F.from_json(F.lit("[]"), SPANS))
 
 
 def format_spans(text: Column) -> Column:
@@ -121,16 +128,26 @@ def random_spans(text: Column, ratios: list[float]) -> Column:
     return F.filter(_matches(text, CANDIDATE, "random", len(FORMATS)), lambda s: mean(s["value"]) > MIN_RATIO)
 
 
+def _apart(spans: Column) -> Column:
+    """``spans``, ordered, without the random strings that overlap a fixed format.
+
+    A string overlaps one that starts before it if the furthest end so far lies behind its start, and one
+    that starts after it if the nearest start to come lies before its end.
+    """
+    fixed = lambda s: s["rank"] < len(FORMATS)
+    reached = running(F.transform(spans, lambda s: F.when(fixed(s), s["end"]).otherwise(0)), F.greatest)
+    backwards = F.transform(F.reverse(spans), lambda s: F.when(fixed(s), s["start"]).otherwise(2**31 - 1))
+    coming = F.reverse(running(backwards, F.least))
+    free = lambda x: lambda s, i: fixed(s) | ((F.get(x["reached"], i) <= s["start"]) & (F.get(x["coming"], i) >= s["end"]))
+    return let(F.struct(reached.alias("reached"), coming.alias("coming")), lambda x: F.filter(spans, free(x)))
+
+
 def secret_spans(text: Column, ratios: list[float]) -> Column:
     """All spans as (start, rank, end, kind, value), ordered; random strings that overlap a fixed
     format are left to it. A NULL text has none."""
     text = F.coalesce(text, F.lit(""))
-
-    def join(base: Column) -> Column:
-        more = F.filter(random_spans(text, ratios), lambda s: ~F.exists(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
-        return F.struct(base.alias("base"), F.sort_array(F.concat(base, more)).alias("all"))
-
-    return let(format_spans(text), join)
+    both = lambda base: F.struct(base.alias("base"), let(F.sort_array(F.concat(base, random_spans(text, ratios))), _apart).alias("all"))
+    return let(format_spans(text), both)
 
 
 def _listed(spans: Column) -> Column:
