@@ -18,14 +18,16 @@ from pulsewatch.llm.storage import let, written
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
 MEASURES = ("symbol_share", "dup_line_share", "repeat_share", "word_length")
-#: A limit is the group's median plus this many distances between its median and third quartile.
-FENCE = 8.0
-#: Values this close to the median are never unusual, so that uniform groups keep their documents.
-SLACK = {"symbol_share": 0.05, "dup_line_share": 0.5, "repeat_share": 0.3, "word_length": 4.0}
-#: Relative error of the sketches' quantiles.
-PRECISION = 0.02
-#: Groups with fewer documents use the merged sketches of their language.
-MIN_GROUP = 100
+#: A limit is the group's median plus this many distances from there to a higher quantile.
+FENCE = 12.0
+#: That quantile for each measure: texts up to it are usual. Repeats, absent from most texts, need a higher one.
+UPPER = {"symbol_share": 0.75, "dup_line_share": 0.9, "repeat_share": 0.9, "word_length": 0.75}
+#: A limit is at least so far above the median, for groups in which nearly all texts measure the same.
+GUARD = {"symbol_share": 0.03, "dup_line_share": 0.35, "repeat_share": 0.15, "word_length": 0.5}
+#: Relative error of the sketches' quantiles; it must be small beside the differences between quantiles of word lengths.
+PRECISION = 0.002
+#: The language's quantiles count as much as this many documents of the group itself.
+PRIOR_DOCS = 100
 MIN_WORDS = 50
 
 
@@ -96,15 +98,20 @@ def measured(docs: DataFrame, text: str, lang: str, source: str) -> DataFrame:
 
 
 def sketches(rows: DataFrame) -> DataFrame:
-    """Documents per language, source, measure and bucket. Sketches merge by adding counts."""
+    """Documents per language, source, measure and bucket, of those that no basic rule rejects. Sketches merge
+    by adding counts."""
     growth = (1 + PRECISION) / (1 - PRECISION)
     bucket = lambda v: F.when(v > 1e-6, F.ceil(F.log(v) / F.log(F.lit(growth)))).cast("int")
     each = F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), bucket(F.col(m)).alias("bucket")) for m in MEASURES]))
-    return rows.select("lang", "source", each.alias("e")).groupBy("lang", "source", "e.measure", "e.bucket").agg(F.count("*").alias("n"))
+    return rows.filter(~F.col("base_failed")).select("lang", "source", each.alias("e")).groupBy("lang", "source", "e.measure", "e.bucket").agg(F.count("*").alias("n"))
+
+
+def _by_measure(values: dict[str, float], measure: Column) -> Column:
+    return F.element_at(F.create_map(*[F.lit(x) for pair in values.items() for x in pair]), measure)
 
 
 def quantiles(sketch: DataFrame, by: list[str]) -> DataFrame:
-    """Median and third quartile of every measure for each group in ``by``."""
+    """Median and upper quantile of every measure for each group in ``by``."""
     growth = (1 + PRECISION) / (1 - PRECISION)
     merged = sketch.groupBy(*by, "measure", "bucket").agg(F.sum("n").alias("n"))
     group = Window.partitionBy(*by, "measure")
@@ -116,17 +123,21 @@ def quantiles(sketch: DataFrame, by: list[str]) -> DataFrame:
         F.coalesce(2 * F.pow(F.lit(growth), F.col("bucket")) / (growth + 1), F.lit(0.0)).alias("value"),
     )
     at = lambda q: F.min(F.when(F.col("upto") >= q * F.col("total"), F.col("value")))
-    return placed.groupBy(*by, "measure").agg(F.max("total").alias("total"), at(0.5).alias("q50"), at(0.75).alias("q75"))
+    upper = _by_measure(UPPER, F.col("measure"))
+    return placed.groupBy(*by, "measure").agg(F.max("total").alias("total"), at(F.lit(0.5)).alias("middle"), at(upper).alias("upper"))
 
 
 def limits(sketch: DataFrame) -> DataFrame:
-    """One row per language and source with the highest usual value of every measure."""
+    """One row per language and source with the highest usual value of every measure.
+
+    The fewer documents a group has, the closer its quantiles are drawn to those of its language.
+    """
     own = quantiles(sketch, ["lang", "source"]).alias("own")
     wide = quantiles(sketch, ["lang"]).alias("wide")
     both = own.join(wide, F.col("own.lang").eqNullSafe(F.col("wide.lang")) & (F.col("own.measure") == F.col("wide.measure")))
-    pick = lambda c: F.when(F.col("own.total") >= MIN_GROUP, F.col(f"own.{c}")).otherwise(F.col(f"wide.{c}"))
-    slack = F.element_at(F.create_map(*[F.lit(x) for pair in SLACK.items() for x in pair]), F.col("own.measure"))
-    limit = pick("q50") + F.greatest(FENCE * (pick("q75") - pick("q50")), slack)
+    weight = F.col("own.total") / (F.col("own.total") + PRIOR_DOCS)
+    drawn = lambda c: weight * F.col(f"own.{c}") + (1 - weight) * F.col(f"wide.{c}")
+    limit = drawn("middle") + F.greatest(FENCE * (drawn("upper") - drawn("middle")), _by_measure(GUARD, F.col("own.measure")))
     return (
         both.select("own.lang", "own.source", "own.measure", limit.alias("limit"))
         .groupBy("lang", "source")
@@ -149,7 +160,8 @@ def judge(docs: DataFrame, text: str = "text", lang: str = "lang", source: str =
 
     Returns ``doc`` (a struct of the original columns, so none can clash), the counts, the
     measures, their limits, ``base_failed`` and ``kept``. Texts that are NULL or have under 50
-    words fail; NULL languages and sources form groups of their own.
+    words fail; NULL languages and sources form groups of their own. A group in which every text breaks
+    a basic rule has no limits.
     """
     rows = written(measured(docs, text, lang, source), "quality-measures")
     return judged(rows, written(limits(sketches(rows)), "quality-limits"))
