@@ -33,16 +33,48 @@ NOTICES = {
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation.",
     ],
+    "lgpl": [
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation.",
+    ],
+    "agpl": [
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation.",
+    ],
+    "mpl": [
+        "Licensed under the Mozilla Public License, Version 2.0.",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    ],
+    "isc": [
+        "Released under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ],
     "bsd": [
         "Released under the BSD License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met.",
     ],
-    "cc-by-nc": [
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
-    ],
     "cc-by": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
+    "cc-by-sa": ["Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
+    "cc-by-nd": ["Licensed under CC BY-ND 4.0.", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."],
+    "cc-by-nc": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
+    "cc-by-nc-sa": [
+        "Licensed under CC BY-NC-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+    ],
+    "cc-by-nc-nd": [
+        "Licensed under CC BY-NC-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
+    ],
 }
+#: Notices of licences that belong to no family: of each pair, the first is trained on as unknown and the second
+#: is held out for the threshold.
+OTHERS = [
+    ("Licensed under the Eclipse Public License, Version 2.0.", "Licensed under the European Union Public Licence, Version 1.2."),
+    ("Released under the Boost Software License.", "Released under the Artistic License."),
+    ("Released under the zlib License.", "Released under the PostgreSQL License."),
+    ("This work is licensed under the SIL Open Font License, version 1.1.", "This work is licensed under the GNU Free Documentation License, version 1.3."),
+    ("This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0.", "This file is subject to the terms of the Common Development and Distribution License."),
+]
 FAMILIES = list(NOTICES)
 #: Share of a notice's word pairs that its place in a text must hold, and how much longer than the
 #: notice the place may be.
@@ -95,6 +127,14 @@ def stretches(texts: pa.Array, shift: int = 0) -> Stretches:
     )
 
 
+class Notice(NamedTuple):
+    text: int
+    family: int
+    begin: int  # first word
+    end: int
+    pairs: int  # word pairs that it shares with the known notice
+
+
 class Classifier(NamedTuple):
     features: np.ndarray  # sorted hashes
     weights: np.ndarray  # (features + 1, families + 1); the last row is the bias, the last class is ordinary
@@ -119,9 +159,14 @@ class Classifier(NamedTuple):
         """Family number of each row, -1 for unknown."""
         p = _softmax(x @ self.weights)[:, :-1]
         best = p.argmax(1)
+        own, other = self.compared(x, best)
+        return np.where((p.max(1) >= self.threshold) & (own >= SHARED) & (own >= other), best, -1)
+
+    def compared(self, x: np.ndarray, family: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The largest share that each row has of a notice of its ``family``, and of any other notice."""
         shared = (x[:, :-1] @ self.pairs.T) / self.pairs.sum(1)
-        own = np.where(self.family[None, :] == best[:, None], shared, 0).max(1, initial=0)
-        return np.where((p.max(1) >= self.threshold) & (own >= SHARED), best, -1)
+        mine = self.family[None, :] == family[:, None]
+        return np.where(mine, shared, 0).max(1, initial=0), np.where(mine, 0, shared).max(1, initial=0)
 
     def numbers(self, hashes: np.ndarray) -> np.ndarray:
         """Feature number of each hash, -1 for unknown."""
@@ -142,8 +187,8 @@ class Classifier(NamedTuple):
             yield int(best[0]), int(best[-1]) + 2
             at = at[(at < best[0]) | (at > best[-1])]
 
-    def notices(self, found: Stretches) -> Iterator[tuple[int, int, int, int]]:
-        """(text, family number, first word, end) of the notices in each stretch."""
+    def notices(self, found: Stretches) -> Iterator[Notice]:
+        """The notices in each stretch."""
         rows, x = self.presence(found)
         likely = (x[:, :-1] @ self.pairs.T) / self.pairs.sum(1) >= SHARED
         for row in np.flatnonzero(likely.any(1)):
@@ -156,20 +201,28 @@ class Classifier(NamedTuple):
             for features, (a, b) in zip(own, spans):
                 present = np.concatenate([single[a:b], double[a : b - 1]])
                 features[present[present >= 0]] = 1
-            for family, (a, b) in zip(self.families(own), spans):
+            families = self.families(own)
+            held = np.where(self.family[None, :] == families[:, None], own[:, :-1] @ self.pairs.T, 0).max(1, initial=0)
+            for family, pairs, (a, b) in zip(families, held, spans):
                 if family >= 0:
-                    yield int(found.text[rows[row]]), int(family), int(head + a), int(head + b)
-
-
-def merged(notices: list[tuple[int, int, int, int]]) -> list[tuple[int, int, int, int]]:
-    """Overlapping finds of the same family in a text made one; ordered by place."""
-    out: list[tuple[int, int, int, int]] = []
-    for text, family, begin, end in sorted(notices):
-        if out and out[-1][:2] == (text, family) and begin < out[-1][3]:
-            out[-1] = (*out[-1][:3], max(end, out[-1][3]))
+                    yield Notice(int(found.text[rows[row]]), int(family), int(head + a), int(head + b), int(pairs))
+
+
+def merged(notices: list[Notice]) -> list[Notice]:
+    """The notices by place, each once: overlapping finds of one family are made one, and of two families the
+    find that holds more of its notice stays."""
+    out: list[Notice] = []
+    for notice in sorted(notices, key=lambda n: (n.begin, n.end)):
+        while out and notice.begin < out[-1].end:
+            last = out[-1]
+            if last.family == notice.family:
+                notice = notice._replace(begin=last.begin, end=max(last.end, notice.end), pairs=max(last.pairs, notice.pairs))
+            elif last.pairs >= notice.pairs:
+                break
+            out.pop()
         else:
-            out.append((text, family, begin, end))
-    return sorted(out, key=lambda notice: notice[2])
+            out.append(notice)
+    return out
 
 
 def _softmax(z: np.ndarray) -> np.ndarray:
@@ -177,24 +230,23 @@ def _softmax(z: np.ndarray) -> np.ndarray:
     return p / p.sum(1, keepdims=True)
 
 
-def varied_notices(copies: int = 60) -> tuple[list[str], list[int]]:
-    """Labelled samples: the notices with a few words left out or swapped for others."""
+def varied(notices: list[str], copies: int = 60) -> list[str]:
+    """The notices, each followed by copies with a few words left out or swapped for others, version numbers
+    more often than the rest."""
     rng = np.random.default_rng(0)
-    texts, labels = [], []
-    for number, notices in enumerate(NOTICES.values()):
-        for notice in notices:
-            for _ in range(copies):
-                words = np.array(notice.split(), object)
-                words[rng.random(len(words)) < 0.08] = "other"
-                texts.append(" ".join(words[rng.random(len(words)) > 0.08]))
-                labels.append(number)
-            texts.append(notice)
-            labels.append(number)
-    return texts, labels
+    texts = []
+    for notice in notices:
+        texts.append(notice)
+        for _ in range(copies):
+            words = np.array(notice.split(), object)
+            words[rng.random(len(words)) < np.where([any(map(str.isdigit, w)) for w in words], 0.4, 0.08)] = "other"
+            texts.append(" ".join(words[rng.random(len(words)) > 0.08]))
+    return texts
 
 
 def train(ordinary: list[str], turns: int = 300) -> Classifier:
-    """Fit on varied notices and ``ordinary`` paragraphs; a fifth of both sets the threshold."""
+    """Fit on varied notices, ``ordinary`` paragraphs and other licences. A fifth of the samples and all copies of
+    the licences held out set the threshold. Copies that have lost what tells their family from another are left out."""
     notices = [(number, text) for number, group in enumerate(NOTICES.values()) for text in group]
     known = stretches(pa.array([text for _, text in notices]))
     features = np.unique(known.feature)
@@ -203,16 +255,22 @@ def train(ordinary: list[str], turns: int = 300) -> Classifier:
     pairs[known.text[known.stretch], np.searchsorted(features, known.feature)] = 1
     pairs[:, np.isin(features, words)] = 0
     blank = Classifier(features, np.zeros((len(features) + 1, len(FAMILIES) + 1), np.float32), 0.5, pairs, np.array([n for n, _ in notices]))
-    texts, labels = varied_notices()
+    texts = varied([text for _, text in notices])
+    labels = np.repeat([number for number, _ in notices], len(texts) // len(notices)).tolist()
+    unseen = varied([second for _, second in OTHERS])
     rng = np.random.default_rng(1)
     # fragments of notices are ordinary too: a few of their words in a row say nothing
     scraps = [" ".join(rng.permutation(text.split())[:4]) for text in texts[::3]]
-    samples = pa.array([*texts, *(" ".join(t.split()) for t in ordinary), *scraps], pa.string())
+    samples = pa.array([*texts, *(" ".join(t.split()) for t in ordinary), *scraps, *varied([first for first, _ in OTHERS]), *unseen], pa.string())
     labels = np.array(labels + [len(FAMILIES)] * (len(samples) - len(labels)))
     found = stretches(samples)
     rows, x = blank.presence(found)
-    x, y = x[:, :], labels[found.text[rows]]
-    held = rng.random(len(x)) < 0.2
+    sample = found.text[rows]
+    own, other = blank.compared(x, labels[sample])
+    clear = (labels[sample] == len(FAMILIES)) | (own > other)
+    sample, x = sample[clear], x[clear]
+    y = labels[sample]
+    held = (rng.random(len(x)) < 0.2) | (sample >= len(samples) - len(unseen))
     w, goal = np.zeros(blank.weights.shape), np.eye(len(FAMILIES) + 1)[y]
     for _ in range(turns):
         p = _softmax(x[~held] @ w)
@@ -237,8 +295,8 @@ def licence_notices(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
             listed: list[list[dict]] = [[] for _ in range(batch.num_rows)]
             for start, end in blocks(batch.column(1)):
                 both = [stretches(batch.column(1)[start:end], shift) for shift in (0, STRETCH // 2)]
-                for text, family, begin, _ in merged([notice for found in both for notice in model.notices(found)]):
-                    listed[start + text].append({"paragraph": int(both[0].line[begin]), "family": FAMILIES[family]})
+                for n in merged([notice for found in both for notice in model.notices(found)]):
+                    listed[start + n.text].append({"paragraph": int(both[0].line[n.begin]), "family": FAMILIES[n.family]})
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(listed, kind)], ["id", "notices"])
 
     kind = docs.schema[key].dataType.simpleString()
