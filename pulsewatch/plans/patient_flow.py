@@ -6,6 +6,8 @@ Each job takes (spark, data_dir) and returns a DataFrame; ``data_dir`` holds ``e
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -14,15 +16,19 @@ from pyspark.sql import functions as F
 
 from pulsewatch.functions import parse_iso_datetime
 from pulsewatch.functions.timeparse import seconds_between
-from pulsewatch.operators.sequence import carry, next_values, running_sum, runs, sequence_rows
+from pulsewatch.operators.alerts import alert_periods
+from pulsewatch.operators.sequence import carry, next_values, pin, running_sum, runs, sequence_rows
 from pulsewatch.plans import ed_jobs
-from pulsewatch.plans.visits import LWBS_OUTCOME
-from pulsewatch.sources.tables import read_table
+from pulsewatch.plans.visits import LWBS_OUTCOME, WAIT, monitoring_series, score_visits
+from pulsewatch.session import new_run_dir
+from pulsewatch.sources.tables import SnapshotTable, read_table
 
 #: A longer wait is a recording error.
 LONGEST_WAIT = 1440
 #: Hours within which a patient who comes back belongs to the same episode.
 RETURN_HOURS = 72
+#: Limits of the rolling wait, in minutes, that a review compares.
+WAIT_LIMITS = (60.0, 80.0, 100.0, 120.0, 140.0, 160.0, 180.0)
 
 
 def _visits(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -59,6 +65,39 @@ def alert_impact_by_hospital(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def alert_limit_review(spark: SparkSession, data_dir: str, limits: Sequence[float] = WAIT_LIMITS) -> DataFrame:
+    """What each limit of the rolling wait would have meant for every hospital: alert periods, their minutes, and
+    how many of the patients who left unseen came during one.
+
+    One pass over the monitoring series finds the periods of all limits. Patients and periods are then put into
+    one order by hospital and time, in which each limit's latest period is carried on to the patients after it.
+    """
+    by = ("hospital_id",)
+    series = pin(monitoring_series(score_visits(read_table(spark, data_dir, "ed_visits"), by), by))
+    tiers = {str(i): F.col(WAIT) > F.lit(float(limit)) for i, limit in enumerate(limits)}
+    periods = alert_periods(series, tiers, "visit_datetime", "visit_id", by).checkpoint()
+    starts = periods.filter("period_start < period_end").select("hospital_id", "tier", "period_end", F.col("period_start").alias("at"), F.col("first_visit_id").alias("id"))
+    left = _visits(spark, data_dir, "hospital_id", "outcome").filter(_left_unseen())
+    left = left.select("hospital_id", F.lit("").alias("tier"), F.col("visit_datetime").alias("at"), F.col("visit_id").alias("id"))
+    both = starts.withColumn("is_visit", F.lit(False)).unionByName(left.withColumn("is_visit", F.lit(True)), allowMissingColumns=True)
+    seq = sequence_rows(both, ["hospital_id", "at", "is_visit", "tier", "id"])
+    seq = carry(seq, {f"alert{i}": F.when(F.col("tier") == i, F.struct("hospital_id", "period_end")) for i in tiers})
+    inside = [F.when((F.col(f"alert{i}.hospital_id") == F.col("hospital_id")) & (F.col("at") < F.col(f"alert{i}.period_end")), F.lit(i)) for i in tiers]
+    micros = F.timestamp_diff("MICROSECOND", F.col("period_start"), F.col("period_end"))
+    parts = [
+        series.df.select("hospital_id").distinct().select("hospital_id", F.explode(F.array(*map(F.lit, tiers))).alias("tier")),
+        periods.select("hospital_id", "tier", F.lit(1).alias("period"), micros.alias("micros")),
+        seq.df.filter("is_visit").select("hospital_id", F.explode(F.array_compact(F.array(*inside))).alias("tier"), F.lit(1).alias("caught")),
+    ]
+    every = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    limit = F.element_at(F.array(*[F.lit(float(x)) for x in limits]), F.col("tier").cast("int") + 1)
+    return every.groupBy("hospital_id", limit.alias("wait_limit")).agg(
+        F.count("period").alias("alert_periods"),
+        (F.coalesce(F.sum("micros"), F.lit(0)) / 60e6).alias("alert_minutes"),
+        F.count("caught").alias("lwbs_in_alert"),
+    )
+
+
 def patients_waiting_peak(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most patients waiting at once in each hospital on each day on which somebody waited, when that was
     first so, and the minutes that all patients waited on that day.
@@ -170,3 +209,27 @@ def wait_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
         return pd.DataFrame(rows, columns=["hospital_id", "level_start", "level_end", "days", "wait_level"])
 
     return days.groupBy("hospital_id").applyInPandas(levels, "hospital_id bigint, level_start date, level_end date, days bigint, wait_level double")
+
+
+def patient_flow_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The whole patient-flow review: writes every output below ``out_dir`` and returns one row per hospital.
+
+    Visits are freed of repeated deliveries once; each output is the job of the same name over them. Running
+    again replaces the outputs.
+    """
+    out_dir = out_dir or new_run_dir(spark, "patient_flow_run")
+    own = new_run_dir(spark, "patient_flow_visits")
+    read_table(spark, data_dir, "ed_visits").dropDuplicates(["visit_id"]).write.parquet(f"{own}/ed_visits.parquet")
+    tables = {}
+    for job in (patients_waiting_peak, return_visit_episodes, left_unseen_curve, wait_change_points, alert_impact_by_hospital):
+        table = SnapshotTable(spark, f"{out_dir}/{job.__name__}")
+        table.commit(job(spark, own))
+        tables[job.__name__] = table.read()
+    counts = {
+        "visits": read_table(spark, own, "ed_visits").groupBy("hospital_id").agg(F.count("*").alias("visits"), F.count_if(_left_unseen()).alias("left_unseen")),
+        "peak_waiting": tables["patients_waiting_peak"].groupBy("hospital_id").agg(F.max("peak_waiting").alias("peak_waiting")),
+        "return_episodes": tables["return_visit_episodes"].groupBy(F.col("first_hospital_id").alias("hospital_id")).agg(F.count("*").alias("return_episodes")),
+        "wait_levels": tables["wait_change_points"].groupBy("hospital_id").agg(F.count("*").alias("wait_levels")),
+    }
+    every = reduce(lambda a, b: a.join(b, "hospital_id", "left"), counts.values())
+    return every.select("hospital_id", "visits", "left_unseen", *[F.coalesce(c, F.lit(0)).alias(c) for c in list(counts)[1:]])

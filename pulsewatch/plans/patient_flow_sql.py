@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) stating what the patient-flow jobs return."""
 
-from pulsewatch.plans.ed_sql import ALERT_PERIODS_BY_HOSPITAL_SQL, PARSED_VISITS_CTE
+from pulsewatch.plans.ed_sql import ALERT_PERIODS_BY_HOSPITAL_SQL, PARSED_VISITS_CTE, SCORED_VISITS_BY_HOSPITAL_CTE
 
 ALERT_IMPACT_BY_HOSPITAL_SQL = (
     "WITH "
@@ -80,3 +80,31 @@ SELECT patient_id, arg_min(visit_id, (visit_datetime, visit_id)) AS first_visit_
   bool_or(coalesce(left_without_being_seen_flag = 1, false) AND NOT is_last) AS returned_after_leaving
 FROM f GROUP BY patient_id, episode HAVING count(*) > 1"""
 )
+
+ALERT_LIMIT_REVIEW_SQL = (
+    "WITH "
+    + SCORED_VISITS_BY_HOSPITAL_CTE
+    + r""",
+limits(wait_limit) AS (VALUES (60.0::DOUBLE), (80.0), (100.0), (120.0), (140.0), (160.0), (180.0)),
+following AS (
+  SELECT *, lead(visit_datetime) OVER w AS next_datetime, row_number() OVER w AS sp
+  FROM series WINDOW w AS (PARTITION BY hospital_id ORDER BY visit_datetime, visit_id)
+),
+alerting AS (
+  SELECT *, sp - row_number() OVER (PARTITION BY hospital_id, wait_limit ORDER BY sp) AS island
+  FROM following JOIN limits ON rolling_avg_wait_time > wait_limit WHERE next_datetime IS NOT NULL
+),
+alerts AS (
+  SELECT hospital_id, wait_limit, min(visit_datetime) AS a, max(next_datetime) AS b FROM alerting GROUP BY hospital_id, wait_limit, island
+),
+spent AS (
+  SELECT hospital_id, wait_limit, count(*) AS n, sum(epoch_us(b) - epoch_us(a)) / 60e6 AS minutes FROM alerts GROUP BY ALL
+),
+caught AS (
+  SELECT hospital_id, wait_limit, count(DISTINCT visit_id) AS n FROM alerts JOIN flagged v USING (hospital_id)
+  WHERE v.left_without_being_seen_flag = 1 AND a <= v.visit_datetime AND v.visit_datetime < b GROUP BY ALL
+)
+SELECT hospital_id, wait_limit, coalesce(spent.n, 0) AS alert_periods, coalesce(minutes, 0)::DOUBLE AS alert_minutes, coalesce(caught.n, 0) AS lwbs_in_alert
+FROM (SELECT DISTINCT hospital_id FROM series) CROSS JOIN limits
+LEFT JOIN spent USING (hospital_id, wait_limit) LEFT JOIN caught USING (hospital_id, wait_limit)"""
+)

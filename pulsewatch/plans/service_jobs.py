@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pulsewatch.functions import nonzero_ratio
 from pulsewatch.functions.timeparse import hour_start, seconds_between
 from pulsewatch.operators import stats
-from pulsewatch.operators.sequence import carry, next_values, pin, runs, sequence_rows
+from pulsewatch.operators.sequence import carry, next_values, pin, prefix_counts, running_sum, runs, sequence_rows
 from pulsewatch.plans import quality
 from pulsewatch.plans import services as S
 from pulsewatch.session import new_run_dir
@@ -137,6 +137,32 @@ def service_rolling_assessment(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def service_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alert periods of any services that share a moment, directly or through others, joined into incidents.
+
+    Starts and ends of all periods are put into one order by time, starts first. A running count tells how many
+    periods are open; where none is left, an incident has ended.
+    """
+    alerts = service_rolling_assessment(spark, data_dir).filter("alert_id IS NOT NULL")
+    errors = S.distinct_samples(_metrics(spark, data_dir)).select("sample_id", "errors")
+    periods = alerts.join(errors, "sample_id").groupBy("service", "alert_id", "alert_start", "alert_end").agg(F.sum("errors").alias("errors"))
+    moment = lambda at, is_end: F.struct(F.col(at).alias("at"), F.lit(is_end).alias("is_end"), F.lit(-1 if is_end else 1).cast("long").alias("change"))
+    moments = periods.select("service", "alert_id", "errors", F.inline(F.array(moment("alert_start", False), moment("alert_end", True))))
+    seq = running_sum(sequence_rows(moments, ["at", "is_end", "alert_id"], dedupe=False), "change", "alerts_open")
+    begun = F.when(~F.col("is_end"), F.struct("at", "service"))
+    incidents = prefix_counts(seq, {"incident": F.col("alerts_open") == 0}).df.groupBy("incident").agg(
+        F.min("at").alias("incident_start"),
+        F.max("at").alias("incident_end"),
+        F.min(begun).alias("first"),
+        F.array_sort(F.collect_set("service")).alias("services"),
+        F.count(begun).alias("alert_periods"),
+        F.coalesce(F.sum(F.when(~F.col("is_end"), F.col("errors"))), F.lit(0)).alias("failed_requests"),
+    )
+    return incidents.select(
+        "incident_start", "incident_end", F.col("first.service").alias("first_service"), "services", "alert_periods", "failed_requests"
+    )
+
+
 def edge_origin_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every anomalous edge sample, the services whose latest rolling state was DEGRADED.
 

@@ -197,6 +197,20 @@ SELECT t.sample_id, t.svc AS service, t.observed_at, t.rolling_error_rate, t.rol
 FROM states t LEFT JOIN spans p ON p.sample_id = t.sample_id LEFT JOIN alerts a ON a.svc = p.svc AND a.run = p.run"""
 )
 
+SERVICE_INCIDENTS_SQL = f"""
+WITH periods AS (
+  SELECT s.service, s.alert_id, s.alert_start AS a, s.alert_end AS b, coalesce(sum(m.errors), 0) AS errors
+  FROM ({SERVICE_ROLLING_ASSESSMENT_SQL}) s JOIN (SELECT DISTINCT sample_id, errors FROM service_metrics) m USING (sample_id)
+  WHERE s.alert_id IS NOT NULL GROUP BY ALL
+),
+marked AS (
+  SELECT *, coalesce(a > max(b) OVER (ORDER BY a, alert_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true) AS fresh FROM periods
+),
+numbered AS (SELECT *, sum(fresh::INT) OVER (ORDER BY a, alert_id) AS incident FROM marked)
+SELECT min(a) AS incident_start, max(b) AS incident_end, arg_min(service, (a, service)) AS first_service,
+  list(DISTINCT service ORDER BY service) AS services, count(*) AS alert_periods, sum(errors)::BIGINT AS failed_requests
+FROM numbered GROUP BY incident"""
+
 EDGE_ORIGIN_CONTEXT_SQL = (
     "WITH "
     + _ROLLING_STATES

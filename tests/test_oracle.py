@@ -26,8 +26,9 @@ SERVICE = [
     "service_anomaly_reasons", "service_throughput", "service_drift", "service_rolling_signals",
     "metrics_quality_report", "metrics_scan", "metrics_interval_merge", "run_counts", "host_reporting_gaps", "host_failure_state",
     "service_request_drops", "service_rolling_assessment", "edge_origin_context", "service_monitoring_run",
+    "service_incidents",
 ]
-FLOW = ["alert_impact_by_hospital", "patients_waiting_peak", "left_unseen_curve", "return_visit_episodes"]
+FLOW = ["alert_impact_by_hospital", "patients_waiting_peak", "left_unseen_curve", "return_visit_episodes", "alert_limit_review"]
 DATASETS = ["sf0.001", "odd"]
 
 

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from pulsewatch.operators.sequence import carry, next_values, running_sum, runs, sequence_rows
 from pulsewatch.plans import patient_flow
-from tests.oracle import duck
+from pulsewatch.sources.tables import SnapshotTable
+from tests.oracle import assert_same_rows, duck, rows_of_spark
 
 
 @settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -92,3 +93,21 @@ def test_exactly_72_hours_is_a_return(spark, tmp_path):
     got = sorted(tuple(r) for r in patient_flow.return_visit_episodes(spark, _write(spark, tmp_path / "b", rows)).collect())
     day = lambda d, h: dt.datetime(2025, 7, d, h)
     assert got == [(1, 1, 7, day(1, 10), day(4, 10), 2, 2, True), (2, 4, 8, day(7, 11), day(7, 12), 2, 1, False)]
+
+
+def test_run_writes_what_the_single_jobs_return(spark, data_root, tmp_path):
+    data_dir, out = os.path.join(data_root, "odd"), str(tmp_path / "run")
+    if not os.path.isdir(data_dir):
+        data_dir = os.path.join(os.path.dirname(data_root.rstrip("/")), "odd")
+    if not os.path.isdir(data_dir):
+        data_dir = os.path.join(data_root, "sf0.001")
+    for _ in range(2):
+        rows = {r["hospital_id"]: r for r in patient_flow.patient_flow_run(spark, data_dir, out).collect()}
+    for job in ("patients_waiting_peak", "return_visit_episodes", "left_unseen_curve", "wait_change_points", "alert_impact_by_hospital"):
+        written = SnapshotTable(spark, f"{out}/{job}").read()
+        assert_same_rows(rows_of_spark(written), rows_of_spark(getattr(patient_flow, job)(spark, data_dir)))
+    want = duck(data_dir).execute(
+        "SELECT hospital_id, count(DISTINCT visit_id), count(DISTINCT visit_id) FILTER (WHERE outcome = 'Left Without Being Seen') FROM ed_visits GROUP BY 1"
+    ).fetchall()
+    assert {h: (r["visits"], r["left_unseen"]) for h, r in rows.items()} == {h: (n, left) for h, n, left in want}
+    assert sum(r["return_episodes"] for r in rows.values()) == patient_flow.return_visit_episodes(spark, data_dir).count()
