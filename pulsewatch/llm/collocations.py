@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from pulsewatch.llm.keyfilter import key_filter, passes
 from pulsewatch.llm.storage import written
-from pulsewatch.llm.wordarrays import Words, blocks, mix, text_buffers, words_of
+from pulsewatch.llm.wordarrays import Words, blocks, merged_counts, mix, text_buffers, words_of
 
 #: Phrases have at most this many words and occur at least so often.
 LONGEST, LEAST = 4, 30
@@ -33,8 +33,10 @@ _BREAKS[[ord(c) for c in ".,;:!?\n\v\f\r"]] = True
 _WORD = ~_BREAKS
 _WORD[[ord(" "), ord("\t")]] = False
 _GOLD = np.uint64(0x9E3779B97F4A7C15)
-#: Bits of a key that are counted: enough to tell a trillion phrases apart, and fewer to shuffle.
-_COUNTED = np.uint64((1 << 40) - 1)
+#: Bits of a key that are counted: enough to tell a trillion phrases apart. The upper ones are its group, the lower ones fit an int.
+_COUNTED, _LOWER = np.uint64((1 << 40) - 1), 26
+#: Different keys that a task adds up before it hands them on.
+_HELD = 4_000_000
 
 
 class Phrases:
@@ -79,19 +81,42 @@ class Phrases:
             yield self.languages[text], " ".join(prefix), word
 
 
+def _grouped(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """One row per group of sorted ``keys``, which takes half the space of a row per key."""
+    groups = keys >> np.uint64(_LOWER)
+    own, first = np.unique(groups, return_index=True)
+    offsets = np.append(first, len(keys)).astype(np.int32)
+    lower = (keys & np.uint64((1 << _LOWER) - 1)).astype(np.int32)
+    lists = [pa.ListArray.from_arrays(offsets, pa.array(x)) for x in (lower, counts)]
+    return pa.RecordBatch.from_arrays([pa.array(own.view(np.int64)), *lists], ["group", "lower", "n"])
+
+
 def frequent_keys(docs: DataFrame, filters: Sequence[np.ndarray] = ()) -> np.ndarray:
     """A filter that passes the keys of all frequent phrases one word longer than those ``filters`` know, and few others."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, np.ndarray]] = []
+        waiting = 0
         for batch in batches:
             for start, end in blocks(batch.column(0)):
                 found = Phrases(*(column.slice(start, end - start) for column in batch.columns))
                 *_, (good, key) = found.likely(filters)
-                keys, n = np.unique(key[good] & _COUNTED, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
-
-    counts = docs.mapInArrow(rows, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
-    return key_filter(counts.filter(F.col("n") >= LEAST))
+                held.append(np.unique(key[good] & _COUNTED, return_counts=True))
+                waiting += len(held[-1][0])
+                if waiting > _HELD:
+                    held = [merged_counts(*zip(*held))]
+                    waiting = len(held[0][0])
+                    if waiting > _HELD // 2:
+                        yield _grouped(*held[0])
+                        held, waiting = [], 0
+        if held:
+            yield _grouped(*merged_counts(*zip(*held)))
+
+    groups = docs.mapInArrow(rows, "group bigint, lower array<int>, n array<bigint>").repartition("group")
+    # Rows are already dealt out by group, so counting the keys of each group needs no other shuffle.
+    counts = groups.select("group", F.inline(F.arrays_zip("lower", "n"))).groupBy("group", "lower").agg(F.sum("n").alias("n"))
+    key = F.shiftleft("group", _LOWER) + F.col("lower")
+    return key_filter(counts.filter(F.col("n") >= LEAST).select(key.alias("key")))
 
 
 def stripes(docs: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ represented by 64-bit hashes of their bytes; equal words have equal hashes in ev
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -109,3 +109,9 @@ def blocks(texts: pa.Array, most: int = BLOCK_BYTES) -> Iterator[tuple[int, int]
         end = max(at + 1, int(np.searchsorted(total, total[at] + most, "right")) - 1)
         yield at, min(end, len(texts))
         at = end
+
+
+def merged_counts(keys: Sequence[np.ndarray], counts: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The different ``keys`` in order, each with the sum of its ``counts``."""
+    own, where = np.unique(np.concatenate(keys), return_inverse=True)
+    return own, np.bincount(where, np.concatenate(counts), len(own)).astype(np.int64)
