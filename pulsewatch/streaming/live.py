@@ -48,12 +48,21 @@ METRICS_STREAM_SCHEMA = _struct(METRICS_SCHEMA)
 DEDUP_HORIZON = "1 hour"
 
 
-def visit_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
-    return spark.readStream.schema(VISIT_STREAM_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
+def _arrivals(spark: SparkSession, schema: T.StructType, source_dir: str, files_per_batch: int | None) -> DataFrame:
+    """The files of ``source_dir`` as a stream. A batch takes all files that came since the last one, or at
+    most ``files_per_batch``: work that each batch repeats then doesn't grow with the number of files."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source_dir)
 
 
-def metrics_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
-    return spark.readStream.schema(METRICS_STREAM_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
+def visit_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    return _arrivals(spark, VISIT_STREAM_SCHEMA, source_dir, files_per_batch)
+
+
+def metrics_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    return _arrivals(spark, METRICS_STREAM_SCHEMA, source_dir, files_per_batch)
 
 
 def event_time(df: DataFrame, col: str, out: str) -> DataFrame:
