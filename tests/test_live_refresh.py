@@ -82,3 +82,18 @@ def test_moved_visit_changes_the_status_of_both_hospitals(spark):
     refresh(spark.createDataFrame([_visit(59, 1, 59, 100)], COLUMNS), 1)  # was the latest of hospital 2
     rows = refresh.output.read().select("hospital_id", "visit_id").collect()
     assert {r["hospital_id"]: r["visit_id"] for r in rows} == {1: 59, 2: 57}
+
+
+def test_files_that_arrive_together_update_the_status_in_one_batch(spark, tmp_path):
+    source, batches = str(tmp_path / "in"), []
+    refresh = live.hospital_status_refresh(spark, str(tmp_path / "curated"), str(tmp_path / "out"))
+
+    def noted(batch, batch_id):
+        batches.append(batch_id)
+        refresh(batch, batch_id)
+
+    visits = spark.createDataFrame([_visit(i, 1 + i % 2, i, i + 1) for i in range(60)], COLUMNS)
+    visits.repartition(3).write.parquet(source)
+    live.start_refresh(live.visit_stream(spark, source), noted, str(tmp_path / "checkpoint")).awaitTermination()
+    assert batches == [0]
+    assert {r["hospital_id"]: r["visit_id"] for r in refresh.output.read().collect()} == {1: 58, 2: 59}
