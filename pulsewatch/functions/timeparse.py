@@ -33,10 +33,12 @@ def parse_iso_datetime(col: Column, fmt: str | None = None) -> Column:
 
 
 def utc_instant(clock: Column) -> Column:
-    """The instant at which a UTC clock shows ``clock`` (``timestamp_ntz``)."""
-    seconds = F.expr("CAST(0 AS DECIMAL(16, 6))") + F.date_part(F.lit("SECONDS"), clock)
-    parts = [f(clock) for f in (F.year, F.month, F.dayofmonth, F.hour, F.minute)]
-    return F.make_timestamp(*parts, seconds, F.lit("UTC"))
+    """The instant at which a UTC clock shows ``clock`` (``timestamp_ntz``).
+
+    Uses ``clock`` once: filters repeat the expression behind a column for every use of it.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_seconds((clock - epoch).cast("decimal(20,6)"))
 
 
 def utc_wall_clock(instant: Column) -> Column:

@@ -28,6 +28,12 @@ def test_clock_changes_do_not_move_hours(spark, clock):
     assert row[2] == int(want.replace(tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
 
 
+def test_instant_reads_its_clock_once(spark):
+    """Filters repeat the expression behind a column, so each further use would parse a text again."""
+    plan = spark.range(1).select(F.lit(None).cast("timestamp_ntz").alias("shown")).select(utc_instant(F.col("shown")).alias("at"))
+    assert plan._jdf.queryExecution().logical().expressions().mkString().count("shown") == 1
+
+
 def test_daily_verdicts_count_samples_that_arrive_last(spark, tmp_path):
     """The newer half is delivered first; after a restart the older half still counts."""
     day = dt.datetime(2025, 7, 1)
