@@ -29,11 +29,19 @@ LONGEST_WAIT = 1440
 RETURN_HOURS = 72
 #: Limits of the rolling wait, in minutes, that a review compares.
 WAIT_LIMITS = (60.0, 80.0, 100.0, 120.0, 140.0, 160.0, 180.0)
+#: What the jobs of the whole review read of a visit.
+RUN_COLUMNS = ("visit_id", "hospital_id", "patient_id", "visit_date", "urgency", "outcome", "wait_min", "satisfaction", "nurse_ratio")
 
 
-def _visits(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+def _distinct(spark: SparkSession, data_dir: str, distinct: bool) -> DataFrame:
+    """Each visit once; with ``distinct`` the table already holds no copies, so none are looked for."""
+    visits = read_table(spark, data_dir, "ed_visits")
+    return visits if distinct else visits.dropDuplicates(["visit_id"])
+
+
+def _visits(spark: SparkSession, data_dir: str, *columns: str, distinct: bool = False) -> DataFrame:
     """Distinct visits with a readable ``visit_datetime``."""
-    visits = read_table(spark, data_dir, "ed_visits").dropDuplicates(["visit_id"])
+    visits = _distinct(spark, data_dir, distinct)
     return visits.select("visit_id", parse_iso_datetime(F.col("visit_date")).alias("visit_datetime"), *columns).filter("visit_datetime IS NOT NULL")
 
 
@@ -41,7 +49,7 @@ def _left_unseen() -> Column:
     return F.col("outcome") == F.lit(LWBS_OUTCOME)
 
 
-def alert_impact_by_hospital(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_impact_by_hospital(spark: SparkSession, data_dir: str, distinct: bool = False) -> DataFrame:
     """Waits, satisfaction, staffing and patients leaving unseen during each hospital's wait-time alerts
     and outside them.
 
@@ -50,7 +58,7 @@ def alert_impact_by_hospital(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     periods = ed_jobs.alert_periods_by_hospital(spark, data_dir).filter("tier = 'wait' AND period_start < period_end")
     periods = periods.select("hospital_id", F.col("period_start").alias("at"), F.lit(False).alias("is_visit"), F.col("first_visit_id").alias("id"), "period_end")
-    visits = _visits(spark, data_dir, "hospital_id", "wait_min", "satisfaction", "nurse_ratio", _left_unseen().cast("int").alias("left_unseen"))
+    visits = _visits(spark, data_dir, "hospital_id", "wait_min", "satisfaction", "nurse_ratio", _left_unseen().cast("int").alias("left_unseen"), distinct=distinct)
     visits = visits.withColumnsRenamed({"visit_datetime": "at", "visit_id": "id"}).withColumn("is_visit", F.lit(True))
     seq = sequence_rows(visits.unionByName(periods, allowMissingColumns=True), ["hospital_id", "at", "is_visit", "id"])
     seq = carry(seq, {"alert": F.when(~F.col("is_visit"), F.struct("hospital_id", "period_end"))})
@@ -98,14 +106,14 @@ def alert_limit_review(spark: SparkSession, data_dir: str, limits: Sequence[floa
     )
 
 
-def patients_waiting_peak(spark: SparkSession, data_dir: str) -> DataFrame:
+def patients_waiting_peak(spark: SparkSession, data_dir: str, distinct: bool = False) -> DataFrame:
     """Most patients waiting at once in each hospital on each day on which somebody waited, when that was
     first so, and the minutes that all patients waited on that day.
 
     A running sum over arrivals and departures counts who is waiting. Since everybody who arrives leaves,
     each hospital starts at 0 again, so one order serves all hospitals.
     """
-    waits = _visits(spark, data_dir, "hospital_id", "wait_min").filter(F.col("wait_min").between(1, LONGEST_WAIT))
+    waits = _visits(spark, data_dir, "hospital_id", "wait_min", distinct=distinct).filter(F.col("wait_min").between(1, LONGEST_WAIT))
     waits = waits.withColumn("leaves", F.col("visit_datetime") + F.make_dt_interval(mins=F.col("wait_min").cast("int")))
     midnight = (F.to_date("visit_datetime") + 1).cast("timestamp_ntz")
     over = F.col("leaves") > midnight  # waits last a day at most, so they pass one midnight
@@ -122,13 +130,13 @@ def patients_waiting_peak(spark: SparkSession, data_dir: str) -> DataFrame:
     return peaks.join(spent, ["hospital_id", "waiting_day"])
 
 
-def left_unseen_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def left_unseen_curve(spark: SparkSession, data_dir: str, distinct: bool = False) -> DataFrame:
     """The chance of having left unseen by each minute waited, per urgency, if nobody were seen before.
 
     This is the Kaplan-Meier estimate: patients who are seen count as waiting until then. Visits are first
     counted by minute, so the ordered steps work on one row per minute that occurs.
     """
-    visits = read_table(spark, data_dir, "ed_visits").dropDuplicates(["visit_id"]).filter("outcome IS NOT NULL AND wait_min >= 0")
+    visits = _distinct(spark, data_dir, distinct).filter("outcome IS NOT NULL AND wait_min >= 0")
     minutes = visits.groupBy("urgency", "wait_min").agg(F.count("*").alias("visits"), F.count_if(_left_unseen()).alias("left_unseen"))
     longer = Window.partitionBy("urgency").orderBy(F.desc("wait_min")).rowsBetween(Window.unboundedPreceding, 0)
     shorter = Window.partitionBy("urgency").orderBy("wait_min").rowsBetween(Window.unboundedPreceding, 0)
@@ -137,13 +145,13 @@ def left_unseen_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return at_risk.select("urgency", "wait_min", "at_risk", "left_unseen", (-F.expm1(F.sum(stayed).over(shorter))).alias("chance_left"))
 
 
-def return_visit_episodes(spark: SparkSession, data_dir: str, hours: int = RETURN_HOURS) -> DataFrame:
+def return_visit_episodes(spark: SparkSession, data_dir: str, hours: int = RETURN_HOURS, distinct: bool = False) -> DataFrame:
     """Runs of a patient's visits, at any hospital, each at most ``hours`` after the one before it.
 
     Runs are found in one order over all patients, so a patient with very many visits still spreads over
     tasks. ``returned_after_leaving`` tells whether the patient had left unseen before coming back.
     """
-    visits = _visits(spark, data_dir, "patient_id", "hospital_id", _left_unseen().alias("left_unseen"))
+    visits = _visits(spark, data_dir, "patient_id", "hospital_id", _left_unseen().alias("left_unseen"), distinct=distinct)
     cols = ["patient_id", "visit_id", "hospital_id", "visit_datetime"]
     seq = next_values(sequence_rows(visits, ["patient_id", "visit_datetime", "visit_id"]), cols)
     soon = seconds_between(F.col("visit_datetime"), F.col("_next.visit_datetime")) <= hours * 3600
@@ -193,12 +201,12 @@ def level_starts(values: np.ndarray) -> list[int]:
     return starts
 
 
-def wait_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def wait_change_points(spark: SparkSession, data_dir: str, distinct: bool = False) -> DataFrame:
     """Periods in which each hospital's daily median wait kept one level.
 
     A hospital has one value a day, so what a task sees of it grows with the calendar, not with the visits.
     """
-    visits = _visits(spark, data_dir, "hospital_id", "wait_min").filter("wait_min IS NOT NULL")
+    visits = _visits(spark, data_dir, "hospital_id", "wait_min", distinct=distinct).filter("wait_min IS NOT NULL")
     days = visits.groupBy("hospital_id", F.to_date("visit_datetime").alias("day")).agg(F.median("wait_min").alias("wait"))
 
     def levels(hospital: pd.DataFrame) -> pd.DataFrame:
@@ -214,16 +222,16 @@ def wait_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def patient_flow_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The whole patient-flow review: writes every output below ``out_dir`` and returns one row per hospital.
 
-    Visits are freed of repeated deliveries once; each output is the job of the same name over them. Running
-    again replaces the outputs.
+    Visits are freed of repeated deliveries once, with the columns that the jobs read; each output is the job
+    of the same name over them. Running again replaces the outputs.
     """
     out_dir = out_dir or new_run_dir(spark, "patient_flow_run")
     own = new_run_dir(spark, "patient_flow_visits")
-    read_table(spark, data_dir, "ed_visits").dropDuplicates(["visit_id"]).write.parquet(f"{own}/ed_visits.parquet")
+    _distinct(spark, data_dir, False).select(*RUN_COLUMNS).write.parquet(f"{own}/ed_visits.parquet")
     tables = {}
     for job in (patients_waiting_peak, return_visit_episodes, left_unseen_curve, wait_change_points, alert_impact_by_hospital):
         table = SnapshotTable(spark, f"{out_dir}/{job.__name__}")
-        table.commit(job(spark, own))
+        table.commit(job(spark, own, distinct=True))
         tables[job.__name__] = table.read()
     counts = {
         "visits": read_table(spark, own, "ed_visits").groupBy("hospital_id").agg(F.count("*").alias("visits"), F.count_if(_left_unseen()).alias("left_unseen")),

@@ -111,3 +111,10 @@ def test_run_writes_what_the_single_jobs_return(spark, data_root, tmp_path):
     ).fetchall()
     assert {h: (r["visits"], r["left_unseen"]) for h, r in rows.items()} == {h: (n, left) for h, n, left in want}
     assert sum(r["return_episodes"] for r in rows.values()) == patient_flow.return_visit_episodes(spark, data_dir).count()
+
+
+def test_run_keeps_only_the_columns_its_jobs_read(spark, data_root, tmp_path, monkeypatch):
+    monkeypatch.setattr(patient_flow, "new_run_dir", lambda _spark, job: str(tmp_path / job))
+    patient_flow.patient_flow_run(spark, os.path.join(data_root, "sf0.001"))
+    kept = spark.read.parquet(str(tmp_path / "patient_flow_visits" / "ed_visits.parquet"))
+    assert "chief_complaint" not in kept.columns and kept.count() == kept.select("visit_id").distinct().count()
