@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulsewatch.operators.sequence import BLK, POS, Sequenced, _attach, next_values, prefix_counts
+from pulsewatch.operators.sequence import BLK, POS, Sequenced, attach, next_values, prefix_counts
 
 _NEXT = "_next"
 
@@ -95,7 +95,7 @@ def alert_periods(
         .groupBy(BLK)
         .agg(*[F.sum(F.col(f"_gl.{c}").cast("long")).alias(f"_e{c}") for c in conds])
     )
-    per_block = _attach(per_block, group_ends, BLK, seq.num_blocks)
+    per_block = attach(per_block, group_ends, BLK, seq.num_blocks)
     blocks = Window.orderBy(BLK)
     earlier = blocks.rowsBetween(Window.unboundedPreceding, -1)
     per_block = per_block.withColumn("_after", F.lead("_first").over(blocks))
@@ -116,7 +116,7 @@ def alert_periods(
     within = Window.partitionBy(BLK).orderBy(POS)
     before = within.rowsBetween(Window.unboundedPreceding, -1)
     nxt = F.lead(F.struct(F.col(time_col).alias("t"), F.col("_g").alias("g"))).over(within)
-    rows = _attach(base.withColumn("_nx", nxt), small, BLK, seq.num_blocks, how="left")
+    rows = attach(base.withColumn("_nx", nxt), small, BLK, seq.num_blocks, how="left")
     rows = rows.withColumn("_nx", F.coalesce(F.col("_nx"), F.col("_after")))
     has_next = F.col("_nx").isNotNull() & F.col("_nx.g").eqNullSafe(F.col("_g"))
     rows = rows.withColumns({f"_f{c}": F.col(c) & has_next for c in conds})

@@ -62,7 +62,7 @@ class Sequenced:
         return replace(self, df=df)
 
 
-def _attach(df: DataFrame, small: DataFrame, on: str | list[str], bound_rows: int, how: str = "inner") -> DataFrame:
+def attach(df: DataFrame, small: DataFrame, on: str | list[str], bound_rows: int, how: str = "inner") -> DataFrame:
     """Join a table of at most ``bound_rows`` rows, broadcasting it when the bound is small."""
     if bound_rows <= BROADCAST_ROW_LIMIT:
         small = F.broadcast(small)
@@ -105,7 +105,7 @@ def number_rows(
     offset_table = spark.createDataFrame(offsets, f"{_FILE} string, _offset long")
     tagged = written.select("*", file.alias(_FILE), F.col("_metadata.row_index").alias(_LOCAL))
     numbered = (
-        _attach(tagged, offset_table, _FILE, len(offsets))
+        attach(tagged, offset_table, _FILE, len(offsets))
         .withColumn(POS, (F.col("_offset") + F.col(_LOCAL)).cast("long"))
         .drop(_FILE, _LOCAL, "_offset")
     )
@@ -224,7 +224,7 @@ def prefix_counts(seq: Sequenced, flags: Mapping[str, Column], total_prefix: str
         *[F.coalesce(F.sum(f"_b_{n}").over(earlier), F.lit(0)).alias(f"_o_{n}") for n in names],
         *[F.sum(f"_b_{n}").over(everything).alias(f"{total_prefix}{n}") for n in names],
     )
-    out = _attach(base.withColumns(local), offsets, BLK, seq.num_blocks)
+    out = attach(base.withColumns(local), offsets, BLK, seq.num_blocks)
     out = out.withColumns({n: (F.col(f"_o_{n}") + F.col(f"_l_{n}")).cast("long") for n in names})
     out = out.withColumns({f"{total_prefix}{n}": F.col(f"{total_prefix}{n}").cast("long") for n in names})
     drop = [f"_{p}_{n}" for n in names for p in ("f", "l", "o")]
@@ -238,7 +238,7 @@ def next_values(seq: Sequenced, cols: Sequence[str], out: str = "_next") -> Sequ
     firsts = seq.df.groupBy(BLK).agg(F.min_by(packed, F.col(POS)).alias("_first"))
     following = firsts.select(BLK, F.lead("_first").over(Window.orderBy(BLK)).alias("_after"))
     df = seq.df.withColumn(out, F.lead(packed).over(within))
-    df = _attach(df, following, BLK, seq.num_blocks, how="left")
+    df = attach(df, following, BLK, seq.num_blocks, how="left")
     df = df.withColumn(out, F.coalesce(F.col(out), F.col("_after"))).drop("_after")
     return seq.with_df(df)
 
@@ -258,7 +258,7 @@ def carry(seq: Sequenced, values: Mapping[str, Column], backward: bool = False)
     ends = base.groupBy(BLK).agg(*[pick(f"_v_{n}", F.when(F.col(f"_v_{n}").isNotNull(), F.col(POS))).alias(f"_e_{n}") for n in values])
     handed = ends.select(BLK, *[F.last(f"_e_{n}", ignorenulls=True).over(earlier).alias(f"_h_{n}") for n in values])
     local = base.withColumns({f"_l_{n}": F.last(f"_v_{n}", ignorenulls=True).over(before) for n in values})
-    out = _attach(local, handed, BLK, seq.num_blocks, how="left")
+    out = attach(local, handed, BLK, seq.num_blocks, how="left")
     out = out.withColumns({n: F.coalesce(f"_l_{n}", f"_h_{n}") for n in values})
     return seq.with_df(out.drop(*[f"_{p}_{n}" for n in values for p in "vlh"]))
 
@@ -269,7 +269,7 @@ def running_sum(seq: Sequenced, value: str, out: str) -> Sequenced:
     earlier = Window.orderBy(BLK).rowsBetween(Window.unboundedPreceding, -1)
     sums = seq.df.groupBy(BLK).agg(F.sum(value).alias("_s"))
     handed = sums.select(BLK, F.coalesce(F.sum("_s").over(earlier), F.lit(0)).alias("_h"))
-    df = _attach(seq.df.withColumn(out, F.coalesce(F.sum(value).over(so_far), F.lit(0))), handed, BLK, seq.num_blocks)
+    df = attach(seq.df.withColumn(out, F.coalesce(F.sum(value).over(so_far), F.lit(0))), handed, BLK, seq.num_blocks)
     return seq.with_df(df.withColumn(out, F.col(out) + F.col("_h")).drop("_h"))
 
 

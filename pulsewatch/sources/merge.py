@@ -29,13 +29,16 @@ def _current(table: Table, rows: DataFrame) -> DataFrame | None:
 _SRC = "_from_table"
 
 
-def merge_latest(table: Table, batch: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> int | None:
+def merge_latest(
+    table: Table, batch: DataFrame, keys: Sequence[str], order_by: Sequence[str], partitions: list[str] | None = None
+) -> int | None:
     """Keep, per key, the row greatest in ``order_by``; on a tie the row already in the
     table stays. Returns the new version, or None when the delivery changed nothing.
 
     With a :class:`PartitionedTable` only the partitions the delivery touches are read and
-    rewritten."""
-    current = _current(table, batch)
+    rewritten. Where versions of a key can lie in different partitions, ``partitions`` must name
+    all that hold one."""
+    current = _current(table, batch) if partitions is None else table.read(partitions)
     cols = batch.columns
     incoming = batch.select(*cols, F.lit(0).alias(_SRC))
     rows = incoming if current is None else current.select(*cols, F.lit(1).alias(_SRC)).unionByName(incoming)
@@ -46,7 +49,8 @@ def merge_latest(table: Table, batch: DataFrame, keys: Sequence[str], order_by:
     try:
         if current is not None and winners.filter(F.col(_SRC) == 0).limit(1).count() == 0:
             return None
-        return table.commit(winners.select(*cols))
+        rows = winners.select(*cols)
+        return table.commit(rows) if partitions is None else table.commit(rows, partitions=partitions)
     finally:
         winners.unpersist()
 

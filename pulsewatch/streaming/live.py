@@ -12,7 +12,7 @@ Two kinds of operators:
   rule counts; each window is emitted once, after its allowance has passed.
 * Row-frame signals (50-record rolling frames, which streaming aggregations cannot
   express) run per micro-batch: the batch is merged into a curated record table and only
-  the groups it touches are recomputed from that table, so a late record revises every
+  the weeks it changes are recomputed from that table, so a late record revises every
   later row whose frame it enters. Both steps are idempotent, so a replayed batch after
   a restart changes nothing.
 """
@@ -21,13 +21,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from pulsewatch.functions import canonical_text, parse_iso_datetime
 from pulsewatch.functions.timeparse import utc_instant, utc_wall_clock
+from pulsewatch.operators.alerts import latest_row
+from pulsewatch.operators.sequence import attach
 from pulsewatch.plans import services as S
 from pulsewatch.plans import visits as V
 from pulsewatch.sources.merge import merge_latest, upsert
@@ -275,7 +277,157 @@ def start_service_daily(
     return _start(metrics_stream(spark, source_dir).writeStream.foreachBatch(apply), checkpoint_dir, available_now)
 
 
-# --- row-frame signals, recomputed per touched group ---------------------------------
+# --- row-frame signals, recomputed where records changed -------------------------------
+
+
+class TableRefresh:
+    """Per micro-batch: merge records into ``curated`` and derive the whole ``output`` from it again."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        curated_dir: str,
+        output_dir: str,
+        key: str,
+        latest_by: str,
+        derive: Callable[[DataFrame], DataFrame],
+    ):
+        self.curated = PartitionedTable(spark, curated_dir, hash_bucket(key), [key])
+        self.output = SnapshotTable(spark, output_dir)
+        self.key = key
+        self.latest_by = latest_by
+        self.derive = derive
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            merge_latest(self.curated, batch, [self.key], [self.latest_by])
+            records = self.curated.read()
+            if records is not None:
+                self.output.commit(self.derive(records))
+        finally:
+            batch.unpersist()
+
+
+WEEK = "week"
+
+
+def _week(time: F.Column) -> F.Column:
+    """The Monday before ``time``. Missing times come first in every order and share the earliest week."""
+    return F.greatest(F.lit("0001-01-01").cast("date"), F.trunc(F.to_date(time), "week"))
+
+
+class WeekRefresh:
+    """Per micro-batch: merge records into ``curated`` and recompute the output of the weeks they change.
+
+    ``derive`` maps records to output rows, each from its record and the ``lookback`` records before it
+    in its group's order of time. A changed record (new, or the old version of a replaced one) thus alters
+    its own week and those that begin within ``lookback`` records after it. These weeks are derived again,
+    with as many weeks before them as hold ``lookback`` records; all others stay as they are. The result
+    equals deriving everything. Both tables are partitioned by week, so old weeks are not rewritten.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        curated_dir: str,
+        output_dir: str,
+        columns: Sequence[str],
+        latest_by: str,
+        derive: Callable[[DataFrame], DataFrame],
+        group: str,
+        time_of: Callable[[DataFrame], F.Column],
+        out_time: str,
+        lookback: int,
+    ):
+        """``columns``: what is kept of a record, its key first."""
+        self.key = columns[0]
+        self.curated = PartitionedTable(spark, curated_dir, F.col(WEEK), [self.key])
+        self.weekly = self.output = PartitionedTable(spark, output_dir, _week(F.col(out_time)), [group])
+        self.changes = SnapshotTable(spark, f"{output_dir}-changes")
+        self.columns = list(columns)
+        self.latest_by = latest_by
+        self.derive = derive
+        self.group = group
+        self.time_of = time_of
+        self.out_time = out_time
+        self.lookback = lookback
+
+    def changed(self, records: DataFrame, batch_id: int) -> DataFrame:
+        """(group, week) of the batch's records and of the versions they replace.
+
+        Written before the merge: when a stopped batch is replayed, the replaced versions may
+        be gone from the curated table, and the first attempt's list still names them.
+        """
+        weeks = lambda df: df.select(self.group, WEEK).distinct()
+        rows = weeks(records)
+        before = self.curated.read()
+        if before is not None:
+            same = F.col(f"b.{self.key}").eqNullSafe(F.col(f"r.{self.key}"))
+            replaced = before.alias("b").join(records.select(self.key).alias("r"), same, "left_semi")
+            rows = weeks(replaced).unionByName(rows)
+        noted = self.changes.read()
+        if noted is not None:
+            rows = rows.unionByName(noted.filter(F.col("_batch") == batch_id).drop("_batch"))
+        self.changes.commit(rows.distinct().withColumn("_batch", F.lit(batch_id).cast("long")))
+        return self.changes.read().drop("_batch")
+
+    def affected(self, changed: DataFrame) -> DataFrame:
+        """(group, week, again): the weeks to read, and whether their output is to be derived again."""
+        counts = self.curated.read().groupBy(self.group, WEEK).agg(F.count("*").alias("n"))
+        weeks = (
+            counts.withColumn("changed", F.lit(False))
+            .unionByName(changed.select(self.group, WEEK, F.lit(0).cast("long").alias("n"), F.lit(True).alias("changed")))
+            .groupBy(self.group, WEEK)
+            .agg(F.sum("n").alias("n"), F.max("changed").alias("changed"))
+        )
+        order = Window.partitionBy(self.group).orderBy(WEEK)
+        earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+        later = order.rowsBetween(1, Window.unboundedFollowing)
+        first, end = F.coalesce(F.sum("n").over(earlier), F.lit(0)), F.col("_first") + F.col("n")
+        weeks = weeks.withColumn("_first", first).withColumn("_end", end)
+        since = F.col("_first") - F.last(F.when(F.col("changed"), F.col("_end")), ignorenulls=True).over(earlier)
+        weeks = weeks.withColumn("again", F.col("changed") | F.coalesce(since < self.lookback, F.lit(False)))
+        until = F.first(F.when(F.col("again"), F.col("_first")), ignorenulls=True).over(later) - F.col("_end")
+        weeks = weeks.withColumn("_read", F.col("again") | F.coalesce(until < self.lookback, F.lit(False)))
+        return weeks.filter("_read").select(self.group, WEEK, "again").checkpoint(eager=True)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        records = batch.select(*self.columns, _week(self.time_of(batch)).alias(WEEK)).persist()
+        try:
+            changed = self.changed(records, batch_id)
+            partitions = self.curated.partition_keys(changed)
+            if not partitions:
+                return
+            merge_latest(self.curated, records, [self.key], [self.latest_by], partitions)
+        finally:
+            records.unpersist()
+        weeks = self.affected(changed)
+        again, on, bound = weeks.filter("again").drop("again"), [self.group, WEEK], weeks.count()
+        context = attach(self.curated.read(self.curated.partition_keys(weeks)), weeks.drop("again"), on, bound)
+        fresh = self.derive(context)
+        columns = fresh.columns
+        fresh = attach(fresh.withColumn(WEEK, _week(F.col(self.out_time))), again, on, bound)
+        touched = self.curated.partition_keys(again)
+        previous = self.weekly.read(touched)
+        if previous is not None:
+            kept = attach(previous.withColumn(WEEK, _week(F.col(self.out_time))), again, on, bound, "left_anti")
+            fresh = kept.select(*columns).unionByName(fresh.select(*columns))
+        self.weekly.commit(fresh.select(*columns), partitions=touched)
+
+
+class LatestRefresh(WeekRefresh):
+    """A :class:`WeekRefresh` whose ``output`` holds one row per group, the latest of its weekly rows."""
+
+    def __init__(self, spark: SparkSession, curated_dir: str, output_dir: str, *args):
+        super().__init__(spark, curated_dir, f"{output_dir}-weekly", *args)
+        self.output = SnapshotTable(spark, output_dir)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        super().__call__(batch, batch_id)
+        rows = self.weekly.read()
+        if rows is not None:
+            self.output.commit(latest_row(rows, [self.out_time, self.key], [self.group]).select(*rows.columns))
 
 
 class GroupRefresh:
@@ -435,7 +587,7 @@ class TailRefresh(GroupRefresh):
 
 
 def start_refresh(
-    stream: DataFrame, refresh: GroupRefresh, checkpoint_dir: str, available_now: bool = True
+    stream: DataFrame, refresh: Callable[[DataFrame, int], None], checkpoint_dir: str, available_now: bool = True
 ) -> StreamingQuery:
     return _start(stream.writeStream.foreachBatch(refresh), checkpoint_dir, available_now)
 
@@ -444,11 +596,14 @@ def _visit_time(df: DataFrame) -> F.Column:
     return parse_iso_datetime(F.col("visit_date"))
 
 
-def visit_assessment_refresh(spark: SparkSession, curated_dir: str, output_dir: str) -> GroupRefresh:
+VISIT_COLUMNS = ("visit_id", "hospital_id", "visit_date", "outcome", "wait_min", "satisfaction", "nurse_ratio", "ingested_at")
+
+
+def visit_assessment_refresh(spark: SparkSession, curated_dir: str, output_dir: str) -> TableRefresh:
     def derive(records: DataFrame) -> DataFrame:
         return V.summarize_visits(V.score_visits(records).df).select(*V.ASSESSMENT_COLUMNS).coalesce(1)
 
-    return GroupRefresh(spark, curated_dir, output_dir, ["visit_id"], ["ingested_at"], derive)
+    return TableRefresh(spark, curated_dir, output_dir, "visit_id", "ingested_at", derive)
 
 
 def visit_series_refresh(spark: SparkSession, curated_dir: str, output_dir: str) -> GroupRefresh:
@@ -476,12 +631,13 @@ def visit_alerts_refresh(spark: SparkSession, curated_dir: str, output_dir: str)
     )
 
 
-def hospital_status_refresh(spark: SparkSession, curated_dir: str, output_dir: str) -> GroupRefresh:
+def hospital_status_refresh(spark: SparkSession, curated_dir: str, output_dir: str) -> WeekRefresh:
     by = ("hospital_id",)
 
     def derive(records: DataFrame) -> DataFrame:
-        latest = V.latest_series_row(V.monitoring_series(V.score_visits(records, by=by), by=by), by)
-        return latest.select(
+        series = V.series_output(V.monitoring_series(V.score_visits(records, by=by), by=by), by)
+        weekly = series.withColumn(WEEK, _week(F.col("visit_datetime")))
+        return latest_row(weekly, ["visit_datetime", "visit_id"], [*by, WEEK]).select(
             "hospital_id",
             "visit_id",
             "visit_datetime",
@@ -491,7 +647,10 @@ def hospital_status_refresh(spark: SparkSession, curated_dir: str, output_dir: s
             V.row_state(F.col("anomaly_count")).alias("current_status"),
         )
 
-    return GroupRefresh(spark, curated_dir, output_dir, ["visit_id"], ["ingested_at"], derive, "hospital_id")
+    return LatestRefresh(
+        spark, curated_dir, output_dir, VISIT_COLUMNS, "ingested_at", derive, "hospital_id",
+        _visit_time, "visit_datetime", V.DEFAULT.window - 1,
+    )
 
 
 def host_signals_refresh(spark: SparkSession, curated_dir: str, output_dir: str) -> GroupRefresh:

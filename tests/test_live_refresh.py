@@ -97,3 +97,23 @@ def test_files_that_arrive_together_update_the_status_in_one_batch(spark, tmp_pa
     live.start_refresh(live.visit_stream(spark, source), noted, str(tmp_path / "checkpoint")).awaitTermination()
     assert batches == [0]
     assert {r["hospital_id"]: r["visit_id"] for r in refresh.output.read().collect()} == {1: 58, 2: 59}
+
+
+def _check_untouched_weeks(spark, refresh_of, first, second, columns):
+    """Of eleven weeks the second batch changes two or three; the result equals deriving all of them."""
+    run = new_run_dir(spark, "test-weeks")
+    refresh = refresh_of(spark, f"{run}/curated", f"{run}/out")
+    refresh(spark.createDataFrame(first, columns), 0)
+    before = set(refresh.weekly.folders())
+    refresh(spark.createDataFrame(second, columns), 1)
+    assert len(before & set(refresh.weekly.folders())) >= 8
+    want = refresh.derive(refresh.curated.read())
+    assert_same_rows(rows_of_spark(refresh.weekly.read().select(*want.columns)), rows_of_spark(want))
+
+
+@pytest.mark.parametrize("refresh_of", [live.hospital_status_refresh])
+def test_new_and_undated_visits_leave_other_weeks_as_they_are(spark, refresh_of):
+    # Made-up visits with long waits, one every two hours.
+    first = [_visit(i, 1, 2 * i, 2 * i + 1, wait=300 + i % 7) for i in range(880)]
+    second = [_visit(880, 1, 1760, 1761, wait=9), _visit(881, 1, 0, 1762, wait=9, visit_date="N/A")]
+    _check_untouched_weeks(spark, refresh_of, first, second, COLUMNS)
