@@ -618,15 +618,15 @@ def visit_series_refresh(spark: SparkSession, curated_dir: str, output_dir: str)
     )
 
 
-def visit_alerts_refresh(spark: SparkSession, curated_dir: str, output_dir: str) -> GroupRefresh:
+def visit_alerts_refresh(spark: SparkSession, curated_dir: str, output_dir: str) -> WeekRefresh:
     def derive(records: DataFrame) -> DataFrame:
         scored = V.score_visits(records, by=("hospital_id",)).df
         return scored.filter(F.col("anomaly_count") > 0).select(
             "visit_id", "hospital_id", "visit_datetime", "anomaly_count", "system_state_row"
         )
 
-    return TailRefresh(
-        spark, curated_dir, output_dir, ["visit_id"], ["ingested_at"], derive, "hospital_id",
+    return WeekRefresh(
+        spark, curated_dir, output_dir, VISIT_COLUMNS, "ingested_at", derive, "hospital_id",
         _visit_time, "visit_datetime", V.DEFAULT.window - 1,
     )
 
