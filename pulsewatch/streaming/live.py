@@ -606,14 +606,14 @@ def visit_assessment_refresh(spark: SparkSession, curated_dir: str, output_dir:
     return TableRefresh(spark, curated_dir, output_dir, "visit_id", "ingested_at", derive)
 
 
-def visit_series_refresh(spark: SparkSession, curated_dir: str, output_dir: str) -> GroupRefresh:
+def visit_series_refresh(spark: SparkSession, curated_dir: str, output_dir: str) -> WeekRefresh:
     by = ("hospital_id",)
 
     def derive(records: DataFrame) -> DataFrame:
         return V.series_output(V.monitoring_series(V.score_visits(records, by=by), by=by), by)
 
-    return TailRefresh(
-        spark, curated_dir, output_dir, ["visit_id"], ["ingested_at"], derive, "hospital_id",
+    return WeekRefresh(
+        spark, curated_dir, output_dir, VISIT_COLUMNS, "ingested_at", derive, "hospital_id",
         _visit_time, "visit_datetime", V.DEFAULT.window - 1,
     )
 

@@ -111,7 +111,7 @@ def _check_untouched_weeks(spark, refresh_of, first, second, columns):
     assert_same_rows(rows_of_spark(refresh.weekly.read().select(*want.columns)), rows_of_spark(want))
 
 
-@pytest.mark.parametrize("refresh_of", [live.hospital_status_refresh, live.visit_alerts_refresh])
+@pytest.mark.parametrize("refresh_of", [live.hospital_status_refresh, live.visit_alerts_refresh, live.visit_series_refresh])
 def test_new_and_undated_visits_leave_other_weeks_as_they_are(spark, refresh_of):
     # Made-up visits with long waits, one every two hours.
     first = [_visit(i, 1, 2 * i, 2 * i + 1, wait=300 + i % 7) for i in range(880)]
