@@ -430,162 +430,6 @@ class LatestRefresh(WeekRefresh):
             self.output.commit(latest_row(rows, [self.out_time, self.key], [self.group]).select(*rows.columns))
 
 
-class GroupRefresh:
-    """Per micro-batch: merge records into ``curated`` and recompute ``derive`` for the groups
-    the batch touches, replacing those groups' partitions in ``output``. A record that moves to
-    another group touches both.
-
-    ``derive`` maps the curated records of some groups to output rows that carry the group
-    column. With no group column every batch recomputes the whole output.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        curated_dir: str,
-        output_dir: str,
-        key: Sequence[str],
-        latest_by: Sequence[str],
-        derive: Callable[[DataFrame], DataFrame],
-        group: str | None = None,
-    ):
-        self.curated = PartitionedTable(spark, curated_dir, hash_bucket(*key), list(key))
-        self.output = (
-            SnapshotTable(spark, output_dir)
-            if group is None
-            else PartitionedTable(spark, output_dir, F.col(group), [group])
-        )
-        self.key = list(key)
-        self.latest_by = list(latest_by)
-        self.derive = derive
-        self.group = group
-        self.time_of = lambda df: F.lit(None).cast("timestamp_ntz")
-        self.changes = SnapshotTable(spark, f"{output_dir}-changes")
-
-    def changed(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """(group, key, time) of the batch's records and of the versions they replace.
-
-        Written before the merge: when a stopped batch is replayed, the replaced versions may
-        be gone from the curated table, and the first attempt's list still names them.
-        """
-        ident = self.key[0]
-        columns = lambda df: df.select(self.group, ident, self.time_of(df).alias("_t"))
-        rows = columns(batch)
-        before = self.curated.read(self.curated.partition_keys(batch))
-        if before is not None:
-            rows = rows.unionByName(columns(before.join(batch.select(ident).distinct(), ident, "left_semi")))
-        noted = self.changes.read()
-        if noted is not None:
-            rows = rows.unionByName(noted.filter(F.col("_batch") == batch_id).drop("_batch"))
-        self.changes.commit(rows.distinct().withColumn("_batch", F.lit(batch_id).cast("long")))
-        return self.changes.read().drop("_batch")
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            changed = None if self.group is None else self.changed(batch, batch_id)
-            merge_latest(self.curated, batch, self.key, self.latest_by)
-            records = self.curated.read()
-            if records is None:
-                return
-            if self.group is None:
-                self.output.commit(self.derive(records))
-                return
-            touched = self.output.partition_keys(changed)
-            if not touched:
-                return
-            fresh = self.derive(records.join(changed.select(self.group).distinct(), self.group, "left_semi"))
-            # Touched groups are rewritten whole; a group left without rows becomes empty.
-            self.output.commit(fresh, partitions=touched)
-        finally:
-            batch.unpersist()
-
-
-# Horizons tried, shortest first, for the context a tail recomputation needs before the
-# earliest changed record; beyond the last one the whole group is recomputed.
-CONTEXT_HORIZON_HOURS = (1, 6, 24, 24 * 7, 24 * 31, 24 * 366)
-_EARLIEST = "0001-01-01 00:00:00"
-
-
-def _order_key(time: F.Column, ident: F.Column) -> F.Column:
-    """Sort key with NULL times first, then time, then id (no NULL fields inside)."""
-    earliest = F.lit(_EARLIEST).cast("timestamp_ntz")
-    return F.struct(time.isNotNull().alias("has"), F.coalesce(time, earliest).alias("time"), ident.alias("id"))
-
-
-class TailRefresh(GroupRefresh):
-    """A :class:`GroupRefresh` that recomputes only the tail of each touched group.
-
-    A changed record (new, or the old version of a replaced one) alters only rows at or
-    after it in its group's order. Per touched group the earliest changed key is found,
-    one aggregation counts the group's records before it within each horizon of
-    :data:`CONTEXT_HORIZON_HOURS`, and the shortest horizon holding ``lookback`` of them
-    bounds the context (else the whole group is used). Rows from the earliest change on
-    are recomputed from that context; earlier output rows are kept. The result equals a
-    full recomputation of the group.
-    """
-
-    def __init__(self, spark, curated_dir, output_dir, key, latest_by, derive, group, time_of, out_time, lookback):
-        super().__init__(spark, curated_dir, output_dir, key, latest_by, derive, group)
-        self.time_of = time_of
-        self.out_time = out_time
-        self.lookback = lookback
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        ident = self.key[0]
-        batch = batch.persist()
-        try:
-            changed = self.changed(batch, batch_id)
-            merge_latest(self.curated, batch, self.key, self.latest_by)
-            records = self.curated.read()
-            if records is None:
-                return
-            starts = changed.groupBy(self.group).agg(F.min(_order_key(F.col("_t"), F.col(ident))).alias("_start"))
-            starts = starts.checkpoint(eager=True)
-            touched = self.output.partition_keys(starts)
-            if not touched:
-                return
-            # One row per touched group: a bounded table, broadcast below.
-            small = F.broadcast(starts)
-            timed = records.withColumn("_t", self.time_of(records)).join(small, self.group)
-            earlier = _order_key(F.col("_t"), F.col(ident)) < F.col("_start")
-            horizons = [
-                F.count_if(
-                    earlier
-                    & F.col("_start.has")
-                    & (F.col("_t") >= F.col("_start.time") - F.expr(f"INTERVAL {h} HOURS"))
-                ).alias(f"_h{i}")
-                for i, h in enumerate(CONTEXT_HORIZON_HOURS)
-            ]
-            counts = timed.groupBy(self.group).agg(*horizons).collect()
-            bounds = []
-            for row in counts:
-                hours = next(
-                    (h for i, h in enumerate(CONTEXT_HORIZON_HOURS) if row[f"_h{i}"] >= self.lookback), None
-                )
-                bounds.append((row[self.group], hours))
-            group_type = dict(starts.dtypes)[self.group]
-            bound_table = spark.createDataFrame(bounds, f"{self.group} {group_type}, _hours int")
-            lower = F.col("_start.time") - F.make_dt_interval(hours=F.col("_hours"))
-            context = (
-                timed.join(F.broadcast(bound_table), self.group)
-                .filter(F.col("_hours").isNull() | (F.col("_t") >= lower))
-                .drop("_t", "_start", "_hours")
-            )
-            fresh = self.derive(context)
-            columns = fresh.columns
-            from_start = _order_key(F.col(self.out_time), F.col(ident)) >= F.col("_start")
-            fresh = fresh.join(small, self.group).filter(from_start).select(*columns)
-            previous = self.output.read(touched)
-            if previous is not None:
-                kept = previous.join(small, self.group).filter(~from_start).select(*columns)
-                fresh = kept.unionByName(fresh)
-            self.output.commit(fresh, partitions=touched)
-        finally:
-            batch.unpersist()
-
-
 def start_refresh(
     stream: DataFrame, refresh: Callable[[DataFrame, int], None], checkpoint_dir: str, available_now: bool = True
 ) -> StreamingQuery:
@@ -653,7 +497,7 @@ def hospital_status_refresh(spark: SparkSession, curated_dir: str, output_dir: s
     )
 
 
-def host_signals_refresh(spark: SparkSession, curated_dir: str, output_dir: str) -> GroupRefresh:
+def host_signals_refresh(spark: SparkSession, curated_dir: str, output_dir: str) -> WeekRefresh:
     def derive(records: DataFrame) -> DataFrame:
         return S.rolling_host_signals(records).df.select(
             "sample_id",
@@ -665,7 +509,7 @@ def host_signals_refresh(spark: SparkSession, curated_dir: str, output_dir: str)
             "latency_anomaly",
         )
 
-    return TailRefresh(
-        spark, curated_dir, output_dir, ["sample_id"], ["received_at"], derive, "host",
+    return WeekRefresh(
+        spark, curated_dir, output_dir, METRICS_STREAM_SCHEMA.names, "received_at", derive, "host",
         lambda df: F.col("observed_at"), "observed_at", S.DEFAULT.window - 1,
     )

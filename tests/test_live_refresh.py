@@ -117,3 +117,17 @@ def test_new_and_undated_visits_leave_other_weeks_as_they_are(spark, refresh_of)
     first = [_visit(i, 1, 2 * i, 2 * i + 1, wait=300 + i % 7) for i in range(880)]
     second = [_visit(880, 1, 1760, 1761, wait=9), _visit(881, 1, 0, 1762, wait=9, visit_date="N/A")]
     _check_untouched_weeks(spark, refresh_of, first, second, COLUMNS)
+
+
+def test_new_and_late_samples_leave_other_weeks_as_they_are(spark):
+    # Made-up samples of one host, one every two hours.
+    def sample(i, hours):
+        when = T0 + dt.timedelta(hours=hours)
+        return (i, "search-api", "host-1", when, 100, i % 9, 3000 + i, T0 + dt.timedelta(hours=2 * i + 1))
+
+    columns = (
+        "sample_id long, service string, host string, observed_at timestamp_ntz, requests long, errors long, "
+        "total_latency_ms long, received_at timestamp_ntz"
+    )
+    first = [sample(i, 2 * i) for i in range(880)]
+    _check_untouched_weeks(spark, live.host_signals_refresh, first, [sample(880, 1760), sample(881, 5)], columns)
